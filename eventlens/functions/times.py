@@ -69,6 +69,11 @@ def hour_start(ts: str | Column) -> Column:
     return truncate_time(ts, 3_600)
 
 
+def utc_hour_of_day(ts: str | Column) -> Column:
+    """Hour of the UTC day (0-23) of ``ts``."""
+    return F.pmod(F.floor(micros(ts) / F.lit(_UNITS["hour"])), F.lit(24)).cast("int")
+
+
 def utc_day(ts: str | Column) -> Column:
     """UTC calendar day of ``ts`` as a ``date``."""
     return F.date_from_unix_date(F.floor(micros(ts) / F.lit(_UNITS["day"])).cast("int"))

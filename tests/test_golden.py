@@ -215,3 +215,26 @@ def test_report_time_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert "2017-11-26 01:05:00.0" in text
+
+
+def test_timeout_model_learns_planted_signal(spark, scratch):
+    # Made-up orders: users "p*" always pay within a minute, users "t*" never pay.
+    from eventlens.plans import models
+
+    rows = []
+    eid = 0
+    for day in range(8):
+        for u in range(20):
+            for kind, user in (("pay", f"p{u}"), (None, f"t{u}")):
+                t = BASE + day * 86_400 + u * 600
+                eid += 1
+                rows.append((eid, user, "create", t))
+                if kind:
+                    eid += 1
+                    rows.append((eid, user, "pay", t + 30))
+    raw = spark.createDataFrame(rows, "event_id bigint, user_id string, event_type string, ts bigint")
+    raw.write.parquet(f"{scratch}/order_events.parquet")
+    quality = models.order_timeout_model_quality(spark, scratch).first()
+    assert quality.held_out > 0
+    assert quality.auc > 0.9
+    assert quality.accuracy > quality.majority_accuracy
