@@ -33,6 +33,11 @@ def _window_ends(pane_us: Column, pane: int, size: int, slide: int) -> Column:
     return F.sequence(first, last, F.lit(slide).cast("long"))
 
 
+def fanout_partitions(spark) -> int:
+    """Tasks for a fan-out step: the configured shuffle parallelism, and at least the cluster's cores."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def sliding_window_counts(
     df: DataFrame,
     keys: list[str],
@@ -65,7 +70,10 @@ def sliding_window_counts(
         return per_window.select(
             F.timestamp_micros("_end").alias("window_end"), *keys, F.col("_n").cast("long").alias(count_col)
         )
-    fanned = panes.select(*keys, F.explode(_window_ends(F.col("_pane"), pane, size_us, slide_us)).alias("_end"), "_n")
+    # Pane counts are few bytes, so adaptive execution would pack them into very few tasks;
+    # spreading them over a fixed number of tasks first keeps the fan-out parallel.
+    spread = panes.repartition(fanout_partitions(df.sparkSession), "_pane", *keys)
+    fanned = spread.select(*keys, F.explode(_window_ends(F.col("_pane"), pane, size_us, slide_us)).alias("_end"), "_n")
     return (
         fanned.groupBy("_end", *keys)
         .agg(F.sum("_n").cast("long").alias(count_col))

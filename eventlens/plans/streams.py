@@ -30,7 +30,7 @@ from eventlens.streaming.runner import batch_sink, batch_writer, file_sink, prep
 from eventlens.streaming.stateful import stream_bursts, stream_followed_by, stream_next_within, stream_rolling
 from eventlens.streaming.windowed import rank_closed_windows, stream_window_counts, with_event_time_watermark
 
-SLICES = 8
+SLICES = 4
 END_TIME = dt.datetime.fromtimestamp(END_OF_INPUT_SECONDS, dt.timezone.utc)
 
 # End markers: one record per source shape, far in the future, under a key no real record uses.

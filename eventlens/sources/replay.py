@@ -38,6 +38,7 @@ class TableReplay:
         self.slices = max(1, slices)
         self.end_marker = end_marker
         self.pushed = 0
+        self.files_per_slice = spark.sparkContext.defaultParallelism
         self._stage(table, order_by)
         self._prime()
 
@@ -73,7 +74,8 @@ class TableReplay:
         if self.pushed >= self.slices:
             return False
         rows = self.spark.read.parquet(f"{self.folder}/slices").where(F.col(_SLICE) == self.pushed).drop(_SLICE)
-        rows.write.mode("append").parquet(self.feed)
+        # Several files per slice, like a topic with several partitions, so micro-batches run in parallel.
+        rows.repartition(self.files_per_slice).write.mode("append").parquet(self.feed)
         self.pushed += 1
         return True
 

@@ -9,6 +9,9 @@ own deadlines that fall due. The key's single event-time timeout is set to its e
 buffered row or pending deadline, so an idle key is woken exactly when something becomes due.
 State is kept as small JSON documents and removed once a key has nothing pending.
 
+Rules that only look at some events (failures; creates and pays) receive only those, so keys
+with nothing relevant cost nothing; the watermark then follows those events.
+
 All times inside the functions are epoch milliseconds, the unit of Spark's watermark.
 """
 
@@ -179,8 +182,9 @@ def _ms(period) -> int:
 def stream_bursts(stream: DataFrame, key: str, is_hit: F.Column, period, min_count: int = 2, seq: str = "event_id") -> DataFrame:
     """Streaming burst alarm: ``key, alert_time, cnt`` once the watermark passes each alert's drain time."""
     key_type = stream.schema[key].dataType.simpleString()
-    raw = _run(stream, [key], [F.col(seq), F.coalesce(is_hit, F.lit(False)).alias("_hit")],
-               lambda r: bool(r[2]), burst_rule(_ms(period), min_count),
+    hits = stream.where(F.coalesce(is_hit, F.lit(False)))
+    raw = _run(hits, [key], [F.col(seq), F.lit(True).alias("_hit")],
+               lambda r: True, burst_rule(_ms(period), min_count),
                ["_alert_ms", "cnt"], f"{key} {key_type}, _alert_ms long, cnt long")
     return raw.select(key, F.timestamp_millis("_alert_ms").alias("alert_time"), "cnt")
 
@@ -188,8 +192,9 @@ def stream_bursts(stream: DataFrame, key: str, is_hit: F.Column, period, min_cou
 def stream_rolling(stream: DataFrame, key: str, is_hit: F.Column, period, min_count: int = 2, seq: str = "event_id") -> DataFrame:
     """Streaming rolling threshold: ``key, <seq>, event_time, cnt`` for each flagged event."""
     key_type = stream.schema[key].dataType.simpleString()
-    raw = _run(stream, [key], [F.col(seq), F.coalesce(is_hit, F.lit(False)).alias("_hit")],
-               lambda r: bool(r[2]), rolling_rule(_ms(period), min_count),
+    hits = stream.where(F.coalesce(is_hit, F.lit(False)))
+    raw = _run(hits, [key], [F.col(seq), F.lit(True).alias("_hit")],
+               lambda r: True, rolling_rule(_ms(period), min_count),
                [seq, "_t_ms", "cnt"], f"{key} {key_type}, {seq} long, _t_ms long, cnt long")
     return raw.select(key, seq, F.timestamp_millis("_t_ms").alias("event_time"), "cnt")
 
@@ -213,7 +218,8 @@ def stream_followed_by(stream: DataFrame, key: str, start: F.Column, end: F.Colu
     """Streaming outcomes of start events: ``key, start_<seq>, start_time, result, result_time``."""
     key_type = stream.schema[key].dataType.simpleString()
     cols = [F.col(seq), F.coalesce(start, F.lit(False)).alias("_s"), F.coalesce(end, F.lit(False)).alias("_e")]
-    raw = _run(stream, [key], cols, lambda r: bool(r[2] or r[3]), followed_by_rule(_ms(period), success, timeout),
+    steps = stream.where(F.coalesce(start, F.lit(False)) | F.coalesce(end, F.lit(False)))
+    raw = _run(steps, [key], cols, lambda r: bool(r[2] or r[3]), followed_by_rule(_ms(period), success, timeout),
                ["_start_seq", "_start_ms", "result", "_result_ms"],
                f"{key} {key_type}, _start_seq long, _start_ms long, result string, _result_ms long")
     return raw.select(key, F.col("_start_seq").alias(f"start_{seq}"), F.timestamp_millis("_start_ms").alias("start_time"),
