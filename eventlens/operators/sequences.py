@@ -205,10 +205,11 @@ def followed_by(
     strictly less than ``period`` after the start, else nulls.
     """
     period_us = duration_micros(period)
+    # Filtering on the plain conditions first lets the scan skip other event types.
     steps = (
-        df.withColumn("_start", F.coalesce(start, F.lit(False)))
+        df.where(start | end)
+        .withColumn("_start", F.coalesce(start, F.lit(False)))
         .withColumn("_end", F.coalesce(end, F.lit(False)))
-        .where(F.col("_start") | F.col("_end"))
     )
     placed = _drop_repeats(time_buckets(steps, time_col, lookahead_us=period_us), keys, seq, descending=True)
     # Rows before the current one in descending order are the later events; a running minimum
@@ -241,10 +242,11 @@ def unmatched_ends(
     latest earlier end event and less than ``period`` before it.
     """
     period_us = duration_micros(period)
+    # Filtering on the plain conditions first lets the scan skip other event types.
     steps = (
-        df.withColumn("_start", F.coalesce(start, F.lit(False)))
+        df.where(start | end)
+        .withColumn("_start", F.coalesce(start, F.lit(False)))
         .withColumn("_end", F.coalesce(end, F.lit(False)))
-        .where(F.col("_start") | F.col("_end"))
     )
     placed = _drop_repeats(time_buckets(steps, time_col, lookback_us=period_us), keys, seq)
     before = _ordered(keys, seq).rowsBetween(Window.unboundedPreceding, -1)
