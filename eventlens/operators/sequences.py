@@ -23,9 +23,10 @@ from eventlens.functions.times import duration_micros, floor_micros, micros
 BUCKET_PERIODS = 16
 MIN_BUCKET_US = 60 * 1_000_000
 
-_T = "_t"
-_B = "_bucket"
-_OWN = "_own"
+# Columns added by time_buckets: epoch microseconds, bucket number, and whether the row is owned.
+TIME_US = _T = "_t"
+BUCKET = _B = "_bucket"
+OWNED = _OWN = "_own"
 
 
 def default_bucket_us(period_us: int) -> int:

@@ -100,12 +100,13 @@ def hot_urls_daily(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     return top_n(counts, ["day"], ["url"], n).select("day", "rank", "url", "cnt")
 
 
-def approx_site_unique_ips(spark: SparkSession, folder: str, period="10 minutes", rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct client addresses per non-overlapping period.
+def approx_site_unique_ips(spark: SparkSession, folder: str, period="10 minutes", lg_k: int = 14) -> DataFrame:
+    """Estimated distinct client addresses per non-overlapping period, from HyperLogLog sketches.
 
-    Each task keeps one fixed-size sketch per period and ships it; no address list is built.
+    Each task keeps one bounded sketch per period and ships it; no address list is built.
+    Small periods are counted exactly by the sketch's list mode (see ``approx_item_unique_visitors``).
     """
     period_us = duration_micros(period)
     end = F.timestamp_micros(floor_micros(micros("event_time"), period_us) + F.lit(period_us))
     return parse_access_log(spark, folder).groupBy(end.alias("window_end")).agg(
-        F.approx_count_distinct("ip", rsd).cast("double").alias("ips_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("ip", lg_k)).cast("double").alias("ips_est"))

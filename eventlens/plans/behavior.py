@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.parsing import BEHAVIOR_COLUMNS, behavior_fields, parse_lines, rejected_rows, valid_rows
 from eventlens.functions.reports import item_report as render_item_report
-from eventlens.functions.times import duration_micros, hour_start, micros, utc_day
+from eventlens.functions.times import duration_micros, hour_start, utc_day
 from eventlens.operators.conform import conform_behavior
 from eventlens.operators.windows import sliding_window_counts, tumbling_window_counts
 from eventlens.operators.topn import top_n
@@ -170,38 +170,40 @@ def item_conversion(spark: SparkSession, folder: str) -> DataFrame:
 
 def cart_abandonment(spark: SparkSession, folder: str, period="24 hours") -> DataFrame:
     """Distinct cart additions with no purchase of the same item by the same user in ``[cart_time, cart_time + period)``."""
-    from eventlens.operators.sequences import _B, _OWN, _T, time_buckets
+    from eventlens.operators.sequences import BUCKET, OWNED, TIME_US, time_buckets
 
     period_us = duration_micros(period)
     rows = behavior_table(spark, folder).where(F.col("behavior").isin("cart", "buy"))
     placed = time_buckets(rows.withColumn("_buy", F.col("behavior") == "buy"), "event_time", lookahead_us=period_us)
-    keys = ["user_id", "item_id", _B]
+    keys = ["user_id", "item_id", BUCKET]
     # Descending time, purchases first among equal times: the running minimum over rows up to
     # the current one is the earliest purchase at or after it.
-    w = Window.partitionBy(*keys).orderBy(F.col(_T).desc(), F.col("_buy").desc())
+    w = Window.partitionBy(*keys).orderBy(F.col(TIME_US).desc(), F.col("_buy").desc())
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = (placed.withColumn("_next_buy", F.min(F.when(F.col("_buy"), F.col(_T))).over(upto))
-              .withColumn("_prev_t", F.lag(_T).over(w))
+    marked = (placed.withColumn("_next_buy", F.min(F.when(F.col("_buy"), F.col(TIME_US))).over(upto))
+              .withColumn("_prev_t", F.lag(TIME_US).over(w))
               .withColumn("_prev_buy", F.lag("_buy").over(w)))
-    first_of_time = F.col("_prev_t").isNull() | (F.col("_prev_t") != F.col(_T)) | F.col("_prev_buy")
+    first_of_time = F.col("_prev_t").isNull() | (F.col("_prev_t") != F.col(TIME_US)) | F.col("_prev_buy")
     kept = marked.where(
-        F.col(_OWN) & ~F.col("_buy") & first_of_time
-        & (F.col("_next_buy").isNull() | (F.col("_next_buy") - F.col(_T) >= F.lit(period_us)))
+        F.col(OWNED) & ~F.col("_buy") & first_of_time
+        & (F.col("_next_buy").isNull() | (F.col("_next_buy") - F.col(TIME_US) >= F.lit(period_us)))
     )
     return kept.select("user_id", "item_id", F.col("event_time").alias("cart_time"))
 
 
 # ---------------------------------------------------------------- estimates
 
-def approx_item_unique_visitors(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct viewers per item and UTC hour.
+def approx_item_unique_visitors(spark: SparkSession, folder: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct viewers per item and UTC hour, from HyperLogLog sketches.
 
-    ``rsd`` 0.01 keeps the typical relative error near 1% with 16k registers per group;
-    small groups are counted almost exactly by the sparse representation.
+    The sketch (``hll_sketch_agg``) keeps a short list of hashed users while a group is small,
+    so small groups are counted exactly, and switches to ``2**lg_k`` registers once it grows
+    (relative standard error about ``1.04 / 2**(lg_k/2)``, 0.8% for ``lg_k`` 14). Memory per
+    group is bounded by the register array whatever the number of viewers.
     """
     rows = behavior_table(spark, folder).where(is_view())
     return rows.groupBy("item_id", hour_start("event_time").alias("hour_start")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("uv_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("uv_est"))
 
 
 def approx_hot_items(spark: SparkSession, folder: str, share: float = 0.001, error: float = 0.0001) -> DataFrame:
