@@ -47,6 +47,7 @@ def sliding_window_counts(
     where: Column | None = None,
     weight: Column | None = None,
     count_col: str = "cnt",
+    fanout_block_us: int = 86_400_000_000,
 ) -> DataFrame:
     """Rows per key and sliding window: ``window_end, *keys, cnt``.
 
@@ -71,8 +72,12 @@ def sliding_window_counts(
             F.timestamp_micros("_end").alias("window_end"), *keys, F.col("_n").cast("long").alias(count_col)
         )
     # Pane counts are few bytes, so adaptive execution would pack them into very few tasks;
-    # spreading them over a fixed number of tasks first keeps the fan-out parallel.
-    spread = panes.repartition(fanout_partitions(df.sparkSession), "_pane", *keys)
+    # spreading them over a fixed number of tasks keeps the fan-out parallel. Spreading by
+    # (key, day) puts all panes of a key-day in one task, so the partial sums after the fan-out
+    # are nearly complete and the following shuffle carries about one row per (window, key);
+    # a hot key is still cut into days, one row per pane each.
+    block = F.floor(F.col("_pane") / F.lit(fanout_block_us)).cast("long")
+    spread = panes.repartition(fanout_partitions(df.sparkSession), *keys, block)
     fanned = spread.select(*keys, F.explode(_window_ends(F.col("_pane"), pane, size_us, slide_us)).alias("_end"), "_n")
     return (
         fanned.groupBy("_end", *keys)
