@@ -93,19 +93,27 @@ def rolling_counts(
     seq: str = "event_id",
     distinct_of: dict[str, str] | None = None,
     bucket_us: int | None = None,
+    weight: Column | None = None,
 ) -> DataFrame:
     """For every event, ``cnt``: events of its key with time in ``[t - period, t]``, itself and equal times included.
 
-    ``distinct_of`` maps output names to columns whose distinct non-null values over the same
-    events are counted as well. Repeated deliveries (equal ``seq``) count once.
+    With ``weight``, ``cnt`` sums that column over the same events instead (for example 1 for a
+    failure and 0 otherwise). ``distinct_of`` maps output names to columns whose distinct
+    non-null values over the same events are counted as well. Repeated deliveries (equal
+    ``seq``) count once.
     """
     period_us = duration_micros(period)
-    placed = _drop_repeats(time_buckets(df, time_col, lookback_us=period_us, bucket_us=bucket_us), keys, seq)
+    source = df if weight is None else df.withColumn("_weight", weight)
+    placed = _drop_repeats(time_buckets(source, time_col, lookback_us=period_us, bucket_us=bucket_us), keys, seq)
     frame = Window.partitionBy(*keys, _B).orderBy(F.col(_T)).rangeBetween(-period_us, 0)
-    out = placed.withColumn("cnt", F.count(F.lit(1)).over(frame))
+    if weight is None:
+        total = F.count(F.lit(1)).over(frame)
+    else:
+        total = F.coalesce(F.sum("_weight").over(frame), F.lit(0)).cast("long")
+    out = placed.withColumn("cnt", total)
     for name, c in (distinct_of or {}).items():
         out = out.withColumn(name, F.size(F.collect_set(c).over(frame)).cast("long"))
-    return out.where(F.col(_OWN)).drop(_T, _B, _OWN)
+    return out.where(F.col(_OWN)).drop(_T, _B, _OWN, "_weight")
 
 
 def rolling_threshold(

@@ -19,7 +19,8 @@ def login_risk_model(spark: SparkSession, folder: str, history_fraction: float =
 
     The first ``history_fraction`` of the time range teaches each user's usual addresses,
     hours and failure rate; every later attempt is scored against it, together with the
-    user's failures in the ``burst_period`` before it.
+    user's failures in the ``burst_period`` up to it (a success right after a burst of failures
+    is the classic sign of a guessed password).
     """
     events = logins(spark, folder).dropDuplicates(["event_id"])
     cut = time_cut(events, "event_time", history_fraction)
@@ -27,8 +28,10 @@ def login_risk_model(spark: SparkSession, folder: str, history_fraction: float =
     new = events.where(micros("event_time") >= F.lit(cut))
     profiles = login_profiles(history, is_failure())
     rate = history.agg(F.avg(is_failure().cast("double"))).first()[0] or 0.0
-    bursts = rolling_counts(events.where(is_failure()), ["user_id"], burst_period)
-    recent = bursts.select("event_id", (F.col("cnt") - 1).alias("recent_failures"))
+    failed = F.coalesce(is_failure(), F.lit(False)).cast("int")
+    bursts = rolling_counts(events.withColumn("_failed", failed), ["user_id"], burst_period, weight=F.col("_failed"))
+    # failures of the user in the period up to each attempt, the attempt itself not counted
+    recent = bursts.select("event_id", (F.col("cnt") - F.col("_failed")).alias("recent_failures"))
     return score_logins(new, profiles, recent, rate)
 
 

@@ -1,0 +1,24 @@
+-- Late page views of the feed in arrival order (broker time, partition, offset): event time at or before
+-- the largest event time of earlier valid records minus 1 ms, and how many of their 12 windows were still open.
+WITH s AS (SELECT partition, "offset", kafka_time, string_split(value, ',') AS f FROM behavior_feed),
+v AS (
+  SELECT partition, "offset", kafka_time, TRY_CAST(f[2] AS BIGINT) AS item_id, f[4] AS behavior,
+         TRY_CAST(f[5] AS BIGINT) * 1000000 AS us
+  FROM s
+  WHERE len(f) >= 5
+    AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+    AND regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+    AND regexp_full_match(f[3], '[+-]?[0-9]+') AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL
+    AND regexp_full_match(f[5], '[+-]?[0-9]+') AND TRY_CAST(f[5] AS BIGINT) IS NOT NULL
+), m AS (
+  SELECT *, max(us) OVER (ORDER BY kafka_time, partition, "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1000 AS wm
+  FROM v
+), w AS (
+  SELECT m.*, (SELECT count(*) FROM range(1, 13) r(i) WHERE (us // 300000000 + i) * 300000000 > wm) AS open_windows
+  FROM m WHERE behavior = 'pv' AND us <= wm
+)
+SELECT partition, "offset", item_id, make_timestamp(us) AS event_time, make_timestamp(wm) AS watermark,
+       (wm + 1000 - us) // 1000000 AS behind_s, CAST(open_windows AS INTEGER) AS windows_counted,
+       CAST(12 - open_windows AS INTEGER) AS windows_dropped,
+       CASE WHEN open_windows = 0 THEN 'dropped' WHEN open_windows = 12 THEN 'counted' ELSE 'partly counted' END AS status
+FROM w

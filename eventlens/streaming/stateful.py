@@ -39,7 +39,7 @@ STATE_SCHEMA = "pending string, rule string"
 def _apply(key: tuple, pdfs: Iterator[pd.DataFrame], state, keep: Callable[[list], bool],
            rule: Callable[[list, object, int], tuple[list, object, int | None]], out_columns: list[str],
            key_names: list[str]) -> Iterator[pd.DataFrame]:
-    """Shared driver: buffer rows, release those at or before the watermark, run the rule, persist."""
+    """Common loop of every rule: buffer rows, release those at or before the watermark, run the rule, persist."""
     if state.exists:
         pending_text, rule_text = state.get
         pending, memory = json.loads(pending_text), json.loads(rule_text)
