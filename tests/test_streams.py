@@ -73,3 +73,44 @@ def test_sliding_counts_stream(spark, data_dir, scratch):
         return d.where(~(micros("window_end") / 1_000_000).cast("long").isin(list(ends)))
     assert spark_rows(clean(got)) == spark_rows(clean(want))
     assert pd.Series([r.cnt for r in got.collect()]).gt(0).all()
+
+
+def _late_window_ends(times_s, delay_ms, slide_s, windows):
+    """Window ends (seconds) holding a row that is late in arrival order."""
+    t = pd.Series(times_s, dtype="int64") * 1000
+    late = t[t <= t.cummax().shift(1) - delay_ms]
+    return {(int(x) // 1000 // slide_s + i) * slide_s for x in late for i in range(1, windows + 1)}
+
+
+def _without_ends(df, ends):
+    return df.where(~(micros("window_end") / 1_000_000).cast("long").isin(list(ends)))
+
+
+def test_hot_items_stream_with_restart(spark, data_dir, scratch):
+    from eventlens.plans import feed
+
+    folder = str(data_dir / "odd")
+    from eventlens.functions.parsing import behavior_fields
+
+    feed_rows = spark.read.parquet(str(data_dir / "odd" / "behavior_feed.parquet"))
+    parsed = feed_rows.select("kafka_time", "partition", "offset", *behavior_fields("value")).where("reason IS NULL")
+    times = [r[0] for r in parsed.orderBy("kafka_time", "partition", "offset")
+             .select((micros("event_time") / 1_000_000).cast("long")).collect()]
+    ends = _late_window_ends(times, 1, 300, 12)
+    got = streams.job_hot_items_stream(spark, folder, out=f"{scratch}/h", slices=3, restart_after=1)
+    want = feed.hot_items_from_feed(spark, folder)
+    assert spark_rows(_without_ends(got, ends)) == spark_rows(_without_ends(want, ends))
+    assert got.count() > 0
+
+
+def test_hot_urls_stream(spark, data_dir, scratch):
+    from eventlens.plans import access
+
+    folder = str(data_dir / "odd")
+    requests = access.parse_access_log(spark, folder)
+    # arrival order is the table's row order; parse order is kept by a single-file scan
+    times = [r[0] for r in requests.select((micros("event_time") / 1_000_000).cast("long")).collect()]
+    ends = _late_window_ends(times, 1000, 5, 120)
+    got = streams.job_hot_urls_stream(spark, folder, out=f"{scratch}/u", slices=3)
+    want = access.hot_urls_from_log(spark, folder)
+    assert spark_rows(_without_ends(got, ends)) == spark_rows(_without_ends(want, ends))
