@@ -270,3 +270,16 @@ def test_login_risk_ranks_takeover_above_habit(spark, scratch):
     assert attack.new_ip and attack.recent_failures >= 3
     assert habit and all(attack.risk > h.risk for h in habit)
     assert attack.risk_level == "high"
+
+
+def test_ingest_writes_typed_rows_and_rejects(spark, data_dir, scratch):
+    from eventlens.plans import access, behavior
+
+    folder = str(data_dir / "odd")
+    typed = behavior.ingest_behavior_lines(spark, folder, out=f"{scratch}/b")
+    rejects = spark.read.parquet(f"{scratch}/b/rejects")
+    assert typed.count() + rejects.count() == spark.read.parquet(f"{folder}/behavior_lines.parquet").count()
+    requests = access.ingest_access_log(spark, folder, out=f"{scratch}/a")
+    bad = spark.read.parquet(f"{scratch}/a/rejects")
+    assert requests.count() + bad.count() == spark.read.parquet(f"{folder}/access_lines.parquet").count()
+    assert bad.where("reason IS NULL").count() == 0
