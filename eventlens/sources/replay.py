@@ -7,6 +7,10 @@ consecutive rows. Each :meth:`TableReplay.push` appends one range to a folder th
 stream reads, so every micro-batch sees a contiguous stretch of arrivals and the watermark
 advances between them as it would on the live feed.
 
+Every slice is written as the same number of files, and the stream takes that many files per
+micro-batch, so the slices already pushed are replayed back to back, one per micro-batch, in
+push order (the file source takes files by modification time).
+
 Spark has no end-of-stream signal for event time, so :meth:`TableReplay.finish` appends one
 *end marker*: a record in the table's own shape whose event time lies far in the future and
 whose key is used by no real record. It moves the watermark past every real window and timer,
@@ -40,7 +44,8 @@ class TableReplay:
         self.pushed = 0
         self.files_per_slice = spark.sparkContext.defaultParallelism
         self._stage(table, order_by)
-        self._prime()
+        # The first slice creates the feed folder, so the stream can be defined right away.
+        self.push()
 
     def _stage(self, table: DataFrame, order_by) -> None:
         ordered = table.orderBy(*order_by) if order_by else table
@@ -66,8 +71,9 @@ class TableReplay:
         return f"{self.folder}/feed"
 
     def stream(self) -> DataFrame:
-        """The streaming DataFrame over the replayed rows (same schema as the table)."""
-        return self.spark.readStream.schema(self.schema).parquet(self.feed)
+        """The streaming DataFrame over the replayed rows (same schema as the table), one slice per micro-batch."""
+        return (self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.files_per_slice)
+                .parquet(self.feed))
 
     def push(self) -> bool:
         """Append the next slice to the feed; False once every slice was pushed."""
@@ -75,6 +81,7 @@ class TableReplay:
             return False
         rows = self.spark.read.parquet(f"{self.folder}/slices").where(F.col(_SLICE) == self.pushed).drop(_SLICE)
         # Several files per slice, like a topic with several partitions, so micro-batches run in parallel.
+        # Slices have at least as many rows as files unless the table is tiny; then slices may merge.
         rows.repartition(self.files_per_slice).write.mode("append").parquet(self.feed)
         self.pushed += 1
         return True
@@ -83,7 +90,3 @@ class TableReplay:
         """Append the end marker, which moves event time past every real record."""
         if self.end_marker is not None:
             self.spark.createDataFrame([self.end_marker], self.schema).write.mode("append").parquet(self.feed)
-
-    def _prime(self) -> None:
-        """Create the feed folder with an empty file so that a stream can be defined before the first push."""
-        self.spark.createDataFrame([], self.schema).write.mode("append").parquet(self.feed)

@@ -44,27 +44,29 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_replay(replay: TableReplay, starters: list[Callable[[], StreamingQuery]], restart_after: int | None = None) -> None:
-    """Push every slice through the queries, flush with the end marker, then stop them.
+    """Replay every slice through the queries, flush with the end marker, then stop them.
 
-    ``starters`` start the queries (each with its own checkpoint). With ``restart_after`` the
-    queries are stopped after that many slices and started again from their checkpoints,
-    which must neither lose nor repeat output.
+    ``starters`` start the queries (each with its own checkpoint). The slices are pushed first
+    and replayed one per micro-batch. With ``restart_after`` the queries are stopped after that
+    many slices and started again from their checkpoints, which must neither lose nor repeat
+    output.
     """
-    queries = [start() for start in starters]
-    try:
-        while replay.push():
+    def drain(queries):
+        try:
             for q in queries:
                 q.processAllAvailable()
-            if restart_after is not None and replay.pushed == restart_after:
-                for q in queries:
-                    q.stop()
-                queries = [start() for start in starters]
-        replay.finish()
-        for q in queries:
-            q.processAllAvailable()
-    finally:
-        for q in queries:
-            q.stop()
+        finally:
+            for q in queries:
+                q.stop()
+
+    if restart_after is not None:
+        while replay.pushed < restart_after and replay.push():
+            pass
+        drain([start() for start in starters])
+    while replay.push():
+        pass
+    replay.finish()
+    drain([start() for start in starters])
 
 
 def file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None) -> Callable[[], StreamingQuery]:
