@@ -161,3 +161,18 @@ def job_order_timeout_stream(spark: SparkSession, folder: str, out: str | None =
                                      f"{out}/timed_out": b.where(F.col("result") == TIMED_OUT)})
     run_replay(replay, [batch_sink(outcomes, f"{out}/checkpoints/outcomes", writer)], restart_after)
     return read_batches(spark, f"{out}/paid").unionByName(read_batches(spark, f"{out}/timed_out"))
+
+
+def url_window_counts_stream(spark: SparkSession, folder: str, out: str | None = None, slices: int = SLICES,
+                             restart_after: int | None = None) -> DataFrame:
+    """Requests per URL and 10-minute window sliding by 5 seconds over the access log as a stream.
+
+    Event time tolerates 1 second of disorder; each closed (window, URL) count is appended once.
+    """
+    out = out or run_dir(spark, "url_window_counts_stream")
+    replay = _replay(spark, folder, "access_lines", out, slices, end=ACCESS_END)
+    parsed = replay.stream().select(*access_log_fields("value"))
+    valid = with_event_time_watermark(parsed.where(F.col("reason").isNull()), delay="1 second")
+    counts = stream_window_counts(valid, ["url"], "10 minutes", "5 seconds")
+    run_replay(replay, [file_sink(counts, f"{out}/counts", f"{out}/checkpoints/counts")], restart_after)
+    return spark.read.parquet(f"{out}/counts")

@@ -114,3 +114,16 @@ def test_hot_urls_stream(spark, data_dir, scratch):
     got = streams.job_hot_urls_stream(spark, folder, out=f"{scratch}/u", slices=3)
     want = access.hot_urls_from_log(spark, folder)
     assert spark_rows(_without_ends(got, ends)) == spark_rows(_without_ends(want, ends))
+
+
+def test_url_window_counts_stream(spark, data_dir, scratch):
+    from eventlens.plans import access
+
+    folder = str(data_dir / "odd")
+    requests = access.parse_access_log(spark, folder)
+    # arrival order is the table's row order; parse order is kept by a single-file scan
+    times = [r[0] for r in requests.select((micros("event_time") / 1_000_000).cast("long")).collect()]
+    ends = _late_window_ends(times, 1000, 5, 120)
+    got = streams.url_window_counts_stream(spark, folder, out=f"{scratch}/c", slices=3, restart_after=2)
+    want = access.url_window_counts(spark, folder)
+    assert spark_rows(_without_ends(got, ends)) == spark_rows(_without_ends(want, ends))
