@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.texts import text_of
+from eventlens.session import ship_package
 from eventlens.sources.tables import read_table
 
 #: How texts are cut into pieces before merging.
@@ -227,7 +228,8 @@ def coder(description: str) -> Coder:
 
 
 def vocabulary(spark: SparkSession, path: str) -> Broadcast:
-    """Send a tokenizer description to the tasks."""
+    """Send a tokenizer description, and the code that uses it, to the tasks."""
+    ship_package(spark)
     with open(path, encoding="utf-8") as file:
         return spark.sparkContext.broadcast(file.read())
 

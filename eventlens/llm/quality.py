@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.texts import text_of
-from eventlens.session import ensure_checkpoint_dir
+from eventlens.session import ensure_checkpoint_dir, ship_package
 from eventlens.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -89,6 +89,7 @@ def judge_documents(
 ) -> DataFrame:
     """Per document: its measures, whether it fails a base rule, and whether it is kept."""
     ensure_checkpoint_dir(docs.sparkSession)
+    ship_package(docs.sparkSession)
     host = F.coalesce(F.concat(F.lit("="), F.col(host_col)), F.lit(""))
     measured = (
         docs.select(F.col(id_col).alias("doc_id"), host.alias("host"), measures(text_of(text_col)).alias("m")).select("doc_id", "host", "m.*").checkpoint()

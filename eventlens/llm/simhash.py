@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.components import connected_components
 from eventlens.llm.texts import text_of
-from eventlens.session import ensure_checkpoint_dir
+from eventlens.session import ensure_checkpoint_dir, ship_package
 from eventlens.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -103,6 +103,7 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Per document: its fingerprint as 16 hexadecimal digits and the smallest id that links lead to."""
     ensure_checkpoint_dir(docs.sparkSession)
+    ship_package(docs.sparkSession)
     marked = docs.select(F.col(id_col).alias("doc_id"), fingerprints(text_of(text_col), shingle_words).alias("fp")).checkpoint()
     classes = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(fingerprint_links(classes.select("fp"), max_bits))
