@@ -5,11 +5,15 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark import cloudpickle
 
 from pyspark.sql import SparkSession
 
+PACKAGE_FILE = "eventlens-package.zip"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job output.
@@ -49,3 +53,19 @@ def ship_by_value(module_name: str) -> None:
     Python workers then need only pandas and pyarrow, not this package, on their path.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, once for each Spark context.
+
+    For functions that keep something between tasks, which needs a module that workers can import.
+    """
+    package = Path(__file__).parent
+    context = spark.sparkContext
+    if any(Path(file).name == PACKAGE_FILE for file in context.listFiles):
+        return
+    archive = Path(tempfile.mkdtemp(prefix="eventlens-")) / PACKAGE_FILE
+    with zipfile.ZipFile(archive, "w") as file:
+        for source in package.rglob("*.py"):
+            file.write(source, source.relative_to(package.parent))
+    context.addPyFile(str(archive))
