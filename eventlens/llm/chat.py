@@ -195,6 +195,8 @@ def fold_body(nodes: list[tuple]) -> list[tuple]:
         else:
             new = [("generation", fold_body(node[1]))]
         for item in new:
+            if item == ("print", ("value", "")):
+                continue
             if out and item[0] == out[-1][0] == "print" and item[1][0] == out[-1][1][0] == "value":
                 out[-1] = ("print", ("value", out[-1][1][1] + item[1][1]))
             else:

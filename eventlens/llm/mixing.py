@@ -121,7 +121,7 @@ def mix_plan(
     )
     begins = F.greatest(F.col("start") - F.col("block") * block_words, F.lit(0))
     ends = F.least(F.col("start") + F.col("size") - F.col("block") * block_words, F.lit(block_words))
-    taken = F.greatest(F.least(F.col("block_taken"), ends) - begins, F.lit(0))
+    taken = F.when(F.col("block_taken") > begins, F.least("block_taken", ends) - begins)
     return (
         pieces.join(schedule(spark, sources, block_words), ["source_key", "block"], "left")
         .groupBy("source_key", "stretch", "row_no", "doc_id", "size")

@@ -39,7 +39,7 @@ def signatures(text: str | Column, anchors: list[str] = ANCHORS, chain_words: in
     """
     words = F.btrim(F.regexp_replace(F.lower(text_of(text)), r"[^\p{L}\p{N}]+", " "))
     # Every anchor begins a new stretch; the first stretch has none.
-    marked = F.regexp_replace(F.concat(F.lit(" "), words, F.lit(" ")), f" ({'|'.join(anchors)})(?= )", f"{START}$1")
+    marked = F.regexp_replace(F.concat(F.lit(" "), words, F.lit(" ")), f"(?<= )({'|'.join(anchors)})(?= )", f"{START}$1")
     stretches = F.split(marked, START)
 
     rest = F.transform(stretches, lambda s: F.substr(s, F.instr(s, " ") + 1))
