@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from eventlens.functions.times import MAX_EPOCH_SECONDS, col_of
 
 # Base-10 integer text: optional sign, digits, nothing else.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # Access-log time token, d/M/yyyy:H:m:s with one- or two-digit day, month and clock fields.
-LOG_TIME_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+LOG_TIME_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 LOG_TIME_PATTERN = "d/M/yyyy:H:m:s"
 
 # Field order of a behaviour line.
@@ -60,7 +60,7 @@ def behavior_fields(value: str | Column = "value") -> list[Column]:
         (item_id.isNotNull(), "item_id is not a 64-bit integer"),
         (category_id.isNotNull(), "category_id is not a 32-bit integer"),
         (seconds.isNotNull(), "timestamp is not a 64-bit integer"),
-        (F.abs(seconds) <= F.lit(MAX_EPOCH_SECONDS), "timestamp out of range"),
+        (seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), "timestamp out of range"),
     ])
     valid = reason.isNull()
     return [

@@ -81,7 +81,11 @@ def utc_day(ts: str | Column) -> Column:
 
 def utc_wall_clock(ts: str | Column) -> Column:
     """``ts`` as a UTC wall-clock ``timestamp_ntz``, for formatting independent of the session zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), col_of(ts).cast("timestamp_ntz"))
+    us = micros(ts)
+    day = F.floor(us / F.lit(_UNITS["day"])).cast("int")
+    seconds = (F.pmod(us, F.lit(_UNITS["day"])) / F.lit(MICROS_PER_SECOND)).cast("decimal(18,6)")
+    midnight = F.date_from_unix_date(day).cast("timestamp_ntz")
+    return midnight + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
 
 def utc_text(ts: str | Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
@@ -91,4 +95,7 @@ def utc_text(ts: str | Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
 
 def ntz_as_utc(ts: str | Column) -> Column:
     """Read a ``timestamp_ntz`` as UTC wall-clock time and return the instant."""
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), col_of(ts)).cast("timestamp")
+    wall = col_of(ts).cast("timestamp_ntz")
+    seconds = F.hour(wall) * 3_600 + F.minute(wall) * 60 + F.date_part(F.lit("SECOND"), wall)
+    day_us = F.unix_date(wall.cast("date")).cast("long") * F.lit(_UNITS["day"])
+    return F.timestamp_micros(day_us + (seconds * MICROS_PER_SECOND).cast("long"))

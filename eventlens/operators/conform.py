@@ -14,7 +14,7 @@ from eventlens.functions.times import MAX_EPOCH_SECONDS, epoch_event_time
 
 
 def _usable_time(ts: str = "ts"):
-    return F.col(ts).isNotNull() & (F.abs(F.col(ts)) <= F.lit(MAX_EPOCH_SECONDS))
+    return F.coalesce(F.col(ts).between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.lit(False))
 
 
 def conform_behavior(raw: DataFrame, required: tuple[str, ...] = ("item_id",)) -> DataFrame:

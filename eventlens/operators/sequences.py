@@ -85,6 +85,21 @@ def _drop_repeats(df: DataFrame, keys: list[str], seq: str, descending: bool = F
     return marked.where(~F.col("_repeat")).drop("_repeat")
 
 
+def _with_expiries(placed: DataFrame, keys: list[str], period_us: int) -> tuple[DataFrame, Window]:
+    """Add, for every event, a row just after its period ends, and the frame of all rows up to a time.
+
+    Sums and extremes over that frame only ever take rows in, so they are linear in a key's events,
+    which a frame that slides along is not. ``_arrives`` tells events from expiries; ``_at`` orders them.
+    """
+    moments = F.array(
+        F.struct(F.col(_T).alias("at"), F.lit(True).alias("arrives")),
+        F.struct((F.col(_T) + F.lit(period_us + 1)).alias("at"), F.lit(False).alias("arrives")),
+    )
+    both = placed.withColumn("_moment", F.explode(moments)).withColumns({"_at": F.col("_moment.at"), "_arrives": F.col("_moment.arrives")})
+    up_to_now = Window.partitionBy(*keys, _B).orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
+    return both.drop("_moment"), up_to_now
+
+
 def rolling_counts(
     df: DataFrame,
     keys: list[str],
@@ -105,12 +120,11 @@ def rolling_counts(
     period_us = duration_micros(period)
     source = df if weight is None else df.withColumn("_weight", weight)
     placed = _drop_repeats(time_buckets(source, time_col, lookback_us=period_us, bucket_us=bucket_us), keys, seq)
+    both, up_to_now = _with_expiries(placed, keys, period_us)
+    one = F.lit(1) if weight is None else F.coalesce("_weight", F.lit(0))
+    out = both.withColumn("cnt", F.sum(F.when(F.col("_arrives"), one).otherwise(-one)).over(up_to_now).cast("long"))
+    out = out.where("_arrives").drop("_at", "_arrives")
     frame = Window.partitionBy(*keys, _B).orderBy(F.col(_T)).rangeBetween(-period_us, 0)
-    if weight is None:
-        total = F.count(F.lit(1)).over(frame)
-    else:
-        total = F.coalesce(F.sum("_weight").over(frame), F.lit(0)).cast("long")
-    out = placed.withColumn("cnt", total)
     for name, c in (distinct_of or {}).items():
         out = out.withColumn(name, F.size(F.collect_set(c).over(frame)).cast("long"))
     return out.where(F.col(_OWN)).drop(_T, _B, _OWN, "_weight")
@@ -147,10 +161,13 @@ def drain_bursts(
     """
     period_us = duration_micros(period)
     placed = _drop_repeats(time_buckets(df, time_col, lookback_us=period_us), keys, seq)
-    frame = Window.partitionBy(*keys, _B).orderBy(F.col(_T)).rangeBetween(-period_us, 0)
+    # The earliest event still in its period is the one after the last that has left it.
+    following = placed.withColumn("_following", F.lead(_T).over(_ordered(keys, seq)))
+    both, up_to_now = _with_expiries(following, keys, period_us)
+    after_expired = F.max(F.when(~F.col("_arrives"), F.col("_following"))).over(up_to_now)
     drains = (
-        placed.withColumn("_drain", F.min(_T).over(frame) + F.lit(period_us))
-        .where(F.col(_OWN))
+        both.withColumn("_drain", F.coalesce(after_expired, F.min(_T).over(up_to_now)) + F.lit(period_us))
+        .where(F.col(_OWN) & F.col("_arrives"))
         .groupBy(*keys, "_drain")
         .agg(F.count(F.lit(1)).alias("cnt"))
         .where(F.col("cnt") >= min_count)

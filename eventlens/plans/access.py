@@ -12,14 +12,15 @@ from eventlens.operators.topn import top_n
 from eventlens.operators.windows import sliding_window_counts
 from eventlens.session import run_dir
 from eventlens.sources.sinks import write_results
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_lines, read_table
 
 URL_WINDOW = {"size": "10 minutes", "slide": "5 seconds"}
 
 
-def parsed_access_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Access log lines with typed columns and a ``reason`` for bad lines."""
-    return parse_lines(read_table(spark, folder, "access_lines"), access_log_fields(), keep=["value"])
+def parsed_access_lines(spark: SparkSession, folder: str, text_files: str | None = None) -> DataFrame:
+    """Access log lines with typed columns and a ``reason`` for bad lines, from the table or from ``text_files``."""
+    lines = read_lines(spark, text_files) if text_files else read_table(spark, folder, "access_lines")
+    return parse_lines(lines, access_log_fields(), keep=["value"])
 
 
 def parse_access_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,10 +55,10 @@ def hot_urls_from_log(spark: SparkSession, folder: str, n: int = 5) -> DataFrame
     return hot_urls_from(parse_access_log(spark, folder), n)
 
 
-def job_hot_urls(spark: SparkSession, folder: str, out: str | None = None, n: int = 5) -> DataFrame:
-    """Busiest URLs from an access log; rejects, ranking and text reports are written under ``out``."""
+def job_hot_urls(spark: SparkSession, folder: str, out: str | None = None, n: int = 5, text_files: str | None = None) -> DataFrame:
+    """Busiest URLs from an access log, the table's or that of the text files at a path; rejects, ranking and text reports are written under ``out``."""
     out = out or run_dir(spark, "job_hot_urls")
-    parsed = parsed_access_lines(spark, folder)
+    parsed = parsed_access_lines(spark, folder, text_files)
     write_results(rejected_rows(parsed), f"{out}/rejects")
     write_results(hot_urls_from(valid_rows(parsed, ACCESS_COLUMNS), n), f"{out}/ranking")
     ranking = spark.read.parquet(f"{out}/ranking")

@@ -19,7 +19,7 @@ from eventlens.operators.windows import sliding_window_counts, tumbling_window_c
 from eventlens.operators.topn import top_n
 from eventlens.session import run_dir
 from eventlens.sources.sinks import write_results
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_lines, read_table
 
 PAGE_VIEW = "pv"
 
@@ -38,9 +38,10 @@ def hot_items_from(behavior: DataFrame, n: int = 3, size="60 minutes", slide="5
     return top_n(counts, ["window_end"], ["item_id"], n).select("window_end", "rank", "item_id", "cnt")
 
 
-def parsed_behavior_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Behaviour lines with typed columns and a ``reason`` for bad lines."""
-    return parse_lines(read_table(spark, folder, "behavior_lines"), behavior_fields(), keep=["value"])
+def parsed_behavior_lines(spark: SparkSession, folder: str, text_files: str | None = None) -> DataFrame:
+    """Behaviour lines with typed columns and a ``reason`` for bad lines, from the table or from ``text_files``."""
+    lines = read_lines(spark, text_files) if text_files else read_table(spark, folder, "behavior_lines")
+    return parse_lines(lines, behavior_fields(), keep=["value"])
 
 
 def parse_behavior(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,14 +68,14 @@ def hot_items_from_lines(spark: SparkSession, folder: str, n: int = 3) -> DataFr
     return hot_items_from(parse_behavior(spark, folder), n)
 
 
-def job_hot_items(spark: SparkSession, folder: str, out: str | None = None, n: int = 3) -> DataFrame:
-    """Hot items from a behaviour CSV file.
+def job_hot_items(spark: SparkSession, folder: str, out: str | None = None, n: int = 3, text_files: str | None = None) -> DataFrame:
+    """Hot items from behaviour CSV lines: those of the table in ``folder``, or the text files at a path.
 
     Bad lines go to ``out/rejects`` with their reason, the ranking to ``out/ranking`` and one
     text leaderboard per window to ``out/reports``. Returns the written ranking.
     """
     out = out or run_dir(spark, "job_hot_items")
-    parsed = parsed_behavior_lines(spark, folder)
+    parsed = parsed_behavior_lines(spark, folder, text_files)
     write_results(rejected_rows(parsed), f"{out}/rejects")
     write_results(hot_items_from(valid_rows(parsed, BEHAVIOR_COLUMNS), n), f"{out}/ranking")
     ranking = spark.read.parquet(f"{out}/ranking")

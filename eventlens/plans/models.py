@@ -49,7 +49,7 @@ def order_timeout_features(spark: SparkSession, folder: str, profile_fraction: f
     cut = time_cut(outcomes, "create_time", profile_fraction)
     past = outcomes.where(micros("create_time") < F.lit(cut)).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col("result") == TIMED_OUT).alias("_t"))
-    base = outcomes.agg(F.avg((F.col("result") == TIMED_OUT).cast("double"))).first()[0] or 0.0
+    base = outcomes.where(micros("create_time") < F.lit(cut)).agg(F.avg((F.col("result") == TIMED_OUT).cast("double"))).first()[0] or 0.0
     recent = rolling_counts(events.where(is_type("create")), ["user_id"], "1 hour").select(
         F.col("event_id").alias("create_event_id"), F.col("cnt").alias("_recent"))
     hour = utc_hour_of_day("create_time") * F.lit(2 * 3.141592653589793 / 24)
@@ -65,10 +65,11 @@ def order_timeout_features(spark: SparkSession, folder: str, profile_fraction: f
 
 
 def _fit_and_score(spark: SparkSession, folder: str, train_fraction: float):
-    rows, _ = order_timeout_features(spark, folder)
+    rows, cut = order_timeout_features(spark, folder)
     split = time_cut(rows, "create_time", train_fraction)
     t = micros("create_time")
-    train = rows.where((t < F.lit(split)) & (F.col("past_creates").isNotNull()))
+    # Creates before the cut are part of the profiles, their own outcomes included.
+    train = rows.where((t >= F.lit(cut)) & (t < F.lit(split)))
     test = rows.where(t >= F.lit(split))
     model = fit_timeout_model(train, FEATURES)
     return model.transform(test)

@@ -12,45 +12,80 @@ an end marker that flushes every open window and pending state.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.parsing import access_log_fields, behavior_fields
 from eventlens.functions.reports import item_report as render_item_report
 from eventlens.functions.reports import login_alert_text as render_alert_text
 from eventlens.functions.reports import url_report as render_url_report
+from eventlens.functions.times import MAX_EPOCH_SECONDS, MICROS_PER_SECOND, micros
 from eventlens.operators.conform import conform_behavior, login_events, order_events
 from eventlens.plans.logins import is_failure
 from eventlens.plans.orders import PAID, TIMED_OUT, TIMEOUT, is_type
 from eventlens.session import run_dir
-from eventlens.sources.replay import END_OF_INPUT_SECONDS, TableReplay
+from eventlens.sources.replay import END_AFTER_SECONDS, TableReplay
 from eventlens.sources.tables import read_table
 from eventlens.streaming.runner import batch_sink, batch_writer, file_sink, prepare_batches, read_batches, run_replay
 from eventlens.streaming.stateful import stream_bursts, stream_followed_by, stream_next_within, stream_rolling
 from eventlens.streaming.windowed import rank_closed_windows, stream_window_counts, with_event_time_watermark
 
-SLICES = 4
-END_TIME = dt.datetime.fromtimestamp(END_OF_INPUT_SECONDS, dt.timezone.utc)
+SLICES = None  # as many as the table's size asks for
 
-# End markers: one record per source shape, far in the future, under a key no real record uses.
-BEHAVIOR_END = {"user_id": -1, "item_id": -1, "category_id": -1, "behavior": "pv", "ts": END_OF_INPUT_SECONDS}
-BEHAVIOR_LINE_END = f"-1,-1,-1,pv,{END_OF_INPUT_SECONDS}"
-FEED_END = {"topic": "HotItem", "partition": -1, "offset": -1, "kafka_time": END_TIME, "value": BEHAVIOR_LINE_END}
-ACCESS_END = {"value": "0.0.0.0 - - 1/1/2100:0:0:0 +0000 END /"}
-LOGIN_END = {"event_id": -1, "user_id": -1, "ip": None, "login_flag": "400", "ts": END_OF_INPUT_SECONDS}
-ORDER_END = {"event_id": -1, "user_id": "", "event_type": "create", "ts": END_OF_INPUT_SECONDS}
 
+def _seconds(event_time: Column) -> Column:
+    return F.floor(micros(event_time) / MICROS_PER_SECOND)
 
-def _replay(spark, folder, table, out, slices, order_by=None, end=None) -> TableReplay:
-    return TableReplay(spark, read_table(spark, folder, table), f"{out}/replay", slices, order_by, end)
 
+def table_time() -> Column:
+    return F.when(F.col("ts").between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.col("ts"))
 
-def stream_sliding_counts(spark: SparkSession, folder: str, out: str | None = None, slices: int = SLICES,
+
+def line_time() -> Column:
+    return _seconds(behavior_fields("value")[4])
+
+
+def log_time() -> Column:
+    return _seconds(access_log_fields("value")[2])
+
+
+# End markers: one record per source shape at the given second, under a key no real record uses.
+
+
+def behavior_end(at: int) -> dict:
+    return {"user_id": -1, "item_id": -1, "category_id": -1, "behavior": "pv", "ts": at}
+
+
+def feed_end(at: int) -> dict:
+    return {"topic": "HotItem", "partition": -1, "offset": -1, "kafka_time": None, "value": f"-1,-1,-1,pv,{at}"}
+
+
+def access_end(at: int) -> dict:
+    t = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=at)
+    return {"value": f"0.0.0.0 - - {t.day}/{t.month}/{t.year:04}:{t.hour}:{t.minute}:{t.second} +0000 END /"}
+
+
+def login_end(at: int) -> dict:
+    return {"event_id": -1, "user_id": -1, "ip": None, "login_flag": "400", "ts": at}
+
+
+def order_end(at: int) -> dict:
+    return {"event_id": -1, "user_id": "", "event_type": "create", "ts": at}
+
+
+def _replay(spark, folder, table, out, slices, time: Column, end: Callable[[int], dict], order_by=None) -> TableReplay:
+    rows = read_table(spark, folder, table)
+    latest = rows.agg(F.max(time)).first()[0] or 0
+    return TableReplay(spark, rows, f"{out}/replay", slices, order_by, end(min(latest + END_AFTER_SECONDS, MAX_EPOCH_SECONDS)))
+
+
+def stream_sliding_counts(spark: SparkSession, folder: str, out: str | None = None, slices: int | None = SLICES,
                           restart_after: int | None = None) -> DataFrame:
     """Page views per item and 60-minute window sliding by 5 minutes, each closed window appended once."""
     out = out or run_dir(spark, "stream_sliding_counts")
-    replay = _replay(spark, folder, "user_behavior", out, slices, end=BEHAVIOR_END)
+    replay = _replay(spark, folder, "user_behavior", out, slices, table_time(), behavior_end)
     rows = with_event_time_watermark(conform_behavior(replay.stream()))
     counts = stream_window_counts(rows, ["item_id"], "60 minutes", "5 minutes", where=F.col("behavior") == "pv")
     run_replay(replay, [file_sink(counts, f"{out}/counts", f"{out}/checkpoints/counts")], restart_after)
@@ -64,7 +99,7 @@ def _ranking_writer(out: str, key: str, n: int, render):
     return batch_writer(outputs)
 
 
-def job_hot_items_stream(spark: SparkSession, folder: str, out: str | None = None, slices: int = SLICES,
+def job_hot_items_stream(spark: SparkSession, folder: str, out: str | None = None, slices: int | None = SLICES,
                          restart_after: int | None = None, n: int = 3) -> DataFrame:
     """Hot items from the HotItem feed as a stream, in broker arrival order; each window ranked once.
 
@@ -72,7 +107,7 @@ def job_hot_items_stream(spark: SparkSession, folder: str, out: str | None = Non
     are appended per micro-batch to ``out/ranking`` and ``out/reports``.
     """
     out = out or run_dir(spark, "job_hot_items_stream")
-    replay = _replay(spark, folder, "behavior_feed", out, slices, ["kafka_time", "partition", "offset"], FEED_END)
+    replay = _replay(spark, folder, "behavior_feed", out, slices, line_time(), feed_end, ["kafka_time", "partition", "offset"])
     parsed = replay.stream().select("partition", "offset", "value", *behavior_fields("value"))
     rejects = parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
     valid = with_event_time_watermark(parsed.where(F.col("reason").isNull()))
@@ -86,11 +121,11 @@ def job_hot_items_stream(spark: SparkSession, folder: str, out: str | None = Non
     return read_batches(spark, f"{out}/ranking")
 
 
-def job_hot_urls_stream(spark: SparkSession, folder: str, out: str | None = None, slices: int = SLICES,
+def job_hot_urls_stream(spark: SparkSession, folder: str, out: str | None = None, slices: int | None = SLICES,
                         restart_after: int | None = None, n: int = 5) -> DataFrame:
     """Busiest URLs from the access log as a stream, tolerating 1 second of disorder; each window ranked once."""
     out = out or run_dir(spark, "job_hot_urls_stream")
-    replay = _replay(spark, folder, "access_lines", out, slices, end=ACCESS_END)
+    replay = _replay(spark, folder, "access_lines", out, slices, log_time(), access_end)
     parsed = replay.stream().select("value", *access_log_fields("value"))
     rejects = parsed.where(F.col("reason").isNotNull()).select("value", "reason")
     valid = with_event_time_watermark(parsed.where(F.col("reason").isNull()), delay="1 second")
@@ -105,11 +140,11 @@ def job_hot_urls_stream(spark: SparkSession, folder: str, out: str | None = None
 
 
 def _login_stream(spark, folder, out, slices):
-    replay = _replay(spark, folder, "login_events", out, slices, end=LOGIN_END)
+    replay = _replay(spark, folder, "login_events", out, slices, table_time(), login_end)
     return replay, login_events(replay.stream())
 
 
-def job_login_alarm_stream(spark: SparkSession, folder: str, out: str | None = None, slices: int = SLICES,
+def job_login_alarm_stream(spark: SparkSession, folder: str, out: str | None = None, slices: int | None = SLICES,
                            restart_after: int | None = None, period: int = 2) -> DataFrame:
     """Failed-login burst alarm over a stream; alerts and their sentences are appended per micro-batch."""
     out = out or run_dir(spark, "job_login_alarm_stream")
@@ -122,7 +157,7 @@ def job_login_alarm_stream(spark: SparkSession, folder: str, out: str | None = N
     return read_batches(spark, f"{out}/alerts")
 
 
-def job_login_consecutive_stream(spark: SparkSession, folder: str, out: str | None = None, slices: int = SLICES,
+def job_login_consecutive_stream(spark: SparkSession, folder: str, out: str | None = None, slices: int | None = SLICES,
                                  restart_after: int | None = None, period: int = 2) -> DataFrame:
     """Consecutive-failure alarm over a stream; each user's last event is kept in checkpointed state."""
     out = out or run_dir(spark, "job_login_consecutive_stream")
@@ -132,7 +167,7 @@ def job_login_consecutive_stream(spark: SparkSession, folder: str, out: str | No
     return spark.read.parquet(f"{out}/matches")
 
 
-def stream_login_rolling(spark: SparkSession, folder: str, out: str | None = None, slices: int = SLICES,
+def stream_login_rolling(spark: SparkSession, folder: str, out: str | None = None, slices: int | None = SLICES,
                          restart_after: int | None = None, period: int = 2, min_count: int = 2) -> DataFrame:
     """Streaming rolling failure rule: each failure with ``min_count`` failures of its user in the period up to it."""
     out = out or run_dir(spark, "stream_login_rolling")
@@ -142,14 +177,14 @@ def stream_login_rolling(spark: SparkSession, folder: str, out: str | None = Non
     return spark.read.parquet(f"{out}/flags")
 
 
-def job_order_timeout_stream(spark: SparkSession, folder: str, out: str | None = None, slices: int = SLICES,
+def job_order_timeout_stream(spark: SparkSession, folder: str, out: str | None = None, slices: int | None = SLICES,
                              restart_after: int | None = None, timeout: int = TIMEOUT) -> DataFrame:
     """Order outcomes over a stream: paid orders as they complete, timeouts once the watermark passes the deadline.
 
     Successes and timeouts are appended to two separate sinks, ``out/paid`` and ``out/timed_out``.
     """
     out = out or run_dir(spark, "job_order_timeout_stream")
-    replay = _replay(spark, folder, "order_events", out, slices, end=ORDER_END)
+    replay = _replay(spark, folder, "order_events", out, slices, table_time(), order_end)
     events = order_events(replay.stream())
     outcomes = stream_followed_by(events, "user_id", is_type("create"), is_type("pay"), timeout).select(
         "user_id", F.col("start_event_id").alias("create_event_id"), F.col("start_time").alias("create_time"),
@@ -163,14 +198,14 @@ def job_order_timeout_stream(spark: SparkSession, folder: str, out: str | None =
     return read_batches(spark, f"{out}/paid").unionByName(read_batches(spark, f"{out}/timed_out"))
 
 
-def url_window_counts_stream(spark: SparkSession, folder: str, out: str | None = None, slices: int = SLICES,
+def url_window_counts_stream(spark: SparkSession, folder: str, out: str | None = None, slices: int | None = SLICES,
                              restart_after: int | None = None) -> DataFrame:
     """Requests per URL and 10-minute window sliding by 5 seconds over the access log as a stream.
 
     Event time tolerates 1 second of disorder; each closed (window, URL) count is appended once.
     """
     out = out or run_dir(spark, "url_window_counts_stream")
-    replay = _replay(spark, folder, "access_lines", out, slices, end=ACCESS_END)
+    replay = _replay(spark, folder, "access_lines", out, slices, log_time(), access_end)
     parsed = replay.stream().select(*access_log_fields("value"))
     valid = with_event_time_watermark(parsed.where(F.col("reason").isNull()), delay="1 second")
     counts = stream_window_counts(valid, ["url"], "10 minutes", "5 seconds")

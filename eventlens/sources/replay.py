@@ -1,7 +1,7 @@
 """Replay a bounded table through a streaming job, in arrival order, one slice per micro-batch.
 
 Backfills and verification runs feed history through the same streaming code that serves the
-live topic. The table is staged once, numbered in arrival order (its own row order, or an
+live topic. The table is staged once, ranged in arrival order (its own row order, or an
 explicit ordering such as broker time, partition and offset) and cut into ``slices`` ranges of
 consecutive rows. Each :meth:`TableReplay.push` appends one range to a folder that a file
 stream reads, so every micro-batch sees a contiguous stretch of arrivals and the watermark
@@ -12,7 +12,7 @@ micro-batch, so the slices already pushed are replayed back to back, one per mic
 push order (the file source takes files by modification time).
 
 Spark has no end-of-stream signal for event time, so :meth:`TableReplay.finish` appends one
-*end marker*: a record in the table's own shape whose event time lies far in the future and
+*end marker*: a record in the table's own shape whose event time lies well after the table's latest and
 whose key is used by no real record. It moves the watermark past every real window and timer,
 which flushes all pending state; its own window or state never closes, so it never reaches
 the output.
@@ -25,21 +25,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Epoch seconds of 2100-01-01, the end marker's event time.
-END_OF_INPUT_SECONDS = 4_102_444_800
+# Event time from a table's latest row to its end marker: longer than any window, period and delay together.
+END_AFTER_SECONDS = 7 * 86_400
+
+# Rows of one slice, from which the number of slices follows.
+SLICE_ROWS = 5_000_000
+MIN_SLICES = 4
 
-_POS = "_replay_pos"
 _SLICE = "_replay_slice"
-_ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
 class TableReplay:
-    def __init__(self, spark: SparkSession, table: DataFrame, folder: str, slices: int = 8,
+    def __init__(self, spark: SparkSession, table: DataFrame, folder: str, slices: int | None = None,
                  order_by: Sequence[str | Column] | None = None, end_marker: dict | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.schema = table.schema
-        self.slices = max(1, slices)
+        self.slices = max(1, slices or max(MIN_SLICES, -(-table.count() // SLICE_ROWS)))
         self.end_marker = end_marker
         self.pushed = 0
         self.files_per_slice = spark.sparkContext.defaultParallelism
@@ -48,23 +50,13 @@ class TableReplay:
         self.push()
 
     def _stage(self, table: DataFrame, order_by) -> None:
-        ordered = table.orderBy(*order_by) if order_by else table
-        numbered = f"{self.folder}/numbered"
-        ordered.withColumn(_POS, F.monotonically_increasing_id()).write.mode("overwrite").parquet(numbered)
-        staged = self.spark.read.parquet(numbered)
-        # Rows per input partition (one row each, so this is small whatever the table size).
-        part = F.shiftright(F.col(_POS), _ROW_BITS)
-        sizes = sorted((r["p"], r["n"]) for r in staged.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect())
-        total = sum(n for _, n in sizes) or 1
-        offsets, acc = {}, 0
-        for p, n in sizes:
-            offsets[p] = acc
-            acc += n
-        offset = F.element_at(F.create_map(*[F.lit(x) for kv in offsets.items() for x in kv]), part) if offsets else F.lit(0)
-        row = F.col(_POS).bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-        index = offset + row
-        (staged.withColumn(_SLICE, F.floor((index * F.lit(self.slices)) / F.lit(total)).cast("int"))
-         .drop(_POS).write.mode("overwrite").partitionBy(_SLICE).parquet(f"{self.folder}/slices"))
+        # Row order is that of the files by path, and of the rows within each; Spark may read files in any order.
+        if order_by is None:
+            table = table.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+            order_by = ["_file", "_row"]
+        ranges = table.repartitionByRange(self.slices * self.files_per_slice, *order_by)
+        (ranges.withColumn(_SLICE, F.floor(F.spark_partition_id() / self.files_per_slice).cast("int"))
+         .drop("_file", "_row").write.partitionBy(_SLICE).parquet(f"{self.folder}/slices"))
 
     @property
     def feed(self) -> str:
