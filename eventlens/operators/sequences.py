@@ -120,27 +120,23 @@ def rolling_counts(
     period_us = duration_micros(period)
     source = df if weight is None else df.withColumn("_weight", weight)
     placed = _drop_repeats(time_buckets(source, time_col, lookback_us=period_us, bucket_us=bucket_us), keys, seq)
+    # A value is present from an event with none of its own in the period before, to the end of the
+    # period of one with none after: counting those entries and exits counts the distinct values.
+    helpers = []
+    for name, c in (distinct_of or {}).items():
+        same = Window.partitionBy(*keys, _B, c).orderBy(_T, seq)
+        apart = {f"_enters_{name}": F.col(_T) - F.lag(_T).over(same), f"_leaves_{name}": F.lead(_T).over(same) - F.col(_T)}
+        placed = placed.withColumns({
+            flag: F.col(c).isNotNull() & F.coalesce(gap > F.lit(period_us), F.lit(True)) for flag, gap in apart.items()})
+        helpers += apart
     both, up_to_now = _with_expiries(placed, keys, period_us)
     one = F.lit(1) if weight is None else F.coalesce("_weight", F.lit(0))
-    out = both.withColumn("cnt", F.sum(F.when(F.col("_arrives"), one).otherwise(-one)).over(up_to_now).cast("long"))
-    out = out.where("_arrives").drop("_at", "_arrives")
-    frame = Window.partitionBy(*keys, _B).orderBy(F.col(_T)).rangeBetween(-period_us, 0)
-    for name, c in (distinct_of or {}).items():
-        out = out.withColumn(name, F.size(F.collect_set(c).over(frame)).cast("long"))
-    return out.where(F.col(_OWN)).drop(_T, _B, _OWN, "_weight")
-
-
-def rolling_threshold(
-    df: DataFrame,
-    keys: list[str],
-    period: str | int,
-    min_count: int = 2,
-    time_col: str = "event_time",
-    seq: str = "event_id",
-    distinct_of: dict[str, str] | None = None,
-) -> DataFrame:
-    """Events with at least ``min_count`` events of their key within ``[t - period, t]``."""
-    return rolling_counts(df, keys, period, time_col, seq, distinct_of).where(F.col("cnt") >= min_count)
+    sums = {"cnt": F.when(F.col("_arrives"), one).otherwise(-one)}
+    for name in distinct_of or {}:
+        sums[name] = (F.when(F.col("_arrives") & F.col(f"_enters_{name}"), 1)
+                      .when(~F.col("_arrives") & F.col(f"_leaves_{name}"), -1).otherwise(0))
+    out = both.withColumns({name: F.sum(change).over(up_to_now).cast("long") for name, change in sums.items()})
+    return out.where(F.col("_arrives") & F.col(_OWN)).drop("_at", "_arrives", _T, _B, _OWN, "_weight", *helpers)
 
 
 def drain_bursts(

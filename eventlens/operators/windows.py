@@ -22,15 +22,12 @@ from pyspark.sql import functions as F
 from eventlens.functions.times import col_of, duration_micros, floor_micros, micros
 
 
-def _window_ends(pane_us: Column, pane: int, size: int, slide: int) -> Column:
-    """Ends (epoch microseconds) of all windows that contain the pane starting at ``pane_us``."""
-    first = floor_micros(pane_us + F.lit(pane + slide - 1), slide)
-    last = floor_micros(pane_us + F.lit(size), slide)
-    if size % slide == 0 and slide % pane == 0:
-        # Fixed fan-out: the window ends are first, first + slide, ...
-        steps = size // slide
-        return F.transform(F.sequence(F.lit(0), F.lit(steps - 1)), lambda i: first + i.cast("long") * F.lit(slide))
-    return F.sequence(first, last, F.lit(slide).cast("long"))
+def _window_ends(pane_us: Column, pane: int, size: int, slide: int) -> tuple[Column, Column]:
+    """First and last end (epoch microseconds) of the windows that contain the pane starting at ``pane_us``.
+
+    Where windows leave gaps between them, a pane in a gap has its first end after its last.
+    """
+    return floor_micros(pane_us + F.lit(pane + slide - 1), slide), floor_micros(pane_us + F.lit(size), slide)
 
 
 def fanout_partitions(spark) -> int:
@@ -72,15 +69,21 @@ def sliding_window_counts(
             F.timestamp_micros("_end").alias("window_end"), *keys, F.col("_n").cast("long").alias(count_col)
         )
     # Pane counts are few bytes, so adaptive execution would pack them into very few tasks;
-    # spreading them over a fixed number of tasks keeps the fan-out parallel. Spreading by
-    # (key, day) puts all panes of a key-day in one task, so the partial sums after the fan-out
-    # are nearly complete and the following shuffle carries about one row per (window, key);
+    # spreading them over a fixed number of tasks keeps the fan-out parallel. A pane goes to the
+    # block (a day) of every window it belongs to, so it is copied only near a block's end. All
+    # panes of a window then share a task, and the fanned-out rows need no shuffle of their own;
     # a hot key is still cut into days, one row per pane each.
-    block = F.floor(F.col("_pane") / F.lit(fanout_block_us)).cast("long")
-    spread = panes.repartition(fanout_partitions(df.sparkSession), *keys, block)
-    fanned = spread.select(*keys, F.explode(_window_ends(F.col("_pane"), pane, size_us, slide_us)).alias("_end"), "_n")
+    block_us = -(-fanout_block_us // slide_us) * slide_us
+    first, last = _window_ends(F.col("_pane"), pane, size_us, slide_us)
+    ends = panes.select(*keys, first.alias("_first"), last.alias("_last"), "_n").where(F.col("_first") <= F.col("_last"))
+    blocks = F.sequence(floor_micros(F.col("_first"), block_us), floor_micros(F.col("_last"), block_us),
+                        F.lit(block_us).cast("long"))
+    spread = ends.withColumn("_block", F.explode(blocks)).repartition(fanout_partitions(df.sparkSession), *keys, "_block")
+    in_block = F.sequence(F.greatest("_first", "_block"), F.least("_last", F.col("_block") + F.lit(block_us - slide_us)),
+                          F.lit(slide_us).cast("long"))
     return (
-        fanned.groupBy("_end", *keys)
+        spread.select(*keys, "_block", F.explode(in_block).alias("_end"), "_n")
+        .groupBy(*keys, "_block", "_end")
         .agg(F.sum("_n").cast("long").alias(count_col))
         .select(F.timestamp_micros("_end").alias("window_end"), *keys, count_col)
     )

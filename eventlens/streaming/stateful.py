@@ -10,7 +10,8 @@ buffered row or pending deadline, so an idle key is woken exactly when something
 State is kept as small JSON documents and removed once a key has nothing pending.
 
 Rules that only look at some events (failures; creates and pays) receive only those, so keys
-with nothing relevant cost nothing; the watermark then follows those events.
+with nothing relevant cost nothing; the watermark follows all events, so a quiet rule's results
+don't wait for its next relevant event.
 
 All times inside the functions are epoch milliseconds, the unit of Spark's watermark.
 """
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import heapq
 import json
+from collections import deque
 from collections.abc import Callable, Iterator
 from itertools import groupby
 
@@ -29,7 +31,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventlens.functions.times import duration_micros
 from eventlens.session import ship_by_value
-from eventlens.streaming.windowed import ASCENDING_DELAY
+from eventlens.streaming.windowed import ASCENDING_DELAY, keep_after_watermark, with_event_time_watermark
 
 ship_by_value(__name__)
 
@@ -116,19 +118,19 @@ def consecutive_rule(period_ms: int):
 def rolling_rule(period_ms: int, min_count: int):
     """Flag each event with at least ``min_count`` events of its key in ``[t - period, t]`` (equal times included)."""
     def rule(ready, memory, wm):
-        recent = memory or []
+        recent = deque(memory or [])
         out = []
         for t, group in groupby(ready, key=lambda r: r[0]):
             group = list(group)
             while recent and recent[0] < t - period_ms:
-                recent.pop(0)
+                recent.popleft()
             cnt = len(recent) + len(group)
             if cnt >= min_count:
                 out.extend((r[1], t, cnt) for r in group)
             recent.extend([t] * len(group))
         while recent and recent[0] < wm - period_ms:
-            recent.pop(0)
-        return out, (recent or None), (recent[0] + period_ms if recent else None)
+            recent.popleft()
+        return out, (list(recent) or None), (recent[0] + period_ms if recent else None)
     return rule
 
 
@@ -139,12 +141,12 @@ def followed_by_rule(period_ms: int, success: str, timeout: str):
     Rows are ``[t, seq, is_start, is_end]``.
     """
     def rule(ready, memory, wm):
-        starts = memory or []
+        starts = deque(memory or [])
         out = []
 
         def expire(limit):
             while starts and starts[0][0] + period_ms <= limit:
-                t, s = starts.pop(0)
+                t, s = starts.popleft()
                 out.append((s, t, timeout, t + period_ms))
 
         for r in ready:
@@ -155,16 +157,17 @@ def followed_by_rule(period_ms: int, success: str, timeout: str):
             elif r[2]:
                 starts.append([r[0], r[1]])
         expire(wm)
-        return out, (starts or None), (starts[0][0] + period_ms if starts else None)
+        return out, (list(starts) or None), (starts[0][0] + period_ms if starts else None)
     return rule
 
 
 # ---------------------------------------------------------------- Spark-side wrappers
 
 def _run(stream: DataFrame, keys: list[str], columns: list, keep, rule, out_columns: list[str], out_schema: str,
-         time_col: str = "event_time", delay: str = ASCENDING_DELAY) -> DataFrame:
-    prepared = stream.withWatermark(time_col, delay).select(
-        *keys, F.unix_millis(time_col).alias("_ms"), *columns, time_col)
+         time_col: str = "event_time", delay: str = ASCENDING_DELAY, where: F.Column | None = None) -> DataFrame:
+    timed = with_event_time_watermark(stream, time_col, delay)
+    relevant = timed if where is None else timed.where(keep_after_watermark(where, time_col))
+    prepared = relevant.select(*keys, F.unix_millis(time_col).alias("_ms"), *columns, time_col)
     names = list(keys)
 
     def fn(key, pdfs, state):
@@ -182,20 +185,18 @@ def _ms(period) -> int:
 def stream_bursts(stream: DataFrame, key: str, is_hit: F.Column, period, min_count: int = 2, seq: str = "event_id") -> DataFrame:
     """Streaming burst alarm: ``key, alert_time, cnt`` once the watermark passes each alert's drain time."""
     key_type = stream.schema[key].dataType.simpleString()
-    hits = stream.where(F.coalesce(is_hit, F.lit(False)))
-    raw = _run(hits, [key], [F.col(seq), F.lit(True).alias("_hit")],
+    raw = _run(stream, [key], [F.col(seq), F.lit(True).alias("_hit")],
                lambda r: True, burst_rule(_ms(period), min_count),
-               ["_alert_ms", "cnt"], f"{key} {key_type}, _alert_ms long, cnt long")
+               ["_alert_ms", "cnt"], f"{key} {key_type}, _alert_ms long, cnt long", where=is_hit)
     return raw.select(key, F.timestamp_millis("_alert_ms").alias("alert_time"), "cnt")
 
 
 def stream_rolling(stream: DataFrame, key: str, is_hit: F.Column, period, min_count: int = 2, seq: str = "event_id") -> DataFrame:
     """Streaming rolling threshold: ``key, <seq>, event_time, cnt`` for each flagged event."""
     key_type = stream.schema[key].dataType.simpleString()
-    hits = stream.where(F.coalesce(is_hit, F.lit(False)))
-    raw = _run(hits, [key], [F.col(seq), F.lit(True).alias("_hit")],
+    raw = _run(stream, [key], [F.col(seq), F.lit(True).alias("_hit")],
                lambda r: True, rolling_rule(_ms(period), min_count),
-               [seq, "_t_ms", "cnt"], f"{key} {key_type}, {seq} long, _t_ms long, cnt long")
+               [seq, "_t_ms", "cnt"], f"{key} {key_type}, {seq} long, _t_ms long, cnt long", where=is_hit)
     return raw.select(key, seq, F.timestamp_millis("_t_ms").alias("event_time"), "cnt")
 
 
@@ -218,9 +219,8 @@ def stream_followed_by(stream: DataFrame, key: str, start: F.Column, end: F.Colu
     """Streaming outcomes of start events: ``key, start_<seq>, start_time, result, result_time``."""
     key_type = stream.schema[key].dataType.simpleString()
     cols = [F.col(seq), F.coalesce(start, F.lit(False)).alias("_s"), F.coalesce(end, F.lit(False)).alias("_e")]
-    steps = stream.where(F.coalesce(start, F.lit(False)) | F.coalesce(end, F.lit(False)))
-    raw = _run(steps, [key], cols, lambda r: bool(r[2] or r[3]), followed_by_rule(_ms(period), success, timeout),
+    raw = _run(stream, [key], cols, lambda r: bool(r[2] or r[3]), followed_by_rule(_ms(period), success, timeout),
                ["_start_seq", "_start_ms", "result", "_result_ms"],
-               f"{key} {key_type}, _start_seq long, _start_ms long, result string, _result_ms long")
+               f"{key} {key_type}, _start_seq long, _start_ms long, result string, _result_ms long", where=start | end)
     return raw.select(key, F.col("_start_seq").alias(f"start_{seq}"), F.timestamp_millis("_start_ms").alias("start_time"),
                       "result", F.timestamp_millis("_result_ms").alias("result_time"))

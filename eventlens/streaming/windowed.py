@@ -23,10 +23,18 @@ def with_event_time_watermark(stream: DataFrame, time_col: str = "event_time", d
     return stream.withWatermark(time_col, delay)
 
 
+def keep_after_watermark(condition: Column, time_col: str = "event_time") -> Column:
+    """``condition`` as a filter that stays above the watermark, so that rows it removes still advance event time.
+
+    The optimizer moves a filter below the watermark unless it refers to the event time.
+    """
+    return F.when(condition, F.col(time_col)).isNotNull()
+
+
 def stream_window_counts(stream: DataFrame, keys: list[str], size: str, slide: str, time_col: str = "event_time",
                          where: Column | None = None, count_col: str = "cnt") -> DataFrame:
     """``window_end, *keys, cnt`` per closed sliding window of a watermarked stream (append mode)."""
-    rows = stream if where is None else stream.where(where)
+    rows = stream if where is None else stream.where(keep_after_watermark(where, time_col))
     counts = rows.groupBy(F.window(time_col, size, slide), *keys).agg(F.count(F.lit(1)).alias(count_col))
     return counts.select(F.col("window.end").alias("window_end"), *keys, count_col)
 
