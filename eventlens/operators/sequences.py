@@ -109,13 +109,15 @@ def rolling_counts(
     distinct_of: dict[str, str] | None = None,
     bucket_us: int | None = None,
     weight: Column | None = None,
+    last_time: str | None = None,
 ) -> DataFrame:
     """For every event, ``cnt``: events of its key with time in ``[t - period, t]``, itself and equal times included.
 
     With ``weight``, ``cnt`` sums that column over the same events instead (for example 1 for a
     failure and 0 otherwise). ``distinct_of`` maps output names to columns whose distinct
-    non-null values over the same events are counted as well. Repeated deliveries (equal
-    ``seq``) count once.
+    non-null values over the same events are counted as well. ``last_time`` names a column for the
+    time of the latest event counted, null if there is none. Repeated deliveries (equal ``seq``)
+    count once.
     """
     period_us = duration_micros(period)
     source = df if weight is None else df.withColumn("_weight", weight)
@@ -136,6 +138,9 @@ def rolling_counts(
         sums[name] = (F.when(F.col("_arrives") & F.col(f"_enters_{name}"), 1)
                       .when(~F.col("_arrives") & F.col(f"_leaves_{name}"), -1).otherwise(0))
     out = both.withColumns({name: F.sum(change).over(up_to_now).cast("long") for name, change in sums.items()})
+    if last_time:
+        latest = F.max(F.when(F.col("_arrives") & (one > 0), F.col(_T))).over(up_to_now)
+        out = out.withColumn(last_time, F.timestamp_micros(F.when(F.col("cnt") > 0, latest)))
     return out.where(F.col("_arrives") & F.col(_OWN)).drop("_at", "_arrives", _T, _B, _OWN, "_weight", *helpers)
 
 

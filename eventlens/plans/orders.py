@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.times import duration_micros, micros, utc_day
 from eventlens.operators.conform import ORDER_COLUMNS, conform_with_rejects, order_events
-from eventlens.operators.sequences import followed_by, unmatched_ends
+from eventlens.operators.sequences import followed_by, rolling_counts, unmatched_ends
+from eventlens.plans.logins import burst_alerts_from, logins
 from eventlens.session import run_dir
 from eventlens.sources.sinks import route, write_results
 from eventlens.sources.tables import read_table
@@ -84,6 +85,30 @@ def orphan_payments(spark: SparkSession, folder: str, timeout=TIMEOUT) -> DataFr
     return pays.select("event_id", "user_id", F.col("event_time").alias("pay_time"))
 
 
+def orders_after_login_alarm(spark: SparkSession, folder: str, period="24 hours") -> DataFrame:
+    """Orders created within ``period`` after a failed-login alarm on the account, with their outcome."""
+    return orders_after_alarms(order_outcomes(spark, folder), burst_alerts_from(logins(spark, folder)), period)
+
+
+def orders_after_alarms(outcomes: DataFrame, alerts: DataFrame, period="24 hours") -> DataFrame:
+    """One row per create that an alarm of its user precedes by at most ``period``, with their number and the latest.
+
+    Orders name users by text, alarms by number; texts that are not a number's plain decimal
+    digits match nobody. Alarms are counted over both kinds of event in time order, not joined,
+    so a user with many of both costs no more than their sum.
+    """
+    number = F.col("user_id").try_cast("bigint")
+    creates = outcomes.where(number.cast("string") == F.col("user_id")).select(
+        number.alias("user_id"), F.col("create_time").alias("event_time"), F.col("create_event_id").alias("event_id"),
+        "result", F.lit(0).alias("alarm"))
+    alarms = alerts.select("user_id", F.col("alert_time").alias("event_time"), F.lit(1).alias("alarm"))
+    counted = rolling_counts(creates.unionByName(alarms, allowMissingColumns=True), ["user_id"], period,
+                             weight=F.col("alarm"), last_time="last_alert_time")
+    return counted.where((F.col("alarm") == 0) & (F.col("cnt") > 0)).select(
+        F.col("event_id").alias("create_event_id"), "user_id", F.col("event_time").alias("create_time"), "result",
+        F.col("cnt").alias("alarms"), "last_alert_time")
+
+
 def conform_order_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Clean typed order table, one row per event; rows without user or time are written aside."""
     out = out or run_dir(spark, "conform_order_events")

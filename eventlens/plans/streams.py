@@ -21,14 +21,16 @@ from eventlens.functions.parsing import access_log_fields, behavior_fields
 from eventlens.functions.reports import item_report as render_item_report
 from eventlens.functions.reports import login_alert_text as render_alert_text
 from eventlens.functions.reports import url_report as render_url_report
-from eventlens.functions.times import MAX_EPOCH_SECONDS, MICROS_PER_SECOND, micros
+from eventlens.functions.times import MAX_EPOCH_SECONDS, MICROS_PER_SECOND, micros, utc_day
 from eventlens.operators.conform import conform_behavior, login_events, order_events
 from eventlens.plans.logins import is_failure
 from eventlens.plans.orders import PAID, TIMED_OUT, TIMEOUT, is_type
 from eventlens.session import run_dir
 from eventlens.sources.replay import END_AFTER_SECONDS, TableReplay
 from eventlens.sources.tables import read_table
-from eventlens.streaming.runner import batch_sink, batch_writer, file_sink, prepare_batches, read_batches, run_replay
+from eventlens.streaming.runner import (
+    batch_sink, batch_writer, file_sink, latest_batch, prepare_batches, read_batches, run_replay,
+)
 from eventlens.streaming.stateful import stream_bursts, stream_followed_by, stream_next_within, stream_rolling
 from eventlens.streaming.windowed import rank_closed_windows, stream_window_counts, with_event_time_watermark
 
@@ -177,6 +179,38 @@ def stream_login_rolling(spark: SparkSession, folder: str, out: str | None = Non
     return spark.read.parquet(f"{out}/flags")
 
 
+def _order_outcomes(spark, folder, out, slices, timeout):
+    replay = _replay(spark, folder, "order_events", out, slices, table_time(), order_end)
+    events = order_events(replay.stream())
+    return replay, stream_followed_by(events, "user_id", is_type("create"), is_type("pay"), timeout).select(
+        "user_id", F.col("start_event_id").alias("create_event_id"), F.col("start_time").alias("create_time"),
+        "result", "result_time")
+
+
+def stream_order_outcome_summary(spark: SparkSession, folder: str, out: str | None = None, slices: int | None = SLICES,
+                                 restart_after: int | None = None, timeout: int = TIMEOUT) -> DataFrame:
+    """Creates, paid and timed-out orders per day of creation, kept up to date while outcomes arrive.
+
+    One stream appends outcomes to ``out/outcomes``, a second counts them; both keep their state in
+    checkpoints. After each of its batches the second writes all days' counts to ``out/daily``,
+    of which the latest batch is the current table.
+    """
+    out = out or run_dir(spark, "stream_order_outcome_summary")
+    replay, outcomes = _order_outcomes(spark, folder, out, slices, timeout)
+    dated = outcomes.withColumn("day", utc_day("create_time"))
+    # An empty write split by day leaves a folder without files, which the second stream can already follow.
+    spark.createDataFrame([], dated.schema).write.partitionBy("day").parquet(f"{out}/outcomes")
+    counts = spark.readStream.schema(dated.schema).parquet(f"{out}/outcomes").groupBy("day").agg(
+        F.count(F.lit(1)).alias("creates"), F.count_if(F.col("result") == PAID).alias("paid"),
+        F.count_if(F.col("result") == TIMED_OUT).alias("timed_out"))
+    prepare_batches(spark, f"{out}/daily", "day date, creates bigint, paid bigint, timed_out bigint")
+    run_replay(replay, [
+        file_sink(dated, f"{out}/outcomes", f"{out}/checkpoints/outcomes", partition_by=["day"]),
+        batch_sink(counts, f"{out}/checkpoints/daily", batch_writer(lambda b: {f"{out}/daily": b}), "complete"),
+    ], restart_after)
+    return latest_batch(spark, f"{out}/daily")
+
+
 def job_order_timeout_stream(spark: SparkSession, folder: str, out: str | None = None, slices: int | None = SLICES,
                              restart_after: int | None = None, timeout: int = TIMEOUT) -> DataFrame:
     """Order outcomes over a stream: paid orders as they complete, timeouts once the watermark passes the deadline.
@@ -184,11 +218,7 @@ def job_order_timeout_stream(spark: SparkSession, folder: str, out: str | None =
     Successes and timeouts are appended to two separate sinks, ``out/paid`` and ``out/timed_out``.
     """
     out = out or run_dir(spark, "job_order_timeout_stream")
-    replay = _replay(spark, folder, "order_events", out, slices, table_time(), order_end)
-    events = order_events(replay.stream())
-    outcomes = stream_followed_by(events, "user_id", is_type("create"), is_type("pay"), timeout).select(
-        "user_id", F.col("start_event_id").alias("create_event_id"), F.col("start_time").alias("create_time"),
-        "result", "result_time")
+    replay, outcomes = _order_outcomes(spark, folder, out, slices, timeout)
     schema = "user_id string, create_event_id bigint, create_time timestamp, result string, result_time timestamp"
     prepare_batches(spark, f"{out}/paid", schema)
     prepare_batches(spark, f"{out}/timed_out", schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,11 +14,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_lines(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:
     """Read one record per line into a single string column ``value``.
 
-    ``fmt="text"`` reads plain text files (each line a row, no header handling or quoting);
+    ``fmt="text"`` reads plain text files (each line a row, no header handling or quoting; a line
+    ends at a line feed, and one carriage return just before it is dropped);
     ``fmt="parquet"`` reads a table that already holds the lines in a ``value`` column.
     """
     if fmt == "text":
-        return spark.read.text(path)
+        return spark.read.text(path, lineSep="\n").select(F.regexp_replace("value", r"\r\z", "").alias("value"))
     if fmt == "parquet":
         return spark.read.parquet(path).select("value")
     raise ValueError(f"unknown line format {fmt!r}")

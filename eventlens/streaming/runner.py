@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.sources.replay import TableReplay
@@ -43,6 +44,12 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BATCH_COLUMN)
 
 
+def latest_batch(spark: SparkSession, path: str) -> DataFrame:
+    """The last batch written under ``path``, for queries that write their whole result each time."""
+    batches = spark.read.parquet(path)
+    return batches.where(F.col(BATCH_COLUMN) == batches.agg(F.max(BATCH_COLUMN)).first()[0]).drop(BATCH_COLUMN)
+
+
 def run_replay(replay: TableReplay, starters: list[Callable[[], StreamingQuery]], restart_after: int | None = None) -> None:
     """Replay every slice through the queries, flush with the end marker, then stop them.
 
