@@ -29,14 +29,12 @@ def _misra_gries(batches: Iterator[pd.DataFrame], group: str, item: str, k: int)
     is the number of rows summarised.
     """
     summaries: dict[object, pd.Series] = {}
-    totals: dict[object, int] = {}
     for batch in batches:
         if batch.empty:
             continue
         counts = batch.groupby([group, item], sort=False).size()
         for g, part in counts.groupby(level=0, sort=False):
             part = part.droplevel(0)
-            totals[g] = totals.get(g, 0) + int(part.sum())
             merged = summaries[g].add(part, fill_value=0) if g in summaries else part.astype("int64")
             if len(merged) > k:
                 cut = merged.nlargest(k + 1).iloc[-1]
@@ -44,10 +42,7 @@ def _misra_gries(batches: Iterator[pd.DataFrame], group: str, item: str, k: int)
                 merged = merged[merged > 0]
             summaries[g] = merged.astype("int64")
     for g, s in summaries.items():
-        yield pd.DataFrame({group: [g] * len(s), item: s.index.astype("int64"), "est": s.values.astype("int64"),
-                            "total": [False] * len(s)})
-    for g, n in totals.items():
-        yield pd.DataFrame({group: [g], item: [0], "est": [n], "total": [True]})
+        yield pd.DataFrame({group: [g] * len(s), item: s.index.astype("int64"), "est": s.values.astype("int64")})
 
 
 def heavy_hitters(rows: DataFrame, group: str, item: str, share: float = 0.001, error: float = 0.0001) -> DataFrame:
@@ -64,12 +59,11 @@ def heavy_hitters(rows: DataFrame, group: str, item: str, share: float = 0.001,
     k = math.ceil(1 / error)
     group_type = rows.schema[group].dataType
     schema = T.StructType([
-        T.StructField(group, group_type), T.StructField(item, T.LongType()),
-        T.StructField("est", T.LongType()), T.StructField("total", T.BooleanType()),
+        T.StructField(group, group_type), T.StructField(item, T.LongType()), T.StructField("est", T.LongType()),
     ])
     summaries = rows.select(group, item).mapInPandas(lambda it: _misra_gries(it, group, item, k), schema)
-    totals = summaries.where(F.col("total")).groupBy(group).agg(F.sum("est").alias("_n"))
-    estimates = summaries.where(~F.col("total")).groupBy(group, item).agg(F.sum("est").alias("cnt_est"))
+    totals = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    estimates = summaries.groupBy(group, item).agg(F.sum("est").alias("cnt_est"))
     return (
         estimates.join(totals, group)
         .where(F.col("cnt_est") >= F.lit(share - error) * F.col("_n"))
