@@ -62,9 +62,9 @@ def test_text_files_as_input(spark, tmp_path):
     assert urls.agg(F.max("cnt")).first()[0] == 2
 
 
-def ordered_copy(spark, data_dir, name, folder):
+def ordered_copy(spark, data_dir, name, folder, then="event_id"):
     rows = spark.read.parquet(str(data_dir / "odd" / f"{name}.parquet")).where("ts IS NOT NULL")
-    rows.coalesce(1).sortWithinPartitions("ts", "event_id").write.parquet(f"{folder}/{name}.parquet")
+    rows.coalesce(1).sortWithinPartitions("ts", then).write.parquet(f"{folder}/{name}.parquet")
 
 
 @pytest.mark.parametrize("restart", [None, 2])
@@ -81,6 +81,16 @@ def test_streams_equal_their_batch_jobs_on_ordered_events(spark, data_dir, tmp_p
         assert got == want and len(want) > 100
 
 
+def test_streamed_counts_equal_batch_counts_on_ordered_events(spark, data_dir, tmp_path):
+    folder = str(tmp_path)
+    ordered_copy(spark, data_dir, "login_events", folder)
+    ordered_copy(spark, data_dir, "user_behavior", folder, then="user_id")
+    pairs = [(streams.stream_login_rolling, logins.login_failure_rolling), (streams.stream_sliding_counts, behavior.item_window_counts)]
+    for number, (stream, batch) in enumerate(pairs):
+        want = spark_rows(batch(spark, folder))
+        assert spark_rows(stream(spark, folder, out=f"{folder}/s{number}", restart_after=2)) == want and len(want) > 100
+
+
 def test_a_burst_after_2100_is_reported(spark, tmp_path):
     late = int(dt.datetime(2150, 1, 1, tzinfo=dt.timezone.utc).timestamp())
     # Made-up failures of one user.
