@@ -56,11 +56,13 @@ def sliding_window_counts(
     pane = gcd(size_us, slide_us)
     rows = df if where is None else df.where(where)
     t = micros(time_col)
+    # The start is also kept as an aggregate: a filter on a grouping key would move below the
+    # aggregation, where it parses every raw line's time once more.
     panes = (
         rows.where(col_of(time_col).isNotNull())
         .select(*keys, floor_micros(t, pane).alias("_pane"), (F.lit(1) if weight is None else weight).alias("_w"))
         .groupBy(*keys, "_pane")
-        .agg(F.sum("_w").alias("_n"))
+        .agg(F.sum("_w").alias("_n"), F.min("_pane").alias("_start"))
     )
     if pane == size_us:
         # Tumbling windows: each pane is one window.
@@ -74,7 +76,7 @@ def sliding_window_counts(
     # panes of a window then share a task, and the fanned-out rows need no shuffle of their own;
     # a hot key is still cut into days, one row per pane each.
     block_us = -(-fanout_block_us // slide_us) * slide_us
-    first, last = _window_ends(F.col("_pane"), pane, size_us, slide_us)
+    first, last = _window_ends(F.col("_start"), pane, size_us, slide_us)
     ends = panes.select(*keys, first.alias("_first"), last.alias("_last"), "_n").where(F.col("_first") <= F.col("_last"))
     blocks = F.sequence(floor_micros(F.col("_first"), block_us), floor_micros(F.col("_last"), block_us),
                         F.lit(block_us).cast("long"))
