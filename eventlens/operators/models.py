@@ -40,8 +40,11 @@ def score_logins(attempts: DataFrame, profiles: dict[str, DataFrame], recent_fai
     before. ``risk`` combines them as independent warning signs: ``1 - prod(1 - w_i * s_i)``.
     """
     a = attempts.withColumn("_hour", utc_hour_of_day("event_time"))
+    ips = profiles["ips"].withColumnsRenamed({"user_id": "_user", "ip": "_ip"})
+    # An attempt without an address is held against the user's earlier attempts without one.
+    same_ip = (F.col("user_id") == F.col("_user")) & F.col("ip").eqNullSafe(F.col("_ip"))
     joined = (a.join(profiles["users"], "user_id", "left")
-              .join(profiles["ips"], ["user_id", "ip"], "left")
+              .join(ips, same_ip, "left")
               .join(profiles["hours"], ["user_id", "_hour"], "left")
               .join(recent_failures, "event_id", "left"))
     n = F.coalesce(F.col("attempts"), F.lit(0))

@@ -23,6 +23,8 @@ from eventlens.functions.reports import login_alert_text as render_alert_text
 from eventlens.functions.reports import url_report as render_url_report
 from eventlens.functions.times import MAX_EPOCH_SECONDS, MICROS_PER_SECOND, micros, utc_day
 from eventlens.operators.conform import conform_behavior, login_events, order_events
+from eventlens.operators.windows import sliding_window_counts
+from eventlens.plans.feed import feed_views
 from eventlens.plans.logins import is_failure
 from eventlens.plans.orders import PAID, TIMED_OUT, TIMEOUT, is_type
 from eventlens.session import run_dir
@@ -123,6 +125,31 @@ def job_hot_items_stream(spark: SparkSession, folder: str, out: str | None = Non
     return read_batches(spark, f"{out}/ranking")
 
 
+def stream_late_data(spark: SparkSession, folder: str, out: str | None = None, slices: int | None = SLICES,
+                     restart_after: int | None = None) -> DataFrame:
+    """Which late page views of the HotItem feed a sliding-window stream still counts, and which it drops.
+
+    The feed runs through the hourly counts of :func:`stream_sliding_counts`, with no lateness allowed. What the
+    closed windows lack against a count of the whole feed was dropped. One row per window and
+    item with a view that arrived behind a later one: ``window_end, item_id, views, late_views, late_counted,
+    late_dropped``.
+    """
+    out = out or run_dir(spark, "stream_late_data")
+    replay = _replay(spark, folder, "behavior_feed", out, slices, line_time(), feed_end, ["kafka_time", "partition", "offset"])
+    valid = with_event_time_watermark(replay.stream().select(*behavior_fields("value")).where(F.col("reason").isNull()))
+    counts = stream_window_counts(valid, ["item_id"], "60 minutes", "5 minutes", where=F.col("behavior") == "pv",
+                                  count_col="counted")
+    run_replay(replay, [file_sink(counts, f"{out}/counts", f"{out}/checkpoints/counts")], restart_after)
+    cnt = F.col("cnt")
+    arrived = sliding_window_counts(feed_views(spark, folder), ["item_id", "behind"]).groupBy("window_end", "item_id").agg(
+        F.sum(cnt).alias("views"), F.sum(F.when(F.col("behind"), cnt).otherwise(0)).alias("late_views"))
+    dropped = F.col("views") - F.coalesce("counted", F.lit(0))
+    return (arrived.where(F.col("late_views") > 0)
+            .join(spark.read.parquet(f"{out}/counts"), ["window_end", "item_id"], "left")
+            .select("window_end", "item_id", "views", "late_views", (F.col("late_views") - dropped).alias("late_counted"),
+                    dropped.alias("late_dropped")))
+
+
 def job_hot_urls_stream(spark: SparkSession, folder: str, out: str | None = None, slices: int | None = SLICES,
                         restart_after: int | None = None, n: int = 5) -> DataFrame:
     """Busiest URLs from the access log as a stream, tolerating 1 second of disorder; each window ranked once."""
