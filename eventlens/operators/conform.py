@@ -41,23 +41,20 @@ def _split(raw: DataFrame, required: tuple[str, ...]) -> tuple[DataFrame, DataFr
     return raw.where(ok), raw.where(~ok)
 
 
-def login_events(raw: DataFrame, required: tuple[str, ...] = ("user_id",), dedupe: bool = False) -> DataFrame:
+def login_events(raw: DataFrame, required: tuple[str, ...] = ("user_id",)) -> DataFrame:
     """Typed login events: ``event_id, user_id, ip, login_flag, event_time``.
 
     Rows without a time or a ``required`` column are dropped. Sequence operators remove repeated
-    deliveries themselves in their sorted pass; ``dedupe=True`` keeps one row per ``event_id``
-    for consumers that do not.
+    deliveries themselves in their sorted pass; other consumers keep one row per ``event_id``.
     """
     clean, _ = _split(raw, required)
-    typed = clean.select("event_id", "user_id", "ip", "login_flag", epoch_event_time("ts").alias("event_time"))
-    return typed.dropDuplicates(["event_id"]) if dedupe else typed
+    return clean.select("event_id", "user_id", "ip", "login_flag", epoch_event_time("ts").alias("event_time"))
 
 
-def order_events(raw: DataFrame, required: tuple[str, ...] = ("user_id",), dedupe: bool = False) -> DataFrame:
+def order_events(raw: DataFrame, required: tuple[str, ...] = ("user_id",)) -> DataFrame:
     """Typed order events: ``event_id, user_id, event_type, event_time`` (see :func:`login_events`)."""
     clean, _ = _split(raw, required)
-    typed = clean.select("event_id", "user_id", "event_type", epoch_event_time("ts").alias("event_time"))
-    return typed.dropDuplicates(["event_id"]) if dedupe else typed
+    return clean.select("event_id", "user_id", "event_type", epoch_event_time("ts").alias("event_time"))
 
 
 def conform_with_rejects(raw: DataFrame, columns: list[str], required: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:

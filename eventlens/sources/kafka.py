@@ -15,15 +15,15 @@ HOT_ITEM_TOPIC = "HotItem"
 
 
 def read_topic(spark: SparkSession, bootstrap: str, topic: str = HOT_ITEM_TOPIC, stream: bool = True,
-               starting_offsets: str = "latest", group_id_prefix: str = HOT_ITEM_TOPIC, **options: str) -> DataFrame:
+               starting_offsets: str | None = None, group_id_prefix: str = HOT_ITEM_TOPIC, **options: str) -> DataFrame:
     """Subscribe to ``topic`` and return its records as :func:`feed_records` rows.
 
-    Offsets are tracked by the query checkpoint, not by a consumer group; ``group_id_prefix``
+    Without ``starting_offsets`` a stream starts with new records and a batch read takes all there are. Offsets are tracked by the query checkpoint, not by a consumer group; ``group_id_prefix``
     only names the consumer. Needs the Spark Kafka connector on the classpath.
     """
     reader = spark.readStream if stream else spark.read
     reader = (reader.format("kafka").option("kafka.bootstrap.servers", bootstrap).option("subscribe", topic)
-              .option("startingOffsets", starting_offsets if stream else "earliest")
+              .option("startingOffsets", starting_offsets or ("latest" if stream else "earliest"))
               .option("groupIdPrefix", group_id_prefix))
     for k, v in options.items():
         reader = reader.option(k, v)

@@ -1,8 +1,9 @@
-"""A stream's dropped and counted late views, on made-up feeds."""
+"""Late views that a stream counts or drops, and URL streams on an ordered log."""
 
 import datetime as dt
 
-from eventlens.plans import streams
+from eventlens.functions.parsing import access_log_fields
+from eventlens.plans import access, streams
 
 START = 1_764_000_000  # on a window's edge
 SCHEMA = "topic string, partition int, offset long, kafka_time timestamp, value string"
@@ -26,3 +27,16 @@ def test_only_late_views_are_dropped(spark, data_dir, tmp_path):
     got = streams.stream_late_data(spark, str(data_dir / "odd"), out=f"{tmp_path}/out").collect()
     assert got and all(r.late_counted >= 0 and r.late_dropped >= 0 for r in got)
     assert all(r.late_counted + r.late_dropped == r.late_views <= r.views for r in got)
+
+
+def test_url_streams_equal_their_batch_jobs_on_an_ordered_log(spark, data_dir, tmp_path):
+    lines = spark.read.parquet(str(data_dir / "odd" / "access_lines.parquet"))
+    placed = lines.select("value", *access_log_fields("value")).where("reason IS NULL")
+    placed.coalesce(1).sortWithinPartitions("event_time").select("value").write.parquet(f"{tmp_path}/access_lines.parquet")
+    folder = str(tmp_path)
+    want = access.url_window_counts(spark, folder)
+    got = streams.url_window_counts_stream(spark, folder, out=f"{folder}/counts", restart_after=2)
+    assert want.count() > 1000 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    want = access.hot_urls_from_log(spark, folder)
+    got = streams.job_hot_urls_stream(spark, folder, out=f"{folder}/ranking")
+    assert want.count() > 1000 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
