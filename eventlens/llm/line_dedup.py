@@ -46,10 +46,10 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     return clear.select(*LINE_KEY, "first_place").unionByName(exact.select(*LINE_KEY, "first_place"))
 
 
-def clean_lines(
+def removed_lines(
     docs: DataFrame, min_sites: int = MIN_SITES, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source"
 ) -> DataFrame:
-    """Per document: the text without boilerplate lines, the number of its lines and of those removed."""
+    """The numbers of the lines to remove, per document (its id and the hash of its text) that has any."""
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(
         F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.coalesce(F.concat(F.lit("="), F.col(site_col)), F.lit("")).alias("site")
@@ -63,29 +63,36 @@ def clean_lines(
                 F.struct("doc_id", "text_hash", "line_no").alias("place"))
         .checkpoint()
     )
-    dropped = (
+    return (
         lines.join(boilerplate_lines(lines, min_sites), LINE_KEY).where("NOT (place <=> first_place)")
-        .groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_version")).agg(F.collect_set("line_no").alias("dropped"))
+        .groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_version")).agg(F.collect_set("line_no").alias("_removed"))
     )
-    joined = texts.join(dropped, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_version")), "left")
-    left = F.filter(_lines(F.col("text")), lambda _, i: ~F.array_contains("dropped", i))
+
+
+def _with_removed(docs: DataFrame, removed: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, Column]:
+    """``docs`` with the numbers of their removed lines, and the text without those."""
+    text, numbers = docs[text_col], removed["_removed"]
+    left = F.array_join(F.filter(_lines(text), lambda _, i: ~F.array_contains(numbers, i)), "\n")
+    same = docs[id_col].eqNullSafe(removed["_doc"]) & (F.xxhash64(text) == removed["_version"])
+    return docs.join(removed, same, "left"), F.when(numbers.isNull(), text).otherwise(left)
+
+
+def clean_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """Per document: the text without boilerplate lines, the number of its lines and of those removed."""
+    removed = removed_lines(docs, id_col=id_col, text_col=text_col, **options)
+    joined, text = _with_removed(docs, removed, id_col, text_col)
     return joined.select(
-        "doc_id",
-        F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
-        F.coalesce(F.size(_lines(F.col("text"))), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_removed"),
+        docs[id_col].alias("doc_id"), text.alias("text"),
+        F.coalesce(F.size(_lines(docs[text_col])), F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.size(removed["_removed"]), F.lit(0)).cast("long").alias("n_removed"),
     )
 
 
-def clean_documents(docs: DataFrame, **options) -> DataFrame:
+def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents with cleaned texts; those of which no word is left go."""
-    id_col, text_col = options.get("id_col", "doc_id"), options.get("text_col", "text")
-    cleaned = clean_lines(docs, **options).where("n_removed > 0").select(
-        F.col("doc_id").alias("_cleaned"), F.col("text").alias("_text")
-    ).dropDuplicates(["_cleaned"])
-    text = F.when(F.col("_text").isNull(), docs[text_col]).otherwise(F.col("_text"))
-    joined = docs.join(cleaned, docs[id_col].eqNullSafe(F.col("_cleaned")), "left")
-    return joined.where(F.col("_text").isNull() | (F.btrim("_text", F.lit(WHITE_SPACE)) != "")).select(
+    removed = removed_lines(docs, id_col=id_col, text_col=text_col, **options)
+    joined, text = _with_removed(docs, removed, id_col, text_col)
+    return joined.where(removed["_removed"].isNull() | (F.btrim(text, F.lit(WHITE_SPACE)) != "")).select(
         *[text.alias(c) if c == text_col else docs[c] for c in docs.columns]
     )
 

@@ -137,8 +137,8 @@ def mix_documents(docs: DataFrame, **plan) -> DataFrame:
     times = F.round(F.col("taken") / F.col("size")).cast("int")
     plans = mix_plan(docs, **plan).where("taken > 0").select(F.col("doc_id").alias("_planned"), times.alias("_times"))
     counted = plans.groupBy("_planned").agg(F.max("_times").alias("_times")).where("_times > 0")
-    joined = docs.join(counted, F.col(id_col).eqNullSafe(F.col("_planned")))
-    return joined.withColumn("_turn", F.explode(F.sequence(F.lit(1), "_times"))).select(*[docs[c] for c in docs.columns])
+    turns = counted.select("_planned", F.explode(F.sequence(F.lit(1), "_times")))
+    return docs.join(turns, docs[id_col].eqNullSafe(turns["_planned"])).select(*[docs[c] for c in docs.columns])
 
 
 def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,7 +113,7 @@ def keep_good_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents that the rules keep."""
     id_col = options.get("id_col", "doc_id")
     kept = judge_documents(docs, **options).where("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, docs[id_col].eqNullSafe(F.col("_kept")), "left_semi")
+    return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept"]), "left_semi")
 
 
 def judge_document_quality(spark: SparkSession, folder: str) -> DataFrame:

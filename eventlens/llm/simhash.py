@@ -117,7 +117,7 @@ def one_per_group(docs: DataFrame, **options) -> DataFrame:
     """The documents with one, the lowest id, of each group of near-duplicates."""
     id_col = options.get("id_col", "doc_id")
     firsts = near_duplicate_groups(docs, **options).where("doc_id <=> component_id").select(F.col("doc_id").alias("_first"))
-    return docs.join(firsts, docs[id_col].eqNullSafe(F.col("_first")), "left_semi")
+    return docs.join(firsts, docs[id_col].eqNullSafe(firsts["_first"]), "left_semi")
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
