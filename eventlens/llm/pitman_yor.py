@@ -1,13 +1,13 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
-Every word is a dish served in a restaurant that the word before it selects, by its ending. All these context
-restaurants share one parent, whose customers are their tables, and the parent's tables draw evenly from the
-vocabulary or bring a word never seen. Gibbs sweeps reseat all customers of one dish at a time, given the tables that
-everyone else has taken; the probabilities are averaged over the sweeps after the first.
+Every word is a dish served in the restaurant of the word before it. All these restaurants share one parent, whose
+customers are their tables, and the parent's tables draw evenly from the vocabulary or bring a word never seen. A
+Gibbs sweep reseats the customers of all dishes at once, given the tables that everyone else has taken; the
+probabilities are averaged over the sweeps after the first.
 
-Words are counted by Spark, per word and context, so a frequent word is a few rows. A restaurant's number of
-tables is the only thing that dishes need of each other, so every sweep runs on all words at once. To score a text,
-the most frequent words (a table of fixed size) are sent to all tasks, and the others are joined.
+Spark counts the pairs of neighbouring words, and a pair is one row however frequent it is. A pair seen once has one
+table, so only the others are reseated. What a pair needs of its restaurant and its dish is joined. To score a text,
+the most frequent pairs (a table of fixed size) are sent to all tasks, and the others are joined.
 
 Defined results: a null text is read as the empty text, whose only token is its end; a word that no training text
 has gets the share kept for unseen words; rows that repeat an id count as one document; an empty table gives an
@@ -25,19 +25,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.texts import text_of
-from eventlens.session import run_dir, ship_package
+from eventlens.session import remove_run_dir, run_dir, ship_package
 from eventlens.sources.tables import read_table
 
-#: Context restaurants; the previous word's last two bytes select one.
-CONTEXTS = 128
-#: Words whose probabilities are sent to every task; with all contexts a table of 17 MB.
-FREQUENT = 32_768
+#: Word pairs whose probabilities are sent to every task, at most; a table of 17 MB.
+FREQUENT = 1 << 20
 #: No word contains a line break, so it can stand for a text's end, and for what comes before its first word.
 END = b"\n"
 CONCENTRATION = 1.0
 #: Of what the parent draws anew, the share for words that training has never seen. They are one outcome together.
 UNSEEN_SHARE = 0.5
-#: Sweeps of one pass, and how many of them come before the averaged ones.
+#: Sweeps, and how many of them come before the averaged ones. The first finds one table for each pair.
 SWEEPS, BURN_IN = 6, 2
 #: Customers seated one by one; the rest of a large party comes in groups.
 ONE_BY_ONE = 32
@@ -45,7 +43,7 @@ BLOCK_CHARS = 8_000_000
 
 
 def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of a block's distinct words; per token its word's place among them, context, and text."""
+    """The hashes of a block's distinct words; per token its word's place among them, the previous word's, and its text."""
     flat, lengths = [END], []
     for text in texts:
         words = text.lower().split()
@@ -55,8 +53,12 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     place = {word: i for i, word in enumerate(dict.fromkeys(flat))}
     codes = np.fromiter(map(place.__getitem__, flat), np.int64, len(flat))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, place), np.uint64, len(place)).view(np.int64)
-    endings = np.fromiter(((31 * word[-1] + (word[-2] if len(word) > 1 else 0)) % CONTEXTS for word in place), np.int64, len(place))
-    return hashes, codes[1:], endings[codes[:-1]], np.repeat(np.arange(len(texts)), lengths)
+    return hashes, codes[1:], codes[:-1], np.repeat(np.arange(len(texts)), lengths)
+
+
+def pair_keys(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One hash for two words' hashes, in order."""
+    return previous * np.int64(0x1E3779B97F4A7C15) ^ word
 
 
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
@@ -75,13 +77,18 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 
 def _count_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, texts in blocks(batches):
-        hashes, codes, contexts, _ = tokens(texts)
-        pairs, counts = np.unique(codes * CONTEXTS + contexts, return_counts=True)
+        hashes, codes, before, _ = tokens(texts)
+        pairs, counts = np.unique(before * len(hashes) + codes, return_counts=True)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes[pairs // CONTEXTS]), pa.array((pairs % CONTEXTS).astype(np.int16)), pa.array(counts)], ["word", "context", "n"]
+            [pa.array(hashes[pairs // len(hashes)]), pa.array(hashes[pairs % len(hashes)]), pa.array(counts)], ["previous", "word", "n"]
         )
 
 
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """How often the texts have each word after each other word."""
+    return docs.mapInArrow(_count_block, "previous long, word long, n long").groupBy("previous", "word").agg(F.sum("n").alias("n"))
+
+
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
     """Draw the number of tables that each party of ``customers`` takes.
 
@@ -100,62 +107,22 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.ra
     return tables
 
 
-def sweep_words(word: np.ndarray, sizes: np.ndarray, context: np.ndarray, n: np.ndarray, world: dict) -> tuple[np.ndarray, ...]:
-    """Gibbs sweeps over a batch of words, given everyone's tables in ``world``.
-
-    Returns, averaged over the sweeps after the burn-in: the tables per word and context, the words' tables in the
-    parent, and the words' probabilities there.
-    """
-    rng = np.random.default_rng(np.uint64(word.view(np.uint64).sum()) ^ np.uint64(world["pass"]))
-    row = np.repeat(np.arange(len(word)), sizes)
-    discount, top_discount, top_tables, customers = (world[k] for k in ("discount", "top_discount", "top_tables", "customers"))
-    fresh = (CONCENTRATION + top_discount * top_tables) * (1 - UNSEEN_SHARE) / world["vocabulary"]
-    opening = (CONCENTRATION + discount * world["tables"])[context]
-    tables, parent_tables = np.minimum(n, 1), np.minimum(sizes, 1)
-    sums = [np.zeros(len(n)), np.zeros(len(word)), np.zeros(len(word))]
-    for sweep in range(SWEEPS):
-        in_parent = np.bincount(row, tables, len(word))
-        p = (in_parent - top_discount * parent_tables + fresh) / (CONCENTRATION + customers)
-        if sweep >= BURN_IN:
-            for total, value in zip(sums, (tables, parent_tables, p)):
-                total += value
-        tables = seat(n, opening * p[row], discount, rng)
-        parent_tables = seat(np.bincount(row, tables, len(word)).astype(np.int64), np.full(len(word), fresh), top_discount, rng)
-    return tuple(total / (SWEEPS - BURN_IN) for total in sums)
-
-
-def _lists(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    contexts, n = batch.column("contexts"), batch.column("counts")
-    sizes = np.diff(contexts.offsets.to_numpy())
-    return batch.column("word").to_numpy(), sizes, contexts.flatten().to_numpy().astype(np.int64), n.flatten().to_numpy()
-
+def reseat(rows: DataFrame, keys: list[str], customers: str, tables: str, discount: float, sweep: int) -> DataFrame:
+    """Draw ``tables`` anew for each row's party of ``customers``, which opens one with the weight in ``opening``."""
+    kept = [c for c in rows.columns if c not in (tables, "opening")]
 
-def _tables(words: DataFrame, world: dict) -> tuple[np.ndarray, float]:
-    """One pass of sweeps over all words: the tables in each context restaurant, and in the parent."""
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(CONTEXTS + 1)
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            word, sizes, context, n = _lists(batch)
-            if len(word):
-                tables, parent, _ = sweep_words(word, sizes, context, n, world)
-                found[:CONTEXTS] += np.bincount(context, tables, CONTEXTS)
-                found[CONTEXTS] += parent.sum()
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CONTEXTS + 1)), pa.array(found)], ["context", "tables"])
-
-    rows = words.mapInArrow(totals, "context long, tables double").groupBy("context").agg(F.sum("tables").alias("tables")).collect()
-    found = np.zeros(CONTEXTS + 1)
-    for context, tables in rows:
-        found[context] = tables
-    return found[:CONTEXTS], found[CONTEXTS]
-
-
-def count_words(docs: DataFrame) -> DataFrame:
-    """Per word: how often the texts have it, and how often after each context."""
-    pairs = docs.mapInArrow(_count_block, "word long, context short, n long").groupBy("word", "context").agg(F.sum("n").alias("n"))
-    seen = F.collect_list(F.struct("context", "n"))
-    return pairs.groupBy("word").agg(F.sum("n").alias("n"), seen.alias("seen")).select(
-        "word", "n", F.col("seen.context").alias("contexts"), F.col("seen.n").alias("counts")
-    )
+            key = pair_keys(*(batch.column(k).to_numpy() for k in (keys[0], keys[-1])))
+            # in the order of the keys, so that the order of arrival doesn't matter
+            order = np.argsort(key)
+            rng = np.random.default_rng([int(key.view(np.uint64).sum()), sweep])
+            drawn = np.empty(len(key), np.int64)
+            drawn[order] = seat(batch.column(customers).to_numpy()[order], batch.column("opening").to_numpy()[order], discount, rng)
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + [pa.array(drawn)], [*kept, tables])
+
+    types = {f.name: f.dataType.simpleString() for f in rows.schema}
+    return rows.mapInArrow(draw, ", ".join(f"{c} {types[c]}" for c in [*kept, tables]))
 
 
 def _discount(once: int, twice: int) -> float:
@@ -163,45 +130,84 @@ def _discount(once: int, twice: int) -> float:
     return min(0.95, max(0.1, once / max(once + 2 * twice, 1)))
 
 
-def learn(words: DataFrame, passes: int = 2) -> tuple[dict, DataFrame]:
-    """Fit the model to counted words: what all words share, and per word its probabilities."""
-    ones = [F.sum(F.size(F.filter("counts", lambda c, i=i: c == i))) for i in (1, 2)]
-    v, n, once, twice, single, double = (x or 0 for x in words.agg(F.count("*"), F.sum("n"), *ones, F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
-    per_context = np.zeros((2, CONTEXTS))
-    pairs = words.select(F.explode(F.arrays_zip("contexts", "counts")).alias("pair")).groupBy("pair.contexts")
-    for context, kinds, customers in pairs.agg(F.count("*"), F.sum("pair.counts")).collect():
-        per_context[:, context] = kinds, customers
-    world = {
-        "pass": 0, "vocabulary": v, "tokens": n, "discount": _discount(once, twice), "top_discount": _discount(single, double),
-        "tables": per_context[0], "customers": per_context[0].sum(), "top_tables": v,
-    }
-    for number in range(passes):
-        tables, top = _tables(words, world)
-        world |= {"pass": number + 1, "tables": tables, "customers": tables.sum(), "top_tables": top}
-    seated = CONCENTRATION + per_context[1]
-    world |= {"seated": seated, "backoff": (CONCENTRATION + world["discount"] * world["tables"]) / seated}
-    world["unseen"] = (CONCENTRATION + world["top_discount"] * world["top_tables"]) * UNSEEN_SHARE / (CONCENTRATION + world["customers"])
-
-    def probabilities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            word, sizes, context, n = _lists(batch)
-            if len(word):
-                tables, _, p = sweep_words(word, sizes, context, n, world)
-                own = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)), pa.array((n - world["discount"] * tables) / seated[context]))
-                yield pa.RecordBatch.from_arrays([batch.column(c) for c in ("word", "n", "contexts")] + [own, pa.array(p)], ["word", "n", "contexts", "own", "p"])
+def learn(pairs: DataFrame, out: str) -> tuple[dict, DataFrame, DataFrame]:
+    """Fit the model to counted pairs, with tables in the folder ``out``.
+
+    Returns what all words share; per word its count ``n``, its probability ``p`` in the parent and the share ``backoff``
+    that its restaurant leaves to the parent; and per pair the customers ``own`` that speak for it in its restaurant.
+    """
+    spark, once = pairs.sparkSession, F.count_if(F.col("n") == 1)
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    # Every word also comes before one, if only before a text's end, so each has a restaurant with as many customers.
+    dishes = pairs.groupBy("word").agg(F.sum("n").alias("n"), F.count("*").alias("in_parent"), once.alias("once_served"))
+    restaurants = pairs.groupBy(F.col("previous").alias("word")).agg(F.count("*").alias("tables"), once.alias("once_serving"))
+    zero = F.lit(0.0)
+    words = stored(dishes.join(restaurants, "word").select("*", F.lit(1).cast("long").alias("parent_tables"), zero.alias("sum_tables"), zero.alias("sum_p")), "words-0")
+    parties = pairs.where("n > 1").select("*", zero.alias("sum_own_tables"), F.lit(1).cast("long").alias("own_tables"))
+    single, double = pairs.agg(once, F.count_if(F.col("n") == 2)).first()
+    v, n, once_seen, twice_seen = (x or 0 for x in words.agg(F.count("*"), F.sum("n"), once, F.count_if(F.col("n") == 2)).first())
+    discount, top_discount = _discount(single, double), _discount(once_seen, twice_seen)
+
+    for sweep in range(SWEEPS):
+        customers, top_tables = (x or 0 for x in words.agg(F.sum("in_parent"), F.sum("parent_tables")).first())
+        drawn_anew = CONCENTRATION + top_discount * top_tables
+        fresh = drawn_anew * (1 - UNSEEN_SHARE) / max(v, 1)
+        p = (F.col("in_parent") - top_discount * F.col("parent_tables") + fresh) / (CONCENTRATION + customers)
+        if sweep >= BURN_IN:
+            words = words.withColumns({"sum_tables": F.col("sum_tables") + F.col("tables"), "sum_p": F.col("sum_p") + p})
+            parties = parties.withColumn("sum_own_tables", F.col("sum_own_tables") + F.col("own_tables"))
+        if sweep == SWEEPS - 1:
+            break
+        serving = words.select(F.col("word").alias("previous"), (CONCENTRATION + discount * F.col("tables")).alias("weight"))
+        coming = parties.join(serving, "previous").join(words.select("word", p.alias("p")), "word").withColumn("opening", F.col("weight") * F.col("p")).drop("weight", "p")
+        parties = stored(reseat(coming, ["previous", "word"], "n", "own_tables", discount, sweep), f"parties-{sweep + 1}")
+        served = parties.groupBy("word").agg(F.sum("own_tables").alias("more_served"))
+        serving = parties.groupBy(F.col("previous").alias("word")).agg(F.sum("own_tables").alias("more_serving"))
+        total = lambda known, more: F.col(known) + F.coalesce(more, F.lit(0))
+        seated = words.join(served, "word", "left").join(serving, "word", "left").withColumns({
+            "in_parent": total("once_served", "more_served"), "tables": total("once_serving", "more_serving"), "opening": F.lit(fresh),
+        }).drop("more_served", "more_serving")
+        words = stored(reseat(seated, ["word"], "in_parent", "parent_tables", top_discount, sweep), f"words-{sweep + 1}")
+        for name in [f"words-{sweep}"] + [f"parties-{sweep}"] * (sweep > 0):
+            remove_run_dir(spark, f"{out}/{name}")
+
+    averaged = SWEEPS - BURN_IN
+    backoff = (CONCENTRATION + discount * F.col("sum_tables") / averaged) / (CONCENTRATION + F.col("n"))
+    own = parties.select("previous", "word", "n", (F.col("n") - discount * F.col("sum_own_tables") / averaged).alias("own"))
+    world = {"vocabulary": v, "tokens": n, "unseen": drawn_anew * UNSEEN_SHARE / (CONCENTRATION + customers)}
+    return (
+        world, stored(words.select("word", "n", (F.col("sum_p") / averaged).alias("p"), backoff.alias("backoff")), "model"),
+        own.unionByName(pairs.where("n = 1").select("previous", "word", "n", F.lit(1 - discount).alias("own"))),
+    )
+
 
-    return world, words.mapInArrow(probabilities, "word long, n long, contexts array<short>, own array<double>, p double")
+def with_probability(rows: DataFrame, words: DataFrame, unseen: float) -> DataFrame:
+    """Add to pairs with their ``own`` customers the word's count ``n_word`` and its probability ``p`` after the previous one."""
+    dishes = words.select("word", F.col("n").alias("n_word"), F.col("p").alias("p_parent"))
+    restaurants = words.select(F.col("word").alias("previous"), F.col("n").alias("n_previous"), "backoff")
+    own = F.coalesce("own", F.lit(0.0)) / (CONCENTRATION + F.coalesce("n_previous", F.lit(0)))
+    p = own + F.coalesce("backoff", F.lit(1.0)) * F.coalesce("p_parent", F.lit(unseen))
+    return rows.join(dishes, "word", "left").join(restaurants, "previous", "left").withColumn("p", p)
 
 
-def frequent_words(model: DataFrame, world: dict) -> dict[str, np.ndarray]:
-    """The most frequent words' hashes, counts and log probabilities in every context, at most ``FREQUENT`` rows."""
-    top = model.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow().combine_chunks().sort_by("word")
-    hashes, n = top["word"].to_numpy(), top["n"].to_numpy()
-    logs = np.outer(top["p"].to_numpy(), world["backoff"])
-    contexts = top["contexts"].combine_chunks()
-    row = np.repeat(np.arange(len(hashes)), np.diff(contexts.offsets.to_numpy()))
-    logs[row, contexts.flatten().to_numpy()] += top["own"].combine_chunks().flatten().to_numpy()
-    return {"hashes": hashes, "log_n": np.log10(n + 1), "logs": np.log10(logs).astype(np.float32)}
+def frequent_pairs(pairs: DataFrame, words: DataFrame, unseen: float) -> dict[str, np.ndarray]:
+    """The most frequent pairs' keys, with the logarithms of their words' counts and of their probabilities."""
+    most = 1 << 16
+    least, found = most + 1, 0
+    for n, size in sorted(pairs.groupBy(F.least("n", F.lit(most)).alias("n")).count().collect(), reverse=True):
+        found += size
+        if found > FREQUENT:
+            break
+        least = n
+    top = with_probability(pairs.where(F.col("n") >= least), words, unseen).select("previous", "word", "n_word", "p").toArrow()
+    keys = pair_keys(top["previous"].to_numpy(), top["word"].to_numpy())
+    order = np.argsort(keys)
+    logs = lambda values: np.log10(values[order]).astype(np.float32)
+    return {"keys": keys[order], "log_n": logs(top["n_word"].to_numpy() + 1), "log_p": logs(top["p"].to_numpy())}
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -213,55 +219,50 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     spark, out = docs.sparkSession, run_dir(docs.sparkSession, "language-model")
     ship_package(spark)
     texts = docs.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    count_words(texts.where("training").select("text")).write.parquet(f"{out}/words")
-    world, model = learn(spark.read.parquet(f"{out}/words"))
-    model.write.parquet(f"{out}/model")
-    model = spark.read.parquet(f"{out}/model")
-    shared = spark.sparkContext.broadcast(frequent_words(model, world))
+    count_pairs(texts.where("training").select("text")).write.parquet(f"{out}/pairs")
+    world, words, pairs = learn(spark.read.parquet(f"{out}/pairs"), out)
+    shared = spark.sparkContext.broadcast(frequent_pairs(pairs, words, world["unseen"]))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        last = max(len(known["hashes"]) - 1, 0)
+        last = max(len(known["keys"]) - 1, 0)
         for batch, block in blocks(batches):
-            hashes, codes, contexts, text = tokens(block)
-            at = np.minimum(np.searchsorted(known["hashes"], hashes), last)
-            found = known["hashes"][at] == hashes if len(known["hashes"]) else np.zeros(len(hashes), bool)
-            is_known = found[codes]
-            word, where = at[codes[is_known]], text[is_known]
+            hashes, codes, before, text = tokens(block)
+            pairs, token = np.unique(before * len(hashes) + codes, return_inverse=True)
+            keys = pair_keys(hashes[pairs // len(hashes)], hashes[pairs % len(hashes)])
+            at = np.minimum(np.searchsorted(known["keys"], keys), last)
+            found = known["keys"][at] == keys if len(known["keys"]) else np.zeros(len(keys), bool)
+            is_known = found[token]
+            pair, where = at[token[is_known]], text[is_known]
             size = len(block)
-            sums = [np.bincount(where, weights, size) for weights in (known["log_n"][word], known["logs"][word, contexts[is_known]])]
+            sums = [np.bincount(where, known[logs][pair], size).astype(float) for logs in ("log_n", "log_p")]
             rest = ~is_known
             offsets = pa.array(np.r_[0, np.cumsum(np.bincount(text[rest], minlength=size))].astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.bincount(text, minlength=size)), pa.array(np.bincount(where, minlength=size)), *map(pa.array, sums),
-                 pa.ListArray.from_arrays(offsets, pa.array(hashes[codes[rest]])), pa.ListArray.from_arrays(offsets, pa.array(contexts[rest].astype(np.int16)))],
-                ["doc_id", "n_tokens", "n_known", "base", "score", "words", "contexts"],
+                 *(pa.ListArray.from_arrays(offsets, pa.array(hashes[c[rest]])) for c in (before, codes))],
+                ["doc_id", "n_tokens", "n_known", "base", "score", "before", "words"],
             )
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     looked_up = texts.select("doc_id", "text").mapInArrow(
-        look_up, f"doc_id {id_type}, n_tokens long, n_known long, base double, score double, words array<long>, contexts array<short>"
+        look_up, f"doc_id {id_type}, n_tokens long, n_known long, base double, score double, before array<long>, words array<long>"
     )
-    # The sums over a text's frequent words travel with its first other word.
+    # The sums over a text's frequent pairs travel with its first other pair.
     first = F.coalesce(F.col("place"), F.lit(0)) == 0
     others = looked_up.select(
-        "doc_id", F.struct("n_tokens", "n_known", "base", "score").alias("sums"), F.posexplode_outer(F.arrays_zip("words", "contexts")).alias("place", "other")
+        "doc_id", F.struct("n_tokens", "n_known", "base", "score").alias("sums"), F.posexplode_outer(F.arrays_zip("before", "words")).alias("place", "other")
     ).select("doc_id", F.when(first, F.col("sums")).alias("sums"), F.col("place").isNotNull().alias("is_word"),
-             F.coalesce("other.words", F.xxhash64("doc_id")).alias("word"), F.col("other.contexts").alias("context"))
-    joined = others.join(model.withColumnRenamed("contexts", "known_contexts"), "word", "left")
-    # Of the model's row, what this word has in this context; then the parent's part.
-    at = F.array_position("known_contexts", F.col("context"))
-    own = F.when(at > 0, F.element_at("own", at.cast("int"))).otherwise(0.0)
-    backoff = F.element_at(F.array(*[F.lit(float(x)) for x in world["backoff"]]), F.col("context") + 1)
-    p = F.coalesce(own, F.lit(0.0)) + backoff * F.coalesce("p", F.lit(float(world["unseen"])))
+             *[F.coalesce(f"other.{c}", F.xxhash64("doc_id")).alias(name) for c, name in (("before", "previous"), ("words", "word"))])
+    joined = with_probability(others.join(pairs.drop("n"), ["previous", "word"], "left"), words, world["unseen"])
     word_sum = lambda value: F.coalesce(F.sum(F.when(F.col("is_word"), value)), F.lit(0.0))
     n_tokens = F.sum("sums.n_tokens")
     return joined.groupBy("doc_id").agg(
         n_tokens.alias("n_tokens"),
-        (F.sum("sums.n_known") + F.count_if(F.col("is_word") & F.col("n").isNotNull())).alias("n_known"),
+        (F.sum("sums.n_known") + F.count_if(F.col("is_word") & F.col("n_word").isNotNull())).alias("n_known"),
         F.lit(int(world["tokens"])).cast("long").alias("train_tokens"),
-        (F.sum("sums.base") + word_sum(F.log10(F.coalesce("n", F.lit(0)) + 1)) - n_tokens * float(np.log10(world["tokens"] + world["vocabulary"] + 1))).alias("base_score"),
-        (F.sum("sums.score") + word_sum(F.log10(p))).alias("score"),
+        (F.sum("sums.base") + word_sum(F.log10(F.coalesce("n_word", F.lit(0)) + 1)) - n_tokens * float(np.log10(world["tokens"] + world["vocabulary"] + 1))).alias("base_score"),
+        (F.sum("sums.score") + word_sum(F.log10("p"))).alias("score"),
     )
 
 

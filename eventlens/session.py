@@ -39,6 +39,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/eventlens/{job}/{uuid.uuid4().hex}"
 
 
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made below its ``run_dir`` and no longer reads."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a folder to write to, and return it."""
     base = shared_dir(spark)

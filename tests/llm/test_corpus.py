@@ -92,6 +92,13 @@ def test_language_model_learns(make_docs, odd_docs):
     assert pitman_yor.score_texts(odd_docs.limit(0), ~held).count() == 0
 
 
+def test_every_previous_word_has_its_own_restaurant(make_docs):
+    # "cation" and "nation" end alike, and each has its own successor.
+    docs = make_docs([(i, ["cation red", "nation big"][i % 2], "a") for i in range(40)] + [(100, "cation red", "a"), (101, "cation big", "a")])
+    scores = {r.doc_id: r.score for r in pitman_yor.score_texts(docs, F.col("doc_id") < 100).collect()}
+    assert scores[100] > scores[101] + 1
+
+
 def test_rare_words_are_joined(make_docs, monkeypatch):
     docs = make_docs([(i, f"the w{i % 9} of w{i % 5}", "a") for i in range(60)])
     training = F.col("doc_id") % 2 == 0
