@@ -99,6 +99,9 @@ def test_spot_signatures(spark, odd_docs):
     assert found[:4] == [1.0, 0.0, 1.0, 0.0] and 0.95 < found[4] < 1 and found[5] == 0.0
     want = [r.h for r in spark.sql("SELECT hash('the', 'cat sat') h UNION ALL SELECT hash('is', 'this end') UNION ALL SELECT hash('the', 'end ')").collect()]
     assert pairs.limit(1).select(a.alias("s")).first().s == sorted(want)
+    plain = " ".join(rng.choice(WORDS) + rng.choice(WORDS) for _ in range(80))
+    edited = " ".join(plain.split()[:60]) + " the end is near and so on"
+    assert 0.4 < spark.createDataFrame([(plain, edited)], "a string, b string").select(spotsigs.likeness(a, b)).first()[0] < 1
     prints = odd_docs.select("doc_id", spotsigs.fingerprint(spotsigs.signatures("text")).alias("f")).collect()
     by_id = {r.doc_id: r.f for r in prints}
     assert by_id[1] == by_id[2] == by_id[3] == "" and by_id[4] == by_id[5] and len(by_id[4]) == 8
