@@ -2,9 +2,10 @@
 
 Every document is measured and held against a few rules. The failures are counted per host, and each rate is
 shrunk towards the rate of all hosts with a beta prior that is fitted to the hosts' own rates, so that a host
-with three pages isn't judged like one with three million. A host whose shrunk rate for a rule is high loses all
-its documents; where the rate is more than an occasional slip, the documents that fail the rule go. A document
-that fails a base rule (too short, too repetitive) goes whatever its host.
+with three pages isn't judged like one with three million. The shrunk rate sets how strictly the host's documents
+are held to the rule: to its very limit where failures are more than an occasional slip, and with some leeway, up
+to twice the limit, where they are rarer. So a clear failure goes from every host, and a document that fails no rule
+stays whatever its host. One that fails a base rule (too short, too repetitive) always goes.
 
 Defined results: a null text has no words and fails; documents without a host share one; rows that repeat an id
 are judged one by one; an empty table gives an empty result. Further columns are ignored by ``judge_documents``
@@ -14,6 +15,9 @@ and returned untouched by ``keep_good_documents``.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,9 +31,8 @@ SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\x0b\f\r"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: A host's shrunk failure rate from which on failing documents go, and from which on all its documents go.
+#: A host's shrunk failure rate from which on its documents have no leeway.
 WATCHED_RATE = 0.02
-REJECTED_RATE = 0.5
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -60,15 +63,19 @@ def measures(text: Column) -> Column:
     return of_batch(text)
 
 
-def host_rules() -> dict[str, Column]:
-    """The rules whose failures are counted per host."""
+def base_rules() -> Column:
+    """Whether a document fails a rule that has no leeway."""
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+
+
+def host_rules(leeway: Callable[[str], Column] = lambda rule: F.lit(1)) -> dict[str, Column]:
+    """The rules whose failures are counted per host, with their limits stretched by a factor for each rule."""
     words = F.col("n_words")
+    mean_chars, odd = F.col("word_chars") / F.greatest(words, F.lit(1)), leeway("odd_words")
     return {
-        "short": words < MIN_WORDS,
-        "repetitive": 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * words,
-        "symbols": 10 * F.col("n_symbols") > words,
-        "same_lines": 5 * F.col("n_dup_lines") > words,
-        "odd_words": ~(F.col("word_chars") / F.greatest(words, F.lit(1))).between(2, 20),
+        "symbols": 10 * F.col("n_symbols") > leeway("symbols") * words,
+        "same_lines": 5 * F.col("n_dup_lines") > leeway("same_lines") * words,
+        "odd_words": ~mean_chars.between(2 / odd, 20 * odd),
     }
 
 
@@ -85,9 +92,12 @@ def shrunk_rates(failures: DataFrame) -> DataFrame:
 
 def judge_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-    watched_rate: float = WATCHED_RATE, rejected_rate: float = REJECTED_RATE,
+    watched_rate: float = WATCHED_RATE,
 ) -> DataFrame:
-    """Per document: its measures, whether it fails a base rule, and whether it is kept."""
+    """Per document: its measures, whether it fails a base rule, and whether it is kept.
+
+    ``host_rejected`` is false throughout, since no host is rejected as a whole; it stays for readers of the table.
+    """
     ensure_checkpoint_dir(docs.sparkSession)
     ship_package(docs.sparkSession)
     host = F.coalesce(F.concat(F.lit("="), F.col(host_col)), F.lit(""))
@@ -95,17 +105,14 @@ def judge_documents(
         docs.select(F.col(id_col).alias("doc_id"), host.alias("host"), measures(text_of(text_col)).alias("m")).select("doc_id", "host", "m.*").checkpoint()
     )
     rules = host_rules()
-    flagged = measured.select("*", F.array(*[F.when(failed, F.lit(rule)) for rule, failed in rules.items()]).alias("fails"))
-    counted = flagged.groupBy("host").agg(F.count("*").alias("n_docs"), *[F.count_if(failed).alias(rule) for rule, failed in rules.items()])
+    counted = measured.groupBy("host").agg(F.count("*").alias("n_docs"), *[F.count_if(failed).alias(rule) for rule, failed in rules.items()])
     failures = counted.unpivot(["host", "n_docs"], list(rules), "rule", "failed")
-    verdicts = shrunk_rates(failures).groupBy("host").agg(
-        (F.max("rate") > rejected_rate).alias("host_rejected"), F.collect_list(F.when(F.col("rate") > watched_rate, F.col("rule"))).alias("watched")
-    )
-    base_failed = rules["short"] | rules["repetitive"]
-    accepted = ~F.col("host_rejected") & ~F.arrays_overlap(F.array_compact("fails"), "watched")
-    return flagged.join(verdicts, "host").select(
+    leeway = 1 + F.greatest(1 - F.col("rate") / watched_rate, F.lit(0.0))
+    hosts = shrunk_rates(failures).groupBy("host").agg(*[F.max(F.when(F.col("rule") == rule, leeway)).alias(f"{rule}_leeway") for rule in rules])
+    failed = reduce(or_, host_rules(lambda rule: F.col(f"{rule}_leeway")).values(), base_rules())
+    return measured.join(hosts, "host").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        base_failed.alias("base_failed"), (~base_failed & accepted).alias("kept"), "host_rejected",
+        base_rules().alias("base_failed"), (~failed).alias("kept"), F.lit(False).alias("host_rejected"),
     )
 
 

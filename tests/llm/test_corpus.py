@@ -26,14 +26,20 @@ def test_hosts_are_judged_by_their_record(make_docs):
     rows += [(200, f"{PROSE} in a bad place", "bad"), (201, f"{PROSE} alone", "small"), (202, None, None), (203, "too short", "good")]
     docs = make_docs(rows).withColumnRenamed("lang", "kept")
     found = {r.doc_id: r for r in quality.judge_documents(docs).collect()}
-    assert all(found[i].kept for i in range(60)) and found[201].kept
-    assert not any(found[i].kept for i in (*range(100, 160), 200, 202, 203))
+    assert all(found[i].kept for i in range(60)) and found[200].kept and found[201].kept
+    assert not any(found[i].kept for i in (*range(100, 160), 202, 203))
     assert found[203].base_failed and found[202].base_failed and not found[200].base_failed
     good = quality.keep_good_documents(docs)
-    assert good.columns == docs.columns and good.count() == 61
+    assert good.columns == docs.columns and good.count() == 62
     assert quality.judge_documents(docs.limit(0)).count() == 0
 
 
+def test_clear_failures_go_from_clean_hosts(make_docs):
+    junk, slip = PROSE.replace(" stands", " *** stands"), PROSE + " *" * 16
+    docs = make_docs([(i, f"{PROSE} {i}", "good") for i in range(400)] + [(1000, junk, "good"), (1001, slip, "good")])
+    assert {r.doc_id for r in quality.judge_documents(docs).where("NOT kept").collect()} == {1000}
+
+
 def brute_targets(sizes, weights, most=3):
     """Share by weight; what exceeds a source's limit is shared again until nothing does."""
     targets, held = {}, set()
