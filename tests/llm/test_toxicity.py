@@ -16,10 +16,10 @@ def marked(spark, make_docs):
         sentences = [" ".join(f"w{rng.integers(40):b}".replace("0", "a").replace("1", "b") for _ in range(8)) for _ in range(int(rng.integers(1, 30)))]
         toxic = i % 5 == 0
         if toxic:
-            sentences[int(rng.integers(len(sentences)))] += f" you {INSULTS[i % 3]} there"
+            sentences[int(rng.integers(len(sentences)))] += f" {INSULTS[i % 3]}"
         rows.append((i, ". ".join(sentences), "a"))
         marks.append((i, None if i % 50 == 1 else int(toxic if i % 40 else not toxic)))
-    rows += [(1000, None, None), (1001, "", "a"), (1002, "x" * 50_000, "a"), (1003, "Quiet words. YOU NITWIT!", "a")]
+    rows += [(1000, None, None), (1001, "", "a"), (1002, "x" * 50_000, "a"), (1003, "Quiet words. NITWIT!", "a")]
     return make_docs(rows).withColumnRenamed("lang", "score"), spark.createDataFrame(marks, "doc_id long, toxic int")
 
 
@@ -34,7 +34,7 @@ def test_unseen_documents_are_told_apart_and_sentences_found(marked):
         (found,) = scores[i].offending
         assert INSULTS[i % 3] in texts[i][found.start : found.end]
     # another form of a word that training has seen
-    assert scores[1003].score > 0.5 and texts[1003][scores[1003].offending[0].start :] == " YOU NITWIT!"
+    assert scores[1003].score > 0.5 and texts[1003][scores[1003].offending[0].start :] == " NITWIT!"
     assert scores[1000].score == scores[1001].score < 0.2 and scores[1002].score < 0.2
 
 
