@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
 
-# Largest epoch second that still fits a timestamp in microseconds.
-MAX_EPOCH_SECONDS = (2**63 - 1) // MICROS_PER_SECOND
+# Largest epoch second of an event. A timestamp in microseconds ends a year later, which leaves room to add
+# window lengths, periods and time limits to any event's time.
+MAX_EPOCH_SECONDS = (2**63 - 1) // MICROS_PER_SECOND - 366 * 86_400
 
 _UNITS = {
     "microsecond": 1,

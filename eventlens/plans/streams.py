@@ -11,11 +11,11 @@ an end marker that flushes every open window and pending state.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.parsing import access_log_fields, behavior_fields
 from eventlens.functions.reports import item_report as render_item_report
@@ -24,17 +24,20 @@ from eventlens.functions.reports import url_report as render_url_report
 from eventlens.functions.times import MAX_EPOCH_SECONDS, MICROS_PER_SECOND, micros, utc_day
 from eventlens.operators.conform import conform_behavior, login_events, order_events
 from eventlens.operators.windows import sliding_window_counts
+from eventlens.plans.access import URL_WINDOW
 from eventlens.plans.feed import feed_views
 from eventlens.plans.logins import is_failure
 from eventlens.plans.orders import PAID, TIMED_OUT, TIMEOUT, is_type
 from eventlens.session import run_dir
-from eventlens.sources.replay import END_AFTER_SECONDS, TableReplay
-from eventlens.sources.tables import read_table
+from eventlens.sources.replay import END_AFTER_SECONDS, END_TIME, TableReplay
+from eventlens.sources.tables import read_lines, read_table
 from eventlens.streaming.runner import (
     batch_sink, batch_writer, file_sink, latest_batch, prepare_batches, read_batches, run_replay,
 )
 from eventlens.streaming.stateful import stream_bursts, stream_followed_by, stream_next_within, stream_rolling
-from eventlens.streaming.windowed import rank_closed_windows, stream_window_counts, with_event_time_watermark
+from eventlens.streaming.windowed import (
+    rank_closed_windows, stream_pane_counts, stream_window_counts, window_writer, with_event_time_watermark,
+)
 
 SLICES = None  # as many as the table's size asks for
 
@@ -55,34 +58,32 @@ def log_time() -> Column:
     return _seconds(access_log_fields("value")[2])
 
 
-# End markers: one record per source shape at the given second, under a key no real record uses.
+# End markers: records of each source's shape at the given second, under a key no real record uses.
 
 
-def behavior_end(at: int) -> dict:
-    return {"user_id": -1, "item_id": -1, "category_id": -1, "behavior": "pv", "ts": at}
+def behavior_end(at: int) -> list[dict]:
+    return [{"user_id": -1, "item_id": -1, "category_id": -1, "behavior": "pv", "ts": at}]
 
 
-def feed_end(at: int) -> dict:
-    return {"topic": "HotItem", "partition": -1, "offset": -1, "kafka_time": None, "value": f"-1,-1,-1,pv,{at}"}
+def feed_end(at: int) -> list[dict]:
+    return [{"topic": "HotItem", "partition": -1, "offset": -1, "value": f"-1,-1,-1,pv,{at}"}]
 
 
-def access_end(at: int) -> dict:
-    t = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=at)
-    return {"value": f"0.0.0.0 - - {t.day}/{t.month}/{t.year:04}:{t.hour}:{t.minute}:{t.second} +0000 END /"}
+def access_end(at: int) -> list[dict]:
+    """Log times end with the year 9999, so these markers carry theirs apart. The second closes the first one's pane."""
+    return [{END_TIME: at}, {END_TIME: at + END_AFTER_SECONDS}]
 
 
-def login_end(at: int) -> dict:
-    return {"event_id": -1, "user_id": -1, "ip": None, "login_flag": "400", "ts": at}
+def login_end(at: int) -> list[dict]:
+    return [{"event_id": -1, "user_id": -1, "login_flag": "400", "ts": at}]
 
 
-def order_end(at: int) -> dict:
-    return {"event_id": -1, "user_id": "", "event_type": "create", "ts": at}
+def order_end(at: int) -> list[dict]:
+    return [{"event_id": -1, "user_id": "", "event_type": "create", "ts": at}]
 
 
-def _replay(spark, folder, table, out, slices, time: Column, end: Callable[[int], dict], order_by=None) -> TableReplay:
-    rows = read_table(spark, folder, table)
-    latest = rows.agg(F.max(time)).first()[0] or 0
-    return TableReplay(spark, rows, f"{out}/replay", slices, order_by, end(min(latest + END_AFTER_SECONDS, MAX_EPOCH_SECONDS)))
+def _replay(spark, folder, table, out, slices, time: Column, end: Callable[[int], list[dict]], order_by=None) -> TableReplay:
+    return TableReplay(spark, read_table(spark, folder, table), f"{out}/replay", slices, order_by, time, end)
 
 
 def stream_sliding_counts(spark: SparkSession, folder: str, out: str | None = None, slices: int | None = SLICES,
@@ -96,11 +97,11 @@ def stream_sliding_counts(spark: SparkSession, folder: str, out: str | None = No
     return spark.read.parquet(f"{out}/counts")
 
 
-def _ranking_writer(out: str, key: str, n: int, render):
-    def outputs(batch: DataFrame) -> dict[str, DataFrame]:
-        ranked = rank_closed_windows(batch, key, n)
+def _ranking_outputs(out: str, key: str, n: int, render) -> Callable[[DataFrame], dict[str, DataFrame]]:
+    def outputs(counts: DataFrame) -> dict[str, DataFrame]:
+        ranked = rank_closed_windows(counts, key, n)
         return {f"{out}/ranking": ranked, f"{out}/reports": render(ranked)}
-    return batch_writer(outputs)
+    return outputs
 
 
 def job_hot_items_stream(spark: SparkSession, folder: str, out: str | None = None, slices: int | None = SLICES,
@@ -111,7 +112,7 @@ def job_hot_items_stream(spark: SparkSession, folder: str, out: str | None = Non
     are appended per micro-batch to ``out/ranking`` and ``out/reports``.
     """
     out = out or run_dir(spark, "job_hot_items_stream")
-    replay = _replay(spark, folder, "behavior_feed", out, slices, line_time(), feed_end, ["kafka_time", "partition", "offset"])
+    replay = _replay(spark, folder, "behavior_feed", out, slices, line_time(), feed_end, "kafka_time")
     parsed = replay.stream().select("partition", "offset", "value", *behavior_fields("value"))
     rejects = parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
     valid = with_event_time_watermark(parsed.where(F.col("reason").isNull()))
@@ -120,7 +121,7 @@ def job_hot_items_stream(spark: SparkSession, folder: str, out: str | None = Non
     prepare_batches(spark, f"{out}/reports", "window_end timestamp, report string")
     run_replay(replay, [
         file_sink(rejects, f"{out}/rejects", f"{out}/checkpoints/rejects"),
-        batch_sink(counts, f"{out}/checkpoints/ranking", _ranking_writer(out, "item_id", n, render_item_report)),
+        batch_sink(counts, f"{out}/checkpoints/ranking", batch_writer(_ranking_outputs(out, "item_id", n, render_item_report))),
     ], restart_after)
     return read_batches(spark, f"{out}/ranking")
 
@@ -135,7 +136,7 @@ def stream_late_data(spark: SparkSession, folder: str, out: str | None = None, s
     late_dropped``.
     """
     out = out or run_dir(spark, "stream_late_data")
-    replay = _replay(spark, folder, "behavior_feed", out, slices, line_time(), feed_end, ["kafka_time", "partition", "offset"])
+    replay = _replay(spark, folder, "behavior_feed", out, slices, line_time(), feed_end, "kafka_time")
     valid = with_event_time_watermark(replay.stream().select(*behavior_fields("value")).where(F.col("reason").isNull()))
     counts = stream_window_counts(valid, ["item_id"], "60 minutes", "5 minutes", where=F.col("behavior") == "pv",
                                   count_col="counted")
@@ -150,24 +151,65 @@ def stream_late_data(spark: SparkSession, folder: str, out: str | None = None, s
                     dropped.alias("late_dropped")))
 
 
+def _requests(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A stream's valid requests, tolerating 1 second of disorder, and its other lines. End markers are requests without a URL."""
+    end = F.timestamp_seconds(END_TIME)
+    parsed = lines.select("value", END_TIME, *access_log_fields("value"))
+    rejects = parsed.where(F.col("reason").isNotNull() & end.isNull()).select("value", "reason")
+    valid = parsed.where(F.col("reason").isNull() | end.isNotNull()).withColumn("event_time", F.coalesce(end, "event_time"))
+    return with_event_time_watermark(valid, delay="1 second"), rejects
+
+
+def _url_windows(requests: DataFrame, out: str, outputs: Callable[[DataFrame], dict[str, DataFrame]]) -> Callable[[], StreamingQuery]:
+    panes = stream_pane_counts(requests, ["url"], **URL_WINDOW)
+    writer = window_writer(f"{out}/panes", ["url"], **URL_WINDOW, outputs=lambda counts: outputs(counts.where(F.col("url").isNotNull())))
+    return batch_sink(panes, f"{out}/checkpoints/panes", writer)
+
+
+def _hot_url_queries(lines: DataFrame, out: str, n: int) -> list[Callable[[], StreamingQuery]]:
+    requests, rejects = _requests(lines)
+    return [file_sink(rejects, f"{out}/rejects", f"{out}/checkpoints/rejects"), _url_windows(requests, out, _ranking_outputs(out, "url", n, render_url_report))]
+
+
+def _prepare_url_ranking(spark: SparkSession, out: str) -> None:
+    prepare_batches(spark, f"{out}/ranking", "window_end timestamp, rank int, url string, cnt bigint")
+    prepare_batches(spark, f"{out}/reports", "window_end timestamp, report string")
+
+
 def job_hot_urls_stream(spark: SparkSession, folder: str, out: str | None = None, slices: int | None = SLICES,
                         restart_after: int | None = None, n: int = 5) -> DataFrame:
     """Busiest URLs from the access log as a stream, tolerating 1 second of disorder; each window ranked once."""
     out = out or run_dir(spark, "job_hot_urls_stream")
     replay = _replay(spark, folder, "access_lines", out, slices, log_time(), access_end)
-    parsed = replay.stream().select("value", *access_log_fields("value"))
-    rejects = parsed.where(F.col("reason").isNotNull()).select("value", "reason")
-    valid = with_event_time_watermark(parsed.where(F.col("reason").isNull()), delay="1 second")
-    counts = stream_window_counts(valid, ["url"], "10 minutes", "5 seconds")
-    prepare_batches(spark, f"{out}/ranking", "window_end timestamp, rank int, url string, cnt bigint")
-    prepare_batches(spark, f"{out}/reports", "window_end timestamp, report string")
-    run_replay(replay, [
-        file_sink(rejects, f"{out}/rejects", f"{out}/checkpoints/rejects"),
-        batch_sink(counts, f"{out}/checkpoints/ranking", _ranking_writer(out, "url", n, render_url_report)),
-    ], restart_after)
+    _prepare_url_ranking(spark, out)
+    run_replay(replay, _hot_url_queries(replay.stream(), out, n), restart_after)
     return read_batches(spark, f"{out}/ranking")
 
 
+def follow_hot_urls(spark: SparkSession, log_folder: str, out: str, n: int = 5) -> list[StreamingQuery]:
+    """Rank the busiest URLs of access log files as they appear in ``log_folder``, until the returned queries are stopped.
+
+    Started again with the same ``out``, it goes on where it stopped: each file is read once and each
+    window ranked once. ``read_batches(spark, f"{out}/ranking")`` gives the rankings so far.
+    """
+    _prepare_url_ranking(spark, out)
+    lines = read_lines(spark, log_folder, stream=True).withColumn(END_TIME, F.lit(None).cast("long"))
+    return [start() for start in _hot_url_queries(lines, out, n)]
+
+
+def url_window_counts_stream(spark: SparkSession, folder: str, out: str | None = None, slices: int | None = SLICES,
+                             restart_after: int | None = None) -> DataFrame:
+    """Requests per URL and 10-minute window sliding by 5 seconds over the access log as a stream.
+
+    Event time tolerates 1 second of disorder; each complete (window, URL) count is written once.
+    """
+    out = out or run_dir(spark, "url_window_counts_stream")
+    replay = _replay(spark, folder, "access_lines", out, slices, log_time(), access_end)
+    prepare_batches(spark, f"{out}/counts", "window_end timestamp, url string, cnt bigint")
+    run_replay(replay, [_url_windows(_requests(replay.stream())[0], out, lambda counts: {f"{out}/counts": counts})], restart_after)
+    return read_batches(spark, f"{out}/counts")
+
+
 def _login_stream(spark, folder, out, slices):
     replay = _replay(spark, folder, "login_events", out, slices, table_time(), login_end)
     return replay, login_events(replay.stream())
@@ -253,18 +295,3 @@ def job_order_timeout_stream(spark: SparkSession, folder: str, out: str | None =
                                      f"{out}/timed_out": b.where(F.col("result") == TIMED_OUT)})
     run_replay(replay, [batch_sink(outcomes, f"{out}/checkpoints/outcomes", writer)], restart_after)
     return read_batches(spark, f"{out}/paid").unionByName(read_batches(spark, f"{out}/timed_out"))
-
-
-def url_window_counts_stream(spark: SparkSession, folder: str, out: str | None = None, slices: int | None = SLICES,
-                             restart_after: int | None = None) -> DataFrame:
-    """Requests per URL and 10-minute window sliding by 5 seconds over the access log as a stream.
-
-    Event time tolerates 1 second of disorder; each closed (window, URL) count is appended once.
-    """
-    out = out or run_dir(spark, "url_window_counts_stream")
-    replay = _replay(spark, folder, "access_lines", out, slices, log_time(), access_end)
-    parsed = replay.stream().select(*access_log_fields("value"))
-    valid = with_event_time_watermark(parsed.where(F.col("reason").isNull()), delay="1 second")
-    counts = stream_window_counts(valid, ["url"], "10 minutes", "5 seconds")
-    run_replay(replay, [file_sink(counts, f"{out}/counts", f"{out}/checkpoints/counts")], restart_after)
-    return spark.read.parquet(f"{out}/counts")

@@ -1,29 +1,29 @@
 """Replay a bounded table through a streaming job, in arrival order, one slice per micro-batch.
 
 Backfills and verification runs feed history through the same streaming code that serves the
-live topic. The table is staged once, ranged in arrival order (its own row order, or an
-explicit ordering such as broker time, partition and offset) and cut into ``slices`` ranges of
-consecutive rows. Each :meth:`TableReplay.push` appends one range to a folder that a file
-stream reads, so every micro-batch sees a contiguous stretch of arrivals and the watermark
-advances between them as it would on the live feed.
+live topic. The table is cut into ``slices`` of consecutive rows in arrival order: its own row
+order, or that of a column such as broker time. Each :meth:`TableReplay.push` writes one slice
+straight to a folder that a file stream reads, so every micro-batch sees a contiguous stretch of
+arrivals and the watermark advances between them as it would on the live feed.
 
 Every slice is written as the same number of files, and the stream takes that many files per
 micro-batch, so the slices already pushed are replayed back to back, one per micro-batch, in
 push order (the file source takes files by modification time).
 
-Spark has no end-of-stream signal for event time, so :meth:`TableReplay.finish` appends one
-*end marker*: a record in the table's own shape whose event time lies well after the table's latest and
-whose key is used by no real record. It moves the watermark past every real window and timer,
-which flushes all pending state; its own window or state never closes, so it never reaches
-the output.
+Spark has no end-of-stream signal for event time, so :meth:`TableReplay.finish` appends *end
+markers*: records whose event time lies well after the table's latest and whose key is used by no
+real record. They move the watermark past every real window and timer, which flushes all pending
+state. A marker is a record in the table's own shape, or only carries its time in the column
+``END_TIME``, which is null in all real records.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Event time from a table's latest row to its end marker: longer than any window, period and delay together.
 END_AFTER_SECONDS = 7 * 86_400
@@ -32,38 +32,58 @@ END_AFTER_SECONDS = 7 * 86_400
 SLICE_ROWS = 5_000_000
 MIN_SLICES = 4
 
-_SLICE = "_replay_slice"
+# Quantiles of an ordering column at which slices can begin.
+MARKS = 1000
+
+# Event time of an end marker, in epoch seconds.
+END_TIME = "replay_end"
 
 
 class TableReplay:
-    def __init__(self, spark: SparkSession, table: DataFrame, folder: str, slices: int | None = None,
-                 order_by: Sequence[str | Column] | None = None, end_marker: dict | None = None):
+    """``time`` gives a row's event time in epoch seconds, ``end`` the end markers for a time after the latest one."""
+
+    def __init__(self, spark: SparkSession, table: DataFrame, folder: str, slices: int | None = None, order_by: str | None = None,
+                 time: Column | None = None, end: Callable[[int], list[dict]] | None = None):
         self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.schema = table.schema
-        self.slices = max(1, slices or max(MIN_SLICES, -(-table.count() // SLICE_ROWS)))
-        self.end_marker = end_marker
+        self.feed = f"{folder.rstrip('/')}/feed"
+        self.schema = T.StructType([*table.schema.fields, T.StructField(END_TIME, T.LongType())])
+        latest = F.max(F.lit(0) if time is None else time).alias("latest")
+        self.place, self.bounds, last = self._by_column(table, slices, order_by, latest) if order_by else self._by_row(table, slices, latest)
+        self.table = table
+        self.slices = len(self.bounds) + 1
+        self.end_markers = end(last + END_AFTER_SECONDS) if end else []
         self.pushed = 0
         self.files_per_slice = spark.sparkContext.defaultParallelism
-        self._stage(table, order_by)
         # The first slice creates the feed folder, so the stream can be defined right away.
         self.push()
 
-    def _stage(self, table: DataFrame, order_by) -> None:
-        # Row order is that of the files by path, and of the rows within each; Spark may read files in any order.
-        if order_by is None:
-            table = table.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-            order_by = ["_file", "_row"]
-        ranges = table.repartitionByRange(self.slices * self.files_per_slice, *order_by)
-        (ranges.withColumn(_SLICE, F.floor(F.spark_partition_id() / self.files_per_slice).cast("int"))
-         .drop("_file", "_row").write.partitionBy(_SLICE).parquet(f"{self.folder}/slices"))
-
-    @property
-    def feed(self) -> str:
-        return f"{self.folder}/feed"
+    @staticmethod
+    def _number(slices: int | None, rows: int) -> int:
+        return max(1, slices or max(MIN_SLICES, -(-rows // SLICE_ROWS)))
+
+    def _by_row(self, table: DataFrame, slices: int | None, latest: Column) -> tuple[Column, list[Column], int]:
+        """Row order is that of the files by path, and of the rows within each. Slices begin at a row of a file."""
+        path, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+        files = sorted(table.groupBy(path.alias("path")).agg(F.count("*").alias("rows"), latest).collect(), key=lambda f: f.path)
+        total = sum(f.rows for f in files)
+        slices = min(self._number(slices, total), max(total, 1))
+        starts, before = [total * i // slices for i in range(1, slices)], 0
+        bounds = []
+        for file in files:
+            bounds += [F.struct(F.lit(file.path), F.lit(s - before).cast("long")) for s in starts if before <= s < before + file.rows]
+            before += file.rows
+        return F.struct(path, row), bounds, max((f.latest for f in files if f.latest is not None), default=0)
+
+    def _by_column(self, table: DataFrame, slices: int | None, column: str, latest: Column) -> tuple[Column, list[Column], int]:
+        """Slices begin at quantiles of the column; rows that are equal in it stay together."""
+        marks = F.percentile_approx(column, [i / MARKS for i in range(1, MARKS)], 10 * MARKS)
+        total, last, found = table.agg(F.count("*"), latest, marks).first()
+        slices = min(self._number(slices, total), MARKS)
+        starts = sorted({found[MARKS * i // slices - 1] for i in range(1, slices)}) if found else []
+        return F.col(column), [F.lit(s) for s in starts], last or 0
 
     def stream(self) -> DataFrame:
-        """The streaming DataFrame over the replayed rows (same schema as the table), one slice per micro-batch."""
+        """The streaming DataFrame over the replayed rows (the table's columns and ``END_TIME``), one slice per micro-batch."""
         return (self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.files_per_slice)
                 .parquet(self.feed))
 
@@ -71,14 +91,21 @@ class TableReplay:
         """Append the next slice to the feed; False once every slice was pushed."""
         if self.pushed >= self.slices:
             return False
-        rows = self.spark.read.parquet(f"{self.folder}/slices").where(F.col(_SLICE) == self.pushed).drop(_SLICE)
+        rows = self.table
+        if self.pushed:
+            rows = rows.where(self.place >= self.bounds[self.pushed - 1])
+        if self.pushed < len(self.bounds):
+            rows = rows.where(F.coalesce(self.place < self.bounds[self.pushed], F.lit(not self.pushed)))
         # Several files per slice, like a topic with several partitions, so micro-batches run in parallel.
         # Slices have at least as many rows as files unless the table is tiny; then slices may merge.
-        rows.repartition(self.files_per_slice).write.mode("append").parquet(self.feed)
+        self._append(rows.select("*", F.lit(None).cast("long").alias(END_TIME)).repartition(self.files_per_slice))
         self.pushed += 1
         return True
 
+    def _append(self, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(self.feed)
+
     def finish(self) -> None:
-        """Append the end marker, which moves event time past every real record."""
-        if self.end_marker is not None:
-            self.spark.createDataFrame([self.end_marker], self.schema).write.mode("append").parquet(self.feed)
+        """Append the end markers, which move event time past every real record."""
+        if self.end_markers:
+            self._append(self.spark.createDataFrame(self.end_markers, self.schema).coalesce(1))

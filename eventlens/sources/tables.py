@@ -5,21 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# By how much a new file may be older than the newest one that a stream has seen.
+OLDEST_FILE = "36500 days"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_lines(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:
+def read_lines(spark: SparkSession, path: str, fmt: str = "text", stream: bool = False) -> DataFrame:
     """Read one record per line into a single string column ``value``.
 
     ``fmt="text"`` reads plain text files (each line a row, no header handling or quoting; a line
     ends at a line feed, and one carriage return just before it is dropped);
     ``fmt="parquet"`` reads a table that already holds the lines in a ``value`` column.
+
+    With ``stream`` the text files of a folder are followed: those there and those that appear later,
+    each once and however old it is. Files must appear whole and not change afterwards.
     """
     if fmt == "text":
-        return spark.read.text(path, lineSep="\n").select(F.regexp_replace("value", r"\r\z", "").alias("value"))
-    if fmt == "parquet":
+        reader = spark.readStream.option("maxFileAge", OLDEST_FILE) if stream else spark.read
+        return reader.text(path, lineSep="\n").select(F.regexp_replace("value", r"\r\z", "").alias("value"))
+    if fmt == "parquet" and not stream:
         return spark.read.parquet(path).select("value")
-    raise ValueError(f"unknown line format {fmt!r}")
+    raise ValueError(f"can't read lines from {'a stream of ' * stream}{fmt!r}")

@@ -37,6 +37,10 @@ ship_by_value(__name__)
 
 STATE_SCHEMA = "pending string, rule string"
 
+# Python workers take timestamps of the years 1678 to 2261. The clock stops at these bounds, so events of
+# later years wait for a watermark that doesn't come, and end no job.
+CLOCK_SECONDS = 9_200_000_000
+
 
 def _apply(key: tuple, pdfs: Iterator[pd.DataFrame], state, keep: Callable[[list], bool],
            rule: Callable[[list, object, int], tuple[list, object, int | None]], out_columns: list[str],
@@ -165,13 +169,14 @@ def followed_by_rule(period_ms: int, success: str, timeout: str):
 
 def _run(stream: DataFrame, keys: list[str], columns: list, keep, rule, out_columns: list[str], out_schema: str,
          time_col: str = "event_time", delay: str = ASCENDING_DELAY, where: F.Column | None = None) -> DataFrame:
-    timed = with_event_time_watermark(stream, time_col, delay)
-    relevant = timed if where is None else timed.where(keep_after_watermark(where, time_col))
-    prepared = relevant.select(*keys, F.unix_millis(time_col).alias("_ms"), *columns, time_col)
+    clock = F.least(F.greatest(time_col, F.timestamp_seconds(F.lit(-CLOCK_SECONDS))), F.timestamp_seconds(F.lit(CLOCK_SECONDS)))
+    timed = with_event_time_watermark(stream.withColumn("_clock", clock), "_clock", delay)
+    relevant = timed if where is None else timed.where(keep_after_watermark(where, "_clock"))
+    prepared = relevant.select(*keys, F.unix_millis(time_col).alias("_ms"), *columns, "_clock")
     names = list(keys)
 
     def fn(key, pdfs, state):
-        trimmed = (pdf.drop(columns=[time_col]) for pdf in pdfs)
+        trimmed = (pdf.drop(columns=["_clock"]) for pdf in pdfs)
         return _apply(key, trimmed, state, keep, rule, out_columns, names)
 
     return prepared.groupBy(*keys).applyInPandasWithState(

@@ -5,14 +5,27 @@ once, when the watermark passes the window's end, and its state is dropped. Rank
 computed per micro-batch: every key of a window is emitted in the same micro-batch, so ranking
 the batch with the ordinary batch top-N (a partial, then final, per-window limit) is exact, and
 no state has to hold every key of a window.
+
+Windows that slide by a small part of their size overlap many times: 120 times for 10 minutes
+sliding by 5 seconds. There the stream only counts *panes*, which don't overlap, so a row updates one
+row of state. Each micro-batch adds up the panes it closes, and those of the last window length
+before them, to the windows that they complete. A row that comes after its pane has closed is left out of all
+windows, where :func:`stream_window_counts` still takes it into those that are open.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from math import gcd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.times import duration_micros
 from eventlens.operators.topn import top_n
+from eventlens.operators.windows import sliding_window_counts
+from eventlens.session import remove_run_dir
+from eventlens.streaming.runner import batch_writer
 
 # Watermark delay of an ascending-time source: the largest event time seen, minus 1 ms.
 ASCENDING_DELAY = "1 millisecond"
@@ -42,3 +55,44 @@ def stream_window_counts(stream: DataFrame, keys: list[str], size: str, slide: s
 def rank_closed_windows(closed: DataFrame, key: str, n: int) -> DataFrame:
     """Top ``n`` of the closed window counts of one micro-batch: ``window_end, rank, key, cnt``."""
     return top_n(closed, ["window_end"], [key], n).select("window_end", "rank", key, "cnt")
+
+
+def stream_pane_counts(stream: DataFrame, keys: list[str], size: str, slide: str, time_col: str = "event_time") -> DataFrame:
+    """``pane_start, pane_end, *keys, cnt`` per closed pane of a watermarked stream: the longest intervals that all windows consist of."""
+    pane = f"{gcd(duration_micros(size), duration_micros(slide))} microseconds"
+    counts = stream.groupBy(F.window(time_col, pane), *keys).agg(F.count(F.lit(1)).alias("cnt"))
+    return counts.select(F.col("window.start").alias("pane_start"), F.col("window.end").alias("pane_end"), *keys, "cnt")
+
+
+def window_writer(folder: str, keys: list[str], size: str, slide: str, outputs: Callable[[DataFrame], dict[str, DataFrame]]):
+    """A ``foreachBatch`` function for :func:`stream_pane_counts` that writes each window's counts once, when they are complete.
+
+    ``outputs`` maps ``window_end, *keys, cnt`` to ``{path: frame}`` as for :func:`batch_writer`. A window is
+    complete when a pane at or after its end has closed. The panes that later windows still need are kept in
+    ``folder``, one folder per batch, each written from the one before: a batch that runs again finds the same panes.
+    """
+    write, written = batch_writer(outputs), set()
+
+    def on_batch(closed: DataFrame, batch_id: int) -> None:
+        spark, kept = closed.sparkSession, f"{folder}/batch={batch_id}"
+        closed = closed.withColumn("new", F.lit(True))
+        if batch_id:
+            closed = closed.unionByName(spark.read.schema(closed.schema).parquet(f"{folder}/batch={batch_id - 1}"))
+        panes = closed.persist()
+        try:
+            pane_end = F.unix_micros("pane_end")
+            before, now = panes.agg(F.max(F.when(~F.col("new"), pane_end)), F.max(pane_end)).first()
+            needed = pane_end > F.lit((now or 0) - duration_micros(size))
+            panes.where(needed).withColumn("new", F.lit(False)).write.mode("overwrite").parquet(kept)
+            counts = sliding_window_counts(panes, keys, "pane_start", size, slide, weight=F.col("cnt"))
+            end = F.unix_micros("window_end")
+            complete = (end <= F.lit(now or 0)) & (F.lit(True) if before is None else end > F.lit(before))
+            write(counts.where(complete), batch_id)
+        finally:
+            panes.unpersist()
+        written.add(batch_id)
+        if batch_id - 2 in written:
+            remove_run_dir(spark, f"{folder}/batch={batch_id - 2}")
+            written.remove(batch_id - 2)
+
+    return on_batch

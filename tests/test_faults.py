@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.functions.parsing import behavior_fields
-from eventlens.functions.times import ntz_as_utc, utc_text
+from eventlens.functions.times import MAX_EPOCH_SECONDS, ntz_as_utc, utc_text
 from eventlens.operators.conform import login_events
 from eventlens.operators.sequences import drain_bursts, rolling_counts
 from eventlens.plans import access, behavior, logins, orders, streams
@@ -103,9 +103,38 @@ def test_several_files_are_replayed_in_row_order(spark, tmp_path):
     for name, low, high in (("a", 0, 10), ("b", 10, 5000), ("c", 5000, 5100)):
         spark.range(low, high).coalesce(1).write.parquet(f"{tmp_path}/table/part={name}")
     replay = TableReplay(spark, spark.read.parquet(f"{tmp_path}/table").drop("part"), f"{tmp_path}/replay", slices=5)
-    highest = -1
-    slices = spark.read.parquet(f"{tmp_path}/replay/slices").groupBy("_replay_slice").agg(F.min("id"), F.max("id")).orderBy("_replay_slice").collect()
-    for _, low, high in slices:
-        assert low == highest + 1
-        highest = high
-    assert highest == 5099 and len(slices) == replay.slices
+    pushed = []
+    while not pushed or replay.push():
+        pushed.append(spark.read.parquet(replay.feed).agg(F.count("*"), F.max("id")).first())
+    # after each slice the feed holds the table's first rows, each once
+    assert [n for n, _ in pushed] == [1020, 2040, 3060, 4080, 5100] and all(highest == n - 1 for n, highest in pushed)
+
+
+def test_a_table_is_replayed_in_a_columns_order(spark, tmp_path):
+    spark.range(1000).select(F.when(F.col("id") != 7, F.lit(1000) - F.col("id")).alias("at")).write.parquet(f"{tmp_path}/table")
+    replay = TableReplay(spark, spark.read.parquet(f"{tmp_path}/table"), f"{tmp_path}/replay", slices=4, order_by="at")
+    pushed = []
+    while not pushed or replay.push():
+        pushed.append(spark.read.parquet(replay.feed).agg(F.count("*"), F.max("at")).first())
+    assert [n for n, _ in pushed][-1] == 1000 and len(pushed) == 4 and all(highest == n - 1 + (n > 993) for n, highest in pushed)
+
+
+def test_extreme_times_end_no_job(spark, tmp_path):
+    # Made-up events around one at each end of the time range, and a log line from the last day that a log can name.
+    far = [9223372036854, -9223372036854, MAX_EPOCH_SECONDS, -MAX_EPOCH_SECONDS]
+    folder, times = str(tmp_path), [1764000000, 1764000001, *far]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "n long, ts long").coalesce(1)
+    known = F.lit(5).alias("user_id")
+    rows.select(F.col("n").alias("event_id"), known, F.lit("a").alias("ip"), F.lit("400").alias("login_flag"), "ts").write.parquet(f"{folder}/login_events.parquet")
+    rows.select(F.col("n").alias("event_id"), known.cast("string"), F.lit("create").alias("event_type"), "ts").write.parquet(f"{folder}/order_events.parquet")
+    rows.select(known, F.lit(1).cast("long").alias("item_id"), F.lit(2).alias("category_id"), F.lit("pv").alias("behavior"), "ts").write.parquet(f"{folder}/user_behavior.parquet")
+    rows.select(F.concat(F.lit("5,1,2,pv,"), "ts").alias("value")).write.parquet(f"{folder}/behavior_lines.parquet")
+    log = [("10.0.0.1 - - 24/11/2025:10:00:00 +0000 GET /a",), ("10.0.0.1 - - 30/12/9999:10:00:00 +0000 GET /a",)]
+    spark.createDataFrame(log, "value string").coalesce(1).write.parquet(f"{folder}/access_lines.parquet")
+    assert behavior.job_hot_items(spark, folder).count() == behavior.job_hot_items_typed(spark, folder).count() == 36
+    assert behavior.item_report(spark, folder).count() == 36 and access.job_hot_urls(spark, folder).count() == 240
+    assert logins.job_login_alarm(spark, folder).count() == 1 and logins.login_failure_rolling(spark, folder).count() == 1
+    assert logins.job_login_consecutive(spark, folder).count() == 1 and orders.job_order_timeout(spark, folder).count() == 4
+    assert streams.job_hot_urls_stream(spark, folder, slices=1).count() == 240
+    assert streams.url_window_counts_stream(spark, folder, slices=1).count() == 240
+    assert streams.job_login_alarm_stream(spark, folder, slices=1).count() == 1
