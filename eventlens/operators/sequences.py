@@ -85,6 +85,18 @@ def _drop_repeats(df: DataFrame, keys: list[str], seq: str, descending: bool = F
     return marked.where(~F.col("_repeat")).drop("_repeat")
 
 
+def _drop_isolated(placed: DataFrame, keys: list[str], seq: str, period_us: int, bucket_us: int) -> DataFrame:
+    """Drop events with no other event of their key within the period, which most are, in the same sorted pass.
+
+    Dropping them changes nothing for the others: they lie in no other event's period. An event near its bucket's end may have a neighbour
+    in the next bucket, and stays.
+    """
+    w = _ordered(keys, seq)
+    near = [F.col(_T) - F.lag(_T).over(w) <= F.lit(period_us), F.lead(_T).over(w) - F.col(_T) <= F.lit(period_us),
+            (F.col(_B) + 1) * F.lit(bucket_us) - F.col(_T) <= F.lit(period_us)]
+    return placed.withColumn("_near", F.coalesce(*(F.when(n, True) for n in near), F.lit(False))).where("_near").drop("_near")
+
+
 def _with_expiries(placed: DataFrame, keys: list[str], period_us: int) -> tuple[DataFrame, Window]:
     """Add, for every event, a row just after its period ends, and the frame of all rows up to a time.
 
@@ -110,8 +122,9 @@ def rolling_counts(
     bucket_us: int | None = None,
     weight: Column | None = None,
     last_time: str | None = None,
+    min_count: int = 1,
 ) -> DataFrame:
-    """For every event, ``cnt``: events of its key with time in ``[t - period, t]``, itself and equal times included.
+    """For every event with at least ``min_count``, ``cnt``: events of its key with time in ``[t - period, t]``, itself and equal times included.
 
     With ``weight``, ``cnt`` sums that column over the same events instead (for example 1 for a
     failure and 0 otherwise). ``distinct_of`` maps output names to columns whose distinct
@@ -121,7 +134,10 @@ def rolling_counts(
     """
     period_us = duration_micros(period)
     source = df if weight is None else df.withColumn("_weight", weight)
+    bucket_us = bucket_us or default_bucket_us(period_us)
     placed = _drop_repeats(time_buckets(source, time_col, lookback_us=period_us, bucket_us=bucket_us), keys, seq)
+    if min_count > 1 and weight is None:
+        placed = _drop_isolated(placed, keys, seq, period_us, bucket_us)
     # A value is present from an event with none of its own in the period before, to the end of the
     # period of one with none after: counting those entries and exits counts the distinct values.
     helpers = []
@@ -141,7 +157,8 @@ def rolling_counts(
     if last_time:
         latest = F.max(F.when(F.col("_arrives") & (one > 0), F.col(_T))).over(up_to_now)
         out = out.withColumn(last_time, F.timestamp_micros(F.when(F.col("cnt") > 0, latest)))
-    return out.where(F.col("_arrives") & F.col(_OWN)).drop("_at", "_arrives", _T, _B, _OWN, "_weight", *helpers)
+    enough = F.col("cnt") >= min_count if min_count > 1 else F.lit(True)
+    return out.where(F.col("_arrives") & F.col(_OWN) & enough).drop("_at", "_arrives", _T, _B, _OWN, "_weight", *helpers)
 
 
 def drain_bursts(
@@ -161,7 +178,10 @@ def drain_bursts(
     the alerts directly, with no recursion over timers.
     """
     period_us = duration_micros(period)
-    placed = _drop_repeats(time_buckets(df, time_col, lookback_us=period_us), keys, seq)
+    bucket_us = default_bucket_us(period_us)
+    placed = _drop_repeats(time_buckets(df, time_col, lookback_us=period_us, bucket_us=bucket_us), keys, seq)
+    if min_count > 1:
+        placed = _drop_isolated(placed, keys, seq, period_us, bucket_us)
     # The earliest event still in its period is the one after the last that has left it.
     following = placed.withColumn("_following", F.lead(_T).over(_ordered(keys, seq)))
     both, up_to_now = _with_expiries(following, keys, period_us)

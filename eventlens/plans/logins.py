@@ -46,8 +46,7 @@ def consecutive_failures_from(events: DataFrame, period=BURST_PERIOD, carry=("ip
 def rolling_failures_from(events: DataFrame, period=BURST_PERIOD, min_count: int = 2, key: str = "user_id",
                           distinct_of: dict[str, str] | None = None) -> DataFrame:
     """Failures with at least ``min_count`` failures of their key within ``[t - period, t]``."""
-    flagged = rolling_counts(events.where(is_failure()), [key], period, distinct_of=distinct_of)
-    return flagged.where(F.col("cnt") >= min_count)
+    return rolling_counts(events.where(is_failure()), [key], period, distinct_of=distinct_of, min_count=min_count)
 
 
 # ---------------------------------------------------------------- jobs

@@ -54,16 +54,8 @@ def order_outcomes(spark: SparkSession, folder: str, timeout=TIMEOUT) -> DataFra
 
 
 def job_order_timeout(spark: SparkSession, folder: str, out: str | None = None, timeout=TIMEOUT) -> DataFrame:
-    """Paid and timed-out orders, written to two separate outputs ``out/paid`` and ``out/timed_out``.
-
-    Outcomes are written once to ``out/outcomes`` and the two outputs are routed from that
-    table, so the sequence pass runs once. Returns all outcomes.
-    """
-    out = out or run_dir(spark, "job_order_timeout")
-    write_results(order_outcomes(spark, folder, timeout), f"{out}/outcomes")
-    outcomes = spark.read.parquet(f"{out}/outcomes")
-    route(outcomes, "result", {PAID: f"{out}/paid", TIMED_OUT: f"{out}/timed_out"})
-    return outcomes
+    """Paid and timed-out orders, written in one pass to two outputs: ``out/result=buy success`` and ``out/result=timeout``."""
+    return route(order_outcomes(spark, folder, timeout), "result", out or run_dir(spark, "job_order_timeout"))
 
 
 def order_pay_matches(spark: SparkSession, folder: str, timeout=TIMEOUT) -> DataFrame:

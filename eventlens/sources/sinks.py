@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def write_results(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite", partition_by: list[str] | None = None) -> str:
@@ -15,12 +14,11 @@ def write_results(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "o
     return path
 
 
-def route(df: DataFrame, column: str, routes: dict[str, str], fmt: str = "parquet", mode: str = "overwrite") -> dict[str, str]:
-    """Write the rows of each value of ``column`` to its own folder: ``routes`` maps value to path.
+def route(df: DataFrame, column: str, path: str, fmt: str = "parquet", mode: str = "overwrite") -> DataFrame:
+    """Write the rows of each value of ``column`` to an output of its own, all in one pass.
 
-    Each route is a filtered write of the same plan; callers that cannot afford recomputing
-    ``df`` pass a materialised (written or checkpointed) frame.
+    The outputs are the folders ``<path>/<column>=<value>``, which a reader can take alone. Returns what was
+    written, so that ``df`` isn't worked out again.
     """
-    for value, path in routes.items():
-        write_results(df.where(F.col(column) == F.lit(value)), path, fmt, mode)
-    return routes
+    write_results(df, path, fmt, mode, partition_by=[column])
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(path).select(*df.columns)
