@@ -15,13 +15,18 @@ from eventlens.plans.visits import FIRST_SECOND, LAST_SECOND
 from eventlens.sources.sinks import write_results
 
 
-def _load(parsed: DataFrame, source: str, columns: list[str], out: str) -> tuple[DataFrame, DataFrame]:
-    """Write the valid and the rejected lines of one source; return the typed table and the source's report."""
-    spark = parsed.sparkSession
+def reject_unusual_years(parsed: DataFrame) -> DataFrame:
+    """Parsed lines whose ``reason`` also rejects times outside the years 1 to 9999."""
     seconds = F.floor(micros("event_time") / 1_000_000)
-    dated = parsed.withColumn("reason", F.when(
+    return parsed.withColumn("reason", F.when(
         F.col("reason").isNull() & ~seconds.between(FIRST_SECOND, LAST_SECOND), "time outside the years 1 to 9999",
     ).otherwise(F.col("reason")))
+
+
+def _load(parsed: DataFrame, source: str, columns: list[str], out: str) -> tuple[DataFrame, DataFrame]:
+    """Write the valid and the rejected lines of one source; return the typed table and the source's report."""
+    spark = parsed.sparkSession
+    dated = reject_unusual_years(parsed)
     write_results(dated.where(F.col("reason").isNotNull()).select("value", "reason"), f"{out}/{source}_rejects")
     typed = dated.where(F.col("reason").isNull()).select(*columns, utc_day("event_time").alias("day"))
     # Rebalancing gathers a day's rows in few files and still splits a day that is much larger than others.
