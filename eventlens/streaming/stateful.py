@@ -7,7 +7,8 @@ watermark passes them: rows at or before the watermark can no longer be preceded
 that is not late, so they are released in order and fed to the rule together with the rule's
 own deadlines that fall due. The key's single event-time timeout is set to its earliest
 buffered row or pending deadline, so an idle key is woken exactly when something becomes due.
-State is kept as small JSON documents and removed once a key has nothing pending.
+Buffered rows are kept as Arrow columns, a rule's own memory as a small
+JSON document, and both are removed once a key has nothing pending.
 
 Rules that only look at some events (failures; creates and pays) receive only those, so keys
 with nothing relevant cost nothing; the watermark follows all events, so a quiet rule's results
@@ -18,13 +19,14 @@ All times inside the functions are epoch milliseconds, the unit of Spark's water
 
 from __future__ import annotations
 
-import heapq
 import json
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Generator, Iterator
 from itertools import groupby
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -35,106 +37,142 @@ from eventlens.streaming.windowed import ASCENDING_DELAY, keep_after_watermark,
 
 ship_by_value(__name__)
 
-STATE_SCHEMA = "pending string, rule string"
+STATE_SCHEMA = "pending binary, rule string"
+
+# Rows that a rule takes from the buffer, or gives out, at a time.
+CHUNK_ROWS = 10_000
 
 # Python workers take timestamps of the years 1678 to 2261. The clock stops at these bounds, so events of
 # later years wait for a watermark that doesn't come, and end no job.
 CLOCK_SECONDS = 9_200_000_000
 
 
-def _apply(key: tuple, pdfs: Iterator[pd.DataFrame], state, keep: Callable[[list], bool],
-           rule: Callable[[list, object, int], tuple[list, object, int | None]], out_columns: list[str],
-           key_names: list[str]) -> Iterator[pd.DataFrame]:
-    """Common loop of every rule: buffer rows, release those at or before the watermark, run the rule, persist."""
+def _packed(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _in_order(parts: list[pa.Table]) -> pa.Table:
+    """All rows in ``(time, seq)`` order, repeated deliveries of an event once."""
+    rows = pa.concat_tables(parts, promote_options="permissive")
+    time, seq = rows.column_names[:2]
+    rows = rows.sort_by([(time, "ascending"), (seq, "ascending")]).combine_chunks()
+    if len(rows) < 2:
+        return rows
+    at, own = rows[time].to_numpy(), rows[seq].to_numpy()
+    return rows.filter(pa.array(np.r_[True, (at[1:] != at[:-1]) | (own[1:] != own[:-1])]))
+
+
+def _apply(key: tuple, pdfs: Iterator[pd.DataFrame], state, rule: Callable[[Iterator[tuple], object, int], Generator],
+           out_columns: list[str], key_names: list[str]) -> Iterator[pd.DataFrame]:
+    """Common loop of every rule: buffer rows, release those at or before the watermark, run the rule, persist.
+
+    A busy key's rows are kept as compact columns, and only ``CHUNK_ROWS`` of them are Python objects at a time.
+    """
+    parts, memory = [], None
     if state.exists:
-        pending_text, rule_text = state.get
-        pending, memory = json.loads(pending_text), json.loads(rule_text)
-    else:
-        pending, memory = [], None
-    seen = {r[1] for r in pending}
-    for pdf in pdfs:
-        for r in pdf.itertuples(index=False, name=None):
-            row = list(r[len(key_names):])
-            if row[1] not in seen and keep(row):
-                seen.add(row[1])
-                pending.append(row)
+        pending, text = state.get
+        parts, memory = [pa.ipc.open_stream(pending).read_all()] if pending else [], json.loads(text)
+    parts += [pa.Table.from_pandas(pdf.drop(columns=key_names), preserve_index=False).replace_schema_metadata() for pdf in pdfs if len(pdf)]
     wm = state.getCurrentWatermarkMs()
-    ready = sorted((r for r in pending if r[0] <= wm), key=lambda r: (r[0], r[1]))
-    pending = [r for r in pending if r[0] > wm]
-    outputs, memory, next_due = rule(ready, memory, wm)
-    wake = [r[0] for r in pending] + ([next_due] if next_due is not None else [])
+    rows = _in_order(parts) if parts else None
+    n_ready = int(np.searchsorted(rows.column(0).to_numpy(), wm, "right")) if parts else 0
+
+    def ready() -> Iterator[tuple]:
+        for start in range(0, n_ready, CHUNK_ROWS):
+            chunk = rows.slice(start, min(CHUNK_ROWS, n_ready - start))
+            yield from zip(*(column.to_pylist() for column in chunk.columns))
+
+    def framed(outputs: list[tuple]) -> pd.DataFrame:
+        frame = pd.DataFrame(outputs, columns=out_columns)
+        for i, name in enumerate(key_names):
+            frame.insert(i, name, key[i])
+        return frame
+
+    running, outputs = rule(ready(), memory, wm), []
+    while True:
+        try:
+            outputs.append(next(running))
+        except StopIteration as end:
+            memory, next_due = end.value
+            break
+        if len(outputs) == CHUNK_ROWS:
+            yield framed(outputs)
+            outputs = []
+    waiting = rows.slice(n_ready) if parts and n_ready < len(rows) else None
+    wake = [next_due] * (next_due is not None) + ([waiting.column(0)[0].as_py()] if waiting else [])
     if wake:
-        state.update((json.dumps(pending), json.dumps(memory)))
+        state.update((_packed(waiting) if waiting else None, json.dumps(memory)))
         state.setTimeoutTimestamp(max(min(wake), wm + 1))
     elif state.exists:
         state.remove()
     if outputs:
-        frame = pd.DataFrame(outputs, columns=out_columns)
-        for i, name in enumerate(key_names):
-            frame.insert(i, name, key[i])
-        yield frame
+        yield framed(outputs)
 
 
 # ---------------------------------------------------------------- rules
-# Rows are [time_ms, seq, flag...] as selected by the Spark-side wrappers below.
+# A rule is a generator. It takes rows (time_ms, seq, flag...) as selected by the Spark-side wrappers below, what it
+# remembers and the watermark, yields its results, and returns what to remember and when something falls due.
 
 def burst_rule(period_ms: int, min_count: int):
     """Buffered burst alarm: every event arms a timer ``period`` later; any firing timer drains the buffer."""
     def rule(ready, memory, wm):
         count, timers = memory or (0, [])
-        out = []
+        timers = deque(timers)  # in order, as the events are; equal ones fire together
 
-        def fire(limit, inclusive):
+        def fired(limit):
             nonlocal count
-            while timers and (timers[0] < limit or (inclusive and timers[0] <= limit)):
-                due = heapq.heappop(timers)
+            while timers and timers[0] <= limit:
+                due = timers.popleft()
                 if count >= min_count:
-                    out.append((due, count))
+                    yield due, count
                 count = 0
 
-        for r in ready:
-            fire(r[0], inclusive=False)  # an event at a timer's instant joins the buffer first
+        for t, *_ in ready:
+            yield from fired(t - 1)  # an event at a timer's instant joins the buffer first
             count += 1
-            heapq.heappush(timers, r[0] + period_ms)
-        fire(wm, inclusive=True)
-        return out, ([count, timers] if timers or count else None), (timers[0] if timers else None)
+            if not timers or timers[-1] < t + period_ms:
+                timers.append(t + period_ms)
+        yield from fired(wm)
+        return ([count, list(timers)] if timers or count else None), (timers[0] if timers else None)
     return rule
 
 
 def consecutive_rule(period_ms: int):
     """Strict pairs: an event matching ``a`` whose very next event matches ``b`` less than ``period`` later.
 
-    Rows are ``[t, seq, a, b, *carry]``; the output carries the first event's ``carry`` values.
+    Rows are ``(t, seq, a, b, *carry)``; the output carries the first event's ``carry`` values.
     """
     def rule(ready, memory, wm):
         prev = memory
-        out = []
         for r in ready:
             if prev is not None and prev[2] and r[3] and r[0] - prev[0] < period_ms:
-                out.append((*prev[4:], prev[0], r[0], prev[1], r[1]))
+                yield *prev[4:], prev[0], r[0], prev[1], r[1]
             prev = r
         if prev is not None and (not prev[2] or prev[0] + period_ms <= wm):
             prev = None
-        return out, prev, (prev[0] + period_ms if prev is not None else None)
+        return prev, (prev[0] + period_ms if prev is not None else None)
     return rule
 
 
 def rolling_rule(period_ms: int, min_count: int):
     """Flag each event with at least ``min_count`` events of its key in ``[t - period, t]`` (equal times included)."""
     def rule(ready, memory, wm):
-        recent = deque(memory or [])
-        out = []
+        recent = deque(memory or [])  # times with their numbers of events
+        count = sum(n for _, n in recent)
         for t, group in groupby(ready, key=lambda r: r[0]):
-            group = list(group)
-            while recent and recent[0] < t - period_ms:
-                recent.popleft()
-            cnt = len(recent) + len(group)
-            if cnt >= min_count:
-                out.extend((r[1], t, cnt) for r in group)
-            recent.extend([t] * len(group))
-        while recent and recent[0] < wm - period_ms:
+            seqs = [r[1] for r in group]
+            while recent and recent[0][0] < t - period_ms:
+                count -= recent.popleft()[1]
+            count += len(seqs)
+            recent.append([t, len(seqs)])
+            if count >= min_count:
+                yield from ((seq, t, count) for seq in seqs)
+        while recent and recent[0][0] < wm - period_ms:
             recent.popleft()
-        return out, (list(recent) or None), (recent[0] + period_ms if recent else None)
+        return (list(recent) or None), (recent[0][0] + period_ms if recent else None)
     return rule
 
 
@@ -142,32 +180,31 @@ def followed_by_rule(period_ms: int, success: str, timeout: str):
     """Relaxed ``start`` then ``end``: each pending start is completed by the next end event less than
     ``period`` later, or times out at start + ``period`` (an end at exactly that instant is too late).
 
-    Rows are ``[t, seq, is_start, is_end]``.
+    Rows are ``(t, seq, is_start, is_end)``.
     """
     def rule(ready, memory, wm):
         starts = deque(memory or [])
-        out = []
 
-        def expire(limit):
+        def expired(limit):
             while starts and starts[0][0] + period_ms <= limit:
-                t, s = starts.popleft()
-                out.append((s, t, timeout, t + period_ms))
+                t, seq = starts.popleft()
+                yield seq, t, timeout, t + period_ms
 
-        for r in ready:
-            expire(r[0])
-            if r[3]:
-                out.extend((s, t, success, r[0]) for t, s in starts)
+        for t, seq, is_start, is_end in ready:
+            yield from expired(t)
+            if is_end:
+                yield from ((s, at, success, t) for at, s in starts)
                 starts.clear()
-            elif r[2]:
-                starts.append([r[0], r[1]])
-        expire(wm)
-        return out, (list(starts) or None), (starts[0][0] + period_ms if starts else None)
+            elif is_start:
+                starts.append([t, seq])
+        yield from expired(wm)
+        return (list(starts) or None), (starts[0][0] + period_ms if starts else None)
     return rule
 
 
 # ---------------------------------------------------------------- Spark-side wrappers
 
-def _run(stream: DataFrame, keys: list[str], columns: list, keep, rule, out_columns: list[str], out_schema: str,
+def _run(stream: DataFrame, keys: list[str], columns: list, rule, out_columns: list[str], out_schema: str,
          time_col: str = "event_time", delay: str = ASCENDING_DELAY, where: F.Column | None = None) -> DataFrame:
     clock = F.least(F.greatest(time_col, F.timestamp_seconds(F.lit(-CLOCK_SECONDS))), F.timestamp_seconds(F.lit(CLOCK_SECONDS)))
     timed = with_event_time_watermark(stream.withColumn("_clock", clock), "_clock", delay)
@@ -177,7 +214,7 @@ def _run(stream: DataFrame, keys: list[str], columns: list, keep, rule, out_colu
 
     def fn(key, pdfs, state):
         trimmed = (pdf.drop(columns=["_clock"]) for pdf in pdfs)
-        return _apply(key, trimmed, state, keep, rule, out_columns, names)
+        return _apply(key, trimmed, state, rule, out_columns, names)
 
     return prepared.groupBy(*keys).applyInPandasWithState(
         fn, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
@@ -191,7 +228,7 @@ def stream_bursts(stream: DataFrame, key: str, is_hit: F.Column, period, min_cou
     """Streaming burst alarm: ``key, alert_time, cnt`` once the watermark passes each alert's drain time."""
     key_type = stream.schema[key].dataType.simpleString()
     raw = _run(stream, [key], [F.col(seq), F.lit(True).alias("_hit")],
-               lambda r: True, burst_rule(_ms(period), min_count),
+               burst_rule(_ms(period), min_count),
                ["_alert_ms", "cnt"], f"{key} {key_type}, _alert_ms long, cnt long", where=is_hit)
     return raw.select(key, F.timestamp_millis("_alert_ms").alias("alert_time"), "cnt")
 
@@ -200,7 +237,7 @@ def stream_rolling(stream: DataFrame, key: str, is_hit: F.Column, period, min_co
     """Streaming rolling threshold: ``key, <seq>, event_time, cnt`` for each flagged event."""
     key_type = stream.schema[key].dataType.simpleString()
     raw = _run(stream, [key], [F.col(seq), F.lit(True).alias("_hit")],
-               lambda r: True, rolling_rule(_ms(period), min_count),
+               rolling_rule(_ms(period), min_count),
                [seq, "_t_ms", "cnt"], f"{key} {key_type}, {seq} long, _t_ms long, cnt long", where=is_hit)
     return raw.select(key, seq, F.timestamp_millis("_t_ms").alias("event_time"), "cnt")
 
@@ -214,7 +251,7 @@ def stream_next_within(stream: DataFrame, key: str, first: F.Column, second: F.C
             *[F.col(c) for c in carry]]
     out_cols = [*carry, "_first_ms", "_second_ms", f"first_{seq}", f"second_{seq}"]
     schema = f"{key} {key_type}, {carry_types}, _first_ms long, _second_ms long, first_{seq} long, second_{seq} long"
-    raw = _run(stream, [key], cols, lambda r: True, consecutive_rule(_ms(period)), out_cols, schema)
+    raw = _run(stream, [key], cols, consecutive_rule(_ms(period)), out_cols, schema)
     return raw.select(key, *carry, F.timestamp_millis("_first_ms").alias("first_time"),
                       F.timestamp_millis("_second_ms").alias("second_time"), f"first_{seq}", f"second_{seq}")
 
@@ -224,7 +261,7 @@ def stream_followed_by(stream: DataFrame, key: str, start: F.Column, end: F.Colu
     """Streaming outcomes of start events: ``key, start_<seq>, start_time, result, result_time``."""
     key_type = stream.schema[key].dataType.simpleString()
     cols = [F.col(seq), F.coalesce(start, F.lit(False)).alias("_s"), F.coalesce(end, F.lit(False)).alias("_e")]
-    raw = _run(stream, [key], cols, lambda r: bool(r[2] or r[3]), followed_by_rule(_ms(period), success, timeout),
+    raw = _run(stream, [key], cols, followed_by_rule(_ms(period), success, timeout),
                ["_start_seq", "_start_ms", "result", "_result_ms"],
                f"{key} {key_type}, _start_seq long, _start_ms long, result string, _result_ms long", where=start | end)
     return raw.select(key, F.col("_start_seq").alias(f"start_{seq}"), F.timestamp_millis("_start_ms").alias("start_time"),

@@ -3,6 +3,7 @@
 import datetime as dt
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,3 +139,24 @@ def test_extreme_times_end_no_job(spark, tmp_path):
     assert streams.job_hot_urls_stream(spark, folder, slices=1).count() == 240
     assert streams.url_window_counts_stream(spark, folder, slices=1).count() == 240
     assert streams.job_login_alarm_stream(spark, folder, slices=1).count() == 1
+
+
+def test_a_busy_users_stream_runs_in_bounded_memory(spark, tmp_path):
+    # Made-up failures of one user, a million within 1,000 seconds, all in one micro-batch.
+    n = 1_000_000
+    spark.range(n).select(F.col("id").alias("event_id"), F.lit(5).cast("long").alias("user_id"), F.lit("a").alias("ip"), F.lit("400").alias("login_flag"),
+                          F.lit(1764000000) + F.floor(F.col("id") / 1000).alias("ts")).toDF("event_id", "user_id", "ip", "login_flag", "ts").write.parquet(f"{tmp_path}/login_events.parquet")
+    folder = str(tmp_path)
+    assert streams.stream_login_rolling(spark, folder, slices=1).agg(F.count("*"), F.max("cnt")).first() == (n, 3000)
+    assert spark_rows(streams.job_login_alarm_stream(spark, folder, slices=1)) == spark_rows(logins.job_login_alarm(spark, folder))
+    # Workers' buffers and chunks, far below what a million rows take as Python objects.
+    assert max(peak_memory_mb(spark)) < 700
+
+
+def peak_memory_mb(spark):
+    """The most memory that each running Python worker has had."""
+    def of_worker(batches):
+        list(batches)
+        import resource
+        yield pa.RecordBatch.from_pydict({"mb": [resource.getrusage(resource.RUSAGE_SELF).ru_maxrss / 1024]})
+    return [r.mb for r in spark.range(0, 64, 1, 64).mapInArrow(of_worker, "mb double").collect()]

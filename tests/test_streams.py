@@ -1,129 +1,26 @@
-"""Streaming jobs equal their batch jobs over non-late rows, also across a restart from the checkpoint."""
+"""The hot-item stream equals the batch ranking of its feed on a feed in event-time order, also across a restart.
 
-import pandas as pd
-import pyarrow.parquet as pq
+The other streams are compared with their batch jobs in ``test_faults`` and ``test_late_views``.
+"""
+
+import pytest
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import micros
-from eventlens.plans import behavior, logins, orders, streams
+from eventlens.functions.parsing import behavior_fields
+from eventlens.plans import feed, streams
 
 from .compare import spark_rows
 
 
-def late_keys(path, key, time_col="ts", keep=None):
-    """Keys holding a late row: event time at or before (largest earlier time - 1 ms), in table row order."""
-    df = pq.read_table(path).to_pandas()
-    if keep is not None:
-        df = df[keep(df)]
-    df = df[df[time_col].notna()]
-    t = df[time_col].astype("int64") * 1000
-    before = t.cummax().shift(1)
-    late = t <= before - 1
-    return set(df.loc[late, key].dropna().tolist())
-
-
-def without(df, column, values):
-    return df.where(~F.col(column).isin(list(values))) if values else df
-
-
-def test_login_alarm_stream_with_restart(spark, data_dir, scratch):
-    folder = str(data_dir / "odd")
-    late = late_keys(data_dir / "odd" / "login_events.parquet", "user_id",
-                     keep=lambda d: d.user_id.notna())
-    got = streams.job_login_alarm_stream(spark, folder, out=f"{scratch}/s", slices=4, restart_after=2)
-    want = logins.job_login_alarm(spark, folder, out=f"{scratch}/b")
-    assert spark_rows(without(got, "user_id", late)) == spark_rows(without(want, "user_id", late))
-    assert got.count() > 0
-
-
-def test_login_consecutive_and_rolling_streams(spark, data_dir, scratch):
-    folder = str(data_dir / "odd")
-    late = late_keys(data_dir / "odd" / "login_events.parquet", "user_id", keep=lambda d: d.user_id.notna())
-    got = streams.job_login_consecutive_stream(spark, folder, out=f"{scratch}/c", slices=3)
-    want = logins.job_login_consecutive(spark, folder, out=f"{scratch}/cb")
-    assert spark_rows(without(got, "user_id", late)) == spark_rows(without(want, "user_id", late))
-    got = streams.stream_login_rolling(spark, folder, out=f"{scratch}/r", slices=3)
-    want = logins.login_failure_rolling(spark, folder)
-    assert spark_rows(without(got, "user_id", late)) == spark_rows(without(want, "user_id", late))
-
-
-def test_order_timeout_stream_with_restart(spark, data_dir, scratch):
-    folder = str(data_dir / "odd")
-    late = late_keys(data_dir / "odd" / "order_events.parquet", "user_id", keep=lambda d: d.user_id.notna())
-    got = streams.job_order_timeout_stream(spark, folder, out=f"{scratch}/o", slices=4, restart_after=1)
-    want = orders.job_order_timeout(spark, folder, out=f"{scratch}/ob")
-    assert spark_rows(without(got, "user_id", late)) == spark_rows(without(want, "user_id", late))
-    # every create has exactly one outcome
-    assert got.count() == got.select("create_event_id").distinct().count()
-
-
-def test_sliding_counts_stream(spark, data_dir, scratch):
-    folder = str(data_dir / "odd")
-    path = data_dir / "odd" / "user_behavior.parquet"
-    df = pq.read_table(path).to_pandas()
-    df = df[df.ts.notna() & df.item_id.notna()]
-    t = df.ts.astype("int64") * 1000
-    late_rows = df[t <= t.cummax().shift(1) - 1]
-    # windows (end, in seconds) holding a late row
-    ends = {(int(ts) // 300 + i) * 300 for ts in late_rows.ts for i in range(1, 13)}
-    got = streams.stream_sliding_counts(spark, folder, out=f"{scratch}/w", slices=4)
-    want = behavior.item_window_counts(spark, folder)
-
-    def clean(d):
-        return d.where(~(micros("window_end") / 1_000_000).cast("long").isin(list(ends)))
-    assert spark_rows(clean(got)) == spark_rows(clean(want))
-    assert pd.Series([r.cnt for r in got.collect()]).gt(0).all()
-
-
-def _late_window_ends(times_s, delay_ms, slide_s, windows):
-    """Window ends (seconds) holding a row that is late in arrival order."""
-    t = pd.Series(times_s, dtype="int64") * 1000
-    late = t[t <= t.cummax().shift(1) - delay_ms]
-    return {(int(x) // 1000 // slide_s + i) * slide_s for x in late for i in range(1, windows + 1)}
-
-
-def _without_ends(df, ends):
-    return df.where(~(micros("window_end") / 1_000_000).cast("long").isin(list(ends)))
-
-
-def test_hot_items_stream_with_restart(spark, data_dir, scratch):
-    from eventlens.plans import feed
-
-    folder = str(data_dir / "odd")
-    from eventlens.functions.parsing import behavior_fields
-
-    feed_rows = spark.read.parquet(str(data_dir / "odd" / "behavior_feed.parquet"))
-    parsed = feed_rows.select("kafka_time", "partition", "offset", *behavior_fields("value")).where("reason IS NULL")
-    times = [r[0] for r in parsed.orderBy("kafka_time", "partition", "offset")
-             .select((micros("event_time") / 1_000_000).cast("long")).collect()]
-    ends = _late_window_ends(times, 1, 300, 12)
-    got = streams.job_hot_items_stream(spark, folder, out=f"{scratch}/h", slices=3, restart_after=1)
-    want = feed.hot_items_from_feed(spark, folder)
-    assert spark_rows(_without_ends(got, ends)) == spark_rows(_without_ends(want, ends))
-    assert got.count() > 0
-
-
-def test_hot_urls_stream(spark, data_dir, scratch):
-    from eventlens.plans import access
-
-    folder = str(data_dir / "odd")
-    requests = access.parse_access_log(spark, folder)
-    # arrival order is the table's row order; parse order is kept by a single-file scan
-    times = [r[0] for r in requests.select((micros("event_time") / 1_000_000).cast("long")).collect()]
-    ends = _late_window_ends(times, 1000, 5, 120)
-    got = streams.job_hot_urls_stream(spark, folder, out=f"{scratch}/u", slices=3)
-    want = access.hot_urls_from_log(spark, folder)
-    assert spark_rows(_without_ends(got, ends)) == spark_rows(_without_ends(want, ends))
-
-
-def test_url_window_counts_stream(spark, data_dir, scratch):
-    from eventlens.plans import access
-
-    folder = str(data_dir / "odd")
-    requests = access.parse_access_log(spark, folder)
-    # arrival order is the table's row order; parse order is kept by a single-file scan
-    times = [r[0] for r in requests.select((micros("event_time") / 1_000_000).cast("long")).collect()]
-    ends = _late_window_ends(times, 1000, 5, 120)
-    got = streams.url_window_counts_stream(spark, folder, out=f"{scratch}/c", slices=3, restart_after=2)
-    want = access.url_window_counts(spark, folder)
-    assert spark_rows(_without_ends(got, ends)) == spark_rows(_without_ends(want, ends))
+@pytest.mark.parametrize("restart", [None, 1])
+def test_hot_items_stream_equals_batch_on_an_ordered_feed(spark, data_dir, tmp_path, restart):
+    rows = spark.read.parquet(str(data_dir / "odd" / "behavior_feed.parquet"))
+    placed = rows.select("topic", "partition", "offset", "value", *behavior_fields("value")).where("reason IS NULL OR offset % 2 = 0")
+    arrived = F.coalesce("event_time", F.timestamp_seconds(F.lit(1764000000))).alias("kafka_time")
+    placed.select("topic", "partition", "offset", arrived, "value").coalesce(1).sortWithinPartitions("kafka_time").write.parquet(f"{tmp_path}/behavior_feed.parquet")
+    folder = str(tmp_path)
+    got = streams.job_hot_items_stream(spark, folder, out=f"{folder}/out", slices=3, restart_after=restart)
+    want = spark_rows(feed.hot_items_from_feed(spark, folder))
+    assert spark_rows(got) == want and len(want) > 100
+    bad = placed.where("reason IS NOT NULL").count()
+    assert spark.read.parquet(f"{folder}/out/rejects").count() == bad > 0
