@@ -4,7 +4,7 @@ Each job takes a streaming DataFrame from a live source (a topic via
 :func:`eventlens.sources.kafka.read_topic`, or new files) or, as here, from a replay of the
 archived table in arrival order (:class:`eventlens.sources.replay.TableReplay`). State and
 progress live in checkpoints under the job's output folder, and every sink is exactly once:
-Spark's file sink, or ``foreachBatch`` writes that overwrite their batch's own folder.
+Spark's file sink, or ``foreachBatch`` writes to tables that know the batches they hold.
 Windowed results are emitted once, when the watermark closes the window; a replay ends with
 an end marker that flushes every open window and pending state.
 """
@@ -32,7 +32,7 @@ from eventlens.session import run_dir
 from eventlens.sources.replay import END_AFTER_SECONDS, END_TIME, TableReplay
 from eventlens.sources.tables import read_lines, read_table
 from eventlens.streaming.runner import (
-    batch_sink, batch_writer, file_sink, latest_batch, prepare_batches, read_batches, run_replay,
+    batch_sink, batch_writer, file_sink, read_batches, run_replay,
 )
 from eventlens.streaming.stateful import stream_bursts, stream_followed_by, stream_next_within, stream_rolling
 from eventlens.streaming.windowed import (
@@ -41,6 +41,14 @@ from eventlens.streaming.windowed import (
 
 SLICES = None  # as many as the table's size asks for
 
+# Columns of tables that streams write.
+ITEM_RANKING = "window_end timestamp, rank int, item_id bigint, cnt bigint"
+URL_RANKING = "window_end timestamp, rank int, url string, cnt bigint"
+URL_COUNTS = "window_end timestamp, url string, cnt bigint"
+ALERTS = "user_id bigint, alert_time timestamp, cnt bigint"
+OUTCOMES = "user_id string, create_event_id bigint, create_time timestamp, result string, result_time timestamp"
+DAILY_OUTCOMES = "day date, creates bigint, paid bigint, timed_out bigint"
+
 
 def _seconds(event_time: Column) -> Column:
     return F.floor(micros(event_time) / MICROS_PER_SECOND)
@@ -117,13 +125,11 @@ def job_hot_items_stream(spark: SparkSession, folder: str, out: str | None = Non
     rejects = parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
     valid = with_event_time_watermark(parsed.where(F.col("reason").isNull()))
     counts = stream_window_counts(valid, ["item_id"], "60 minutes", "5 minutes", where=F.col("behavior") == "pv")
-    prepare_batches(spark, f"{out}/ranking", "window_end timestamp, rank int, item_id bigint, cnt bigint")
-    prepare_batches(spark, f"{out}/reports", "window_end timestamp, report string")
     run_replay(replay, [
         file_sink(rejects, f"{out}/rejects", f"{out}/checkpoints/rejects"),
         batch_sink(counts, f"{out}/checkpoints/ranking", batch_writer(_ranking_outputs(out, "item_id", n, render_item_report))),
     ], restart_after)
-    return read_batches(spark, f"{out}/ranking")
+    return read_batches(spark, f"{out}/ranking", ITEM_RANKING)
 
 
 def stream_late_data(spark: SparkSession, folder: str, out: str | None = None, slices: int | None = SLICES,
@@ -171,28 +177,21 @@ def _hot_url_queries(lines: DataFrame, out: str, n: int) -> list[Callable[[], St
     return [file_sink(rejects, f"{out}/rejects", f"{out}/checkpoints/rejects"), _url_windows(requests, out, _ranking_outputs(out, "url", n, render_url_report))]
 
 
-def _prepare_url_ranking(spark: SparkSession, out: str) -> None:
-    prepare_batches(spark, f"{out}/ranking", "window_end timestamp, rank int, url string, cnt bigint")
-    prepare_batches(spark, f"{out}/reports", "window_end timestamp, report string")
-
-
 def job_hot_urls_stream(spark: SparkSession, folder: str, out: str | None = None, slices: int | None = SLICES,
                         restart_after: int | None = None, n: int = 5) -> DataFrame:
     """Busiest URLs from the access log as a stream, tolerating 1 second of disorder; each window ranked once."""
     out = out or run_dir(spark, "job_hot_urls_stream")
     replay = _replay(spark, folder, "access_lines", out, slices, log_time(), access_end)
-    _prepare_url_ranking(spark, out)
     run_replay(replay, _hot_url_queries(replay.stream(), out, n), restart_after)
-    return read_batches(spark, f"{out}/ranking")
+    return read_batches(spark, f"{out}/ranking", URL_RANKING)
 
 
 def follow_hot_urls(spark: SparkSession, log_folder: str, out: str, n: int = 5) -> list[StreamingQuery]:
     """Rank the busiest URLs of access log files as they appear in ``log_folder``, until the returned queries are stopped.
 
     Started again with the same ``out``, it goes on where it stopped: each file is read once and each
-    window ranked once. ``read_batches(spark, f"{out}/ranking")`` gives the rankings so far.
+    window ranked once. ``read_batches(spark, f"{out}/ranking", URL_RANKING)`` gives the rankings so far.
     """
-    _prepare_url_ranking(spark, out)
     lines = read_lines(spark, log_folder, stream=True).withColumn(END_TIME, F.lit(None).cast("long"))
     return [start() for start in _hot_url_queries(lines, out, n)]
 
@@ -205,9 +204,8 @@ def url_window_counts_stream(spark: SparkSession, folder: str, out: str | None =
     """
     out = out or run_dir(spark, "url_window_counts_stream")
     replay = _replay(spark, folder, "access_lines", out, slices, log_time(), access_end)
-    prepare_batches(spark, f"{out}/counts", "window_end timestamp, url string, cnt bigint")
     run_replay(replay, [_url_windows(_requests(replay.stream())[0], out, lambda counts: {f"{out}/counts": counts})], restart_after)
-    return read_batches(spark, f"{out}/counts")
+    return read_batches(spark, f"{out}/counts", URL_COUNTS)
 
 
 def _login_stream(spark, folder, out, slices):
@@ -221,11 +219,9 @@ def job_login_alarm_stream(spark: SparkSession, folder: str, out: str | None = N
     out = out or run_dir(spark, "job_login_alarm_stream")
     replay, events = _login_stream(spark, folder, out, slices)
     alerts = stream_bursts(events, "user_id", is_failure(), period)
-    prepare_batches(spark, f"{out}/alerts", "user_id bigint, alert_time timestamp, cnt bigint")
-    prepare_batches(spark, f"{out}/messages", "user_id bigint, alert_time timestamp, message string")
     writer = batch_writer(lambda b: {f"{out}/alerts": b, f"{out}/messages": render_alert_text(b, period)})
     run_replay(replay, [batch_sink(alerts, f"{out}/checkpoints/alerts", writer)], restart_after)
-    return read_batches(spark, f"{out}/alerts")
+    return read_batches(spark, f"{out}/alerts", ALERTS)
 
 
 def job_login_consecutive_stream(spark: SparkSession, folder: str, out: str | None = None, slices: int | None = SLICES,
@@ -262,7 +258,7 @@ def stream_order_outcome_summary(spark: SparkSession, folder: str, out: str | No
 
     One stream appends outcomes to ``out/outcomes``, a second counts them; both keep their state in
     checkpoints. After each of its batches the second writes all days' counts to ``out/daily``,
-    of which the latest batch is the current table.
+    where they take the place of the counts before.
     """
     out = out or run_dir(spark, "stream_order_outcome_summary")
     replay, outcomes = _order_outcomes(spark, folder, out, slices, timeout)
@@ -272,12 +268,11 @@ def stream_order_outcome_summary(spark: SparkSession, folder: str, out: str | No
     counts = spark.readStream.schema(dated.schema).parquet(f"{out}/outcomes").groupBy("day").agg(
         F.count(F.lit(1)).alias("creates"), F.count_if(F.col("result") == PAID).alias("paid"),
         F.count_if(F.col("result") == TIMED_OUT).alias("timed_out"))
-    prepare_batches(spark, f"{out}/daily", "day date, creates bigint, paid bigint, timed_out bigint")
     run_replay(replay, [
         file_sink(dated, f"{out}/outcomes", f"{out}/checkpoints/outcomes", partition_by=["day"]),
-        batch_sink(counts, f"{out}/checkpoints/daily", batch_writer(lambda b: {f"{out}/daily": b}), "complete"),
+        batch_sink(counts, f"{out}/checkpoints/daily", batch_writer(lambda b: {f"{out}/daily": b}, replace=True), "complete"),
     ], restart_after)
-    return latest_batch(spark, f"{out}/daily")
+    return read_batches(spark, f"{out}/daily", DAILY_OUTCOMES)
 
 
 def job_order_timeout_stream(spark: SparkSession, folder: str, out: str | None = None, slices: int | None = SLICES,
@@ -288,10 +283,7 @@ def job_order_timeout_stream(spark: SparkSession, folder: str, out: str | None =
     """
     out = out or run_dir(spark, "job_order_timeout_stream")
     replay, outcomes = _order_outcomes(spark, folder, out, slices, timeout)
-    schema = "user_id string, create_event_id bigint, create_time timestamp, result string, result_time timestamp"
-    prepare_batches(spark, f"{out}/paid", schema)
-    prepare_batches(spark, f"{out}/timed_out", schema)
     writer = batch_writer(lambda b: {f"{out}/paid": b.where(F.col("result") == PAID),
                                      f"{out}/timed_out": b.where(F.col("result") == TIMED_OUT)})
     run_replay(replay, [batch_sink(outcomes, f"{out}/checkpoints/outcomes", writer)], restart_after)
-    return read_batches(spark, f"{out}/paid").unionByName(read_batches(spark, f"{out}/timed_out"))
+    return read_batches(spark, f"{out}/paid", OUTCOMES).unionByName(read_batches(spark, f"{out}/timed_out", OUTCOMES))

@@ -12,7 +12,7 @@ as they are. There must be one writer at a time; there may be any number of read
 
 from __future__ import annotations
 
-import re
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,39 +22,43 @@ from eventlens.session import remove_run_dir
 
 FOLDERS = 8
 HIGHEST_LEVEL = 4
-# Versions for which lists and merged folders are kept, for readers that have begun with them.
+# Versions for which lists and replaced folders are kept, for readers that have begun with them.
 KEPT_VERSIONS = 50
 
-LIST_SCHEMA = "folder string, level int, batch long"
-
 
 class GrowingTable:
     """The table at ``path``, with rows of ``schema``. ``sort_by`` orders the rows of merged folders."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str | T.StructType, sort_by: str | None = None):
         self.spark, self.path, self.schema, self.sort_by = spark, path.rstrip("/"), schema, sort_by
-        # What this object has written and no longer needs, with the version that no longer names it.
+        self._jvm = spark.sparkContext._jvm
+        # The writer's own newest list: its version, and the name, level and last batch of each folder.
+        self._newest: tuple[int, list[list]] | None = None
+        # What this object has written, with the version that no longer needs it.
         self._lists: list[int] = []
         self._own: set[str] = set()
-        self._merged: list[tuple[int, str]] = []
-
-    def _newest(self) -> tuple[int, list[T.Row]]:
-        """The newest version of the list, 0 and nothing if there is none yet."""
-        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/list")
-        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not files.exists(folder):
+        self._replaced: list[tuple[int, str]] = []
+
+    def _at(self, name: str):
+        path = self._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def _load(self) -> tuple[int, list[list]]:
+        """The newest version of the list; 0 and nothing if there is none yet."""
+        files, folder = self._at("list")
+        found = [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
+        version = max((int(name) for name in found if name.isdigit()), default=0)
+        if not version:
             return 0, []
-        found = [re.fullmatch(r"version=(\d+)", status.getPath().getName()) for status in files.listStatus(folder)]
-        for version in sorted((int(m[1]) for m in found if m), reverse=True):
-            # A folder without a file is a version whose writer has stopped before it was done.
-            path = f"{self.path}/list/version={version}"
-            if files.globStatus(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/part-*")):
-                return version, self.spark.read.schema(LIST_SCHEMA).parquet(path).collect()
-        return 0, []
+        stream = files.open(self._at(f"list/{version}")[1])
+        try:
+            return version, json.loads(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        folders = [f"{self.path}/data/{entry.folder}" for entry in self._newest()[1]]
+        folders = [f"{self.path}/data/{name}" for name, _, _ in self._load()[1]]
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
 
     def _write(self, rows: DataFrame) -> str:
@@ -63,42 +67,57 @@ class GrowingTable:
         self._own.add(name)
         return name
 
-    def _commit(self, version: int, entries: list[tuple[str, int, int]]) -> None:
-        listed = self.spark.createDataFrame(entries, LIST_SCHEMA).coalesce(1)
-        listed.write.mode("overwrite").parquet(f"{self.path}/list/version={version}")
+    def _commit(self, entries: list[list]) -> None:
+        version = self._newest[0] + 1
+        # Written under another name, so that the list appears whole.
+        files, unfinished = self._at(f"list/{version}-{uuid.uuid4().hex}")
+        stream = files.create(unfinished)
+        stream.write(json.dumps(entries).encode())
+        stream.close()
+        if not files.rename(unfinished, self._at(f"list/{version}")[1]):
+            raise RuntimeError(f"{self.path} has another writer")
         self._lists.append(version)
+        kept = {name for name, _, _ in entries}
+        self._replaced += [(version, name) for name, _, _ in self._newest[1] if name not in kept]
+        self._newest = version, entries
+
+    def _stored(self, batch: int) -> bool:
+        self._newest = self._newest or self._load()
+        return any(last >= batch for _, _, last in self._newest[1])
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add the rows of a micro-batch, unless they are stored already: a batch may run again after a failure."""
-        version, entries = self._newest()
-        if any(entry.batch >= batch for entry in entries):
-            return
-        entries = [*map(tuple, entries), (self._write(rows), 0, batch)]
-        self._commit(version + 1, entries)
-        self._merge(version + 1, entries)
-        self._clean(version + 1)
-
-    def _merge(self, version: int, entries: list[tuple[str, int, int]]) -> None:
+        if not self._stored(batch):
+            self._commit([*self._newest[1], [self._write(rows), 0, batch]])
+            self._merge()
+            self._clean()
+
+    def replace(self, rows: DataFrame, batch: int) -> None:
+        """Let the rows of a micro-batch take the place of all others, unless that has been done already."""
+        if not self._stored(batch):
+            self._commit([[self._write(rows), 0, batch]])
+            self._clean()
+
+    def _merge(self) -> None:
         for level in range(HIGHEST_LEVEL):
-            few = [entry for entry in entries if entry[1] == level]
+            few = [entry for entry in self._newest[1] if entry[1] == level]
             if len(few) < FOLDERS:
                 return
-            rows = self.spark.read.schema(self.schema).parquet(*(f"{self.path}/data/{folder}" for folder, _, _ in few))
+            rows = self.spark.read.schema(self.schema).parquet(*(f"{self.path}/data/{name}" for name, _, _ in few))
             # Rebalancing makes files of the usual size out of many small ones.
             rows = rows.hint("rebalance", *[self.sort_by] * bool(self.sort_by))
             merged = self._write(rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows)
-            entries = [entry for entry in entries if entry[1] != level] + [(merged, level + 1, max(batch for _, _, batch in few))]
-            version += 1
-            self._commit(version, entries)
-            self._merged += [(version, folder) for folder, _, _ in few]
-
-    def _clean(self, version: int) -> None:
-        """Remove lists and merged folders that this object has written, once later versions have long replaced them."""
-        for old in [v for v in self._lists if v <= version - KEPT_VERSIONS]:
-            remove_run_dir(self.spark, f"{self.path}/list/version={old}")
-            self._lists.remove(old)
-        for replaced, folder in [m for m in self._merged if m[0] <= version - KEPT_VERSIONS]:
-            self._merged.remove((replaced, folder))
-            if folder in self._own:
-                remove_run_dir(self.spark, f"{self.path}/data/{folder}")
-                self._own.remove(folder)
+            others = [entry for entry in self._newest[1] if entry[1] != level]
+            self._commit([*others, [merged, level + 1, max(batch for _, _, batch in few)]])
+
+    def _clean(self) -> None:
+        """Remove lists and folders that this object has written, once later versions have long replaced them."""
+        old = self._newest[0] - KEPT_VERSIONS
+        for version in [v for v in self._lists if v <= old]:
+            remove_run_dir(self.spark, f"{self.path}/list/{version}")
+            self._lists.remove(version)
+        for version, name in [r for r in self._replaced if r[0] <= old]:
+            self._replaced.remove((version, name))
+            if name in self._own:
+                remove_run_dir(self.spark, f"{self.path}/data/{name}")
+                self._own.remove(name)

@@ -1,8 +1,8 @@
 """Run streaming queries against a replayed table, with checkpoints and restarts.
 
 Sinks are either Spark's file sink (exactly once through its own log) or ``foreachBatch``
-functions that overwrite one folder per batch id, so a batch replayed after a failure or a
-restart replaces its own output instead of adding to it.
+functions that append to growing tables, which know the batches that they hold, so a batch
+replayed after a failure or a restart adds nothing. Their small files are merged on the way.
 """
 
 from __future__ import annotations
@@ -10,44 +10,34 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlens.sources.growing import GrowingTable
 from eventlens.sources.replay import TableReplay
 
-BATCH_COLUMN = "batch"
 
+def batch_writer(outputs: Callable[[DataFrame], dict[str, DataFrame]], replace: bool = False):
+    """A ``foreachBatch`` function that appends each named output of a micro-batch to the growing table at its path.
 
-def batch_writer(outputs: Callable[[DataFrame], dict[str, DataFrame]]):
-    """A ``foreachBatch`` function writing each named output of a micro-batch to ``<path>/batch=<id>``.
-
-    ``outputs`` maps the micro-batch DataFrame to ``{path: frame}``. Overwriting the batch's
-    own folder makes a replayed batch idempotent.
+    ``outputs`` maps the micro-batch DataFrame to ``{path: frame}``. A batch that runs again changes nothing. With
+    ``replace`` a batch takes the place of those before it, for queries that write their whole result each time.
     """
+    tables: dict[str, GrowingTable] = {}
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             for path, frame in outputs(batch).items():
-                frame.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+                table = tables.setdefault(path, GrowingTable(frame.sparkSession, path, frame.schema))
+                (table.replace if replace else table.append)(frame, batch_id)
         finally:
             batch.unpersist()
     return write
 
 
-def prepare_batches(spark: SparkSession, path: str, schema) -> None:
-    """Create ``path`` with an empty batch, so it can be read even if no batch ever writes to it."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}=-1")
-
-
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All batches written by :func:`batch_writer` under ``path``."""
-    return spark.read.parquet(path).drop(BATCH_COLUMN)
-
-
-def latest_batch(spark: SparkSession, path: str) -> DataFrame:
-    """The last batch written under ``path``, for queries that write their whole result each time."""
-    batches = spark.read.parquet(path)
-    return batches.where(F.col(BATCH_COLUMN) == batches.agg(F.max(BATCH_COLUMN)).first()[0]).drop(BATCH_COLUMN)
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What :func:`batch_writer` has written to ``path`` so far."""
+    return GrowingTable(spark, path, schema).read()
 
 
 def run_replay(replay: TableReplay, starters: list[Callable[[], StreamingQuery]], restart_after: int | None = None) -> None:

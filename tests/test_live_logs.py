@@ -41,7 +41,7 @@ def test_files_are_loaded_once_across_restarts_and_merges(spark, tmp_path, monke
     assert requests.count() == stored + 5 and requests.where("day = DATE'2025-11-24' AND url = '/a'").count() == stored + 5
     assert rejects.count() == 12 * 4 and rejects.where("reason IS NULL").isEmpty()
     assert len(requests.inputFiles()) < 30
-    assert len(list((tmp_path / "out/requests/list").glob("version=*"))) < 16
+    assert len(list((tmp_path / "out/requests/list").glob("[0-9]*"))) < 16
 
 
 def test_a_reader_keeps_its_rows_while_folders_are_merged(spark, tmp_path, monkeypatch):
@@ -54,9 +54,10 @@ def test_a_reader_keeps_its_rows_while_folders_are_merged(spark, tmp_path, monke
         table.append(spark.range(1000), batch)  # a batch that runs again
         readers.append(table.read())
     assert [r.agg(F.count("*"), F.max("id")).first() for r in readers] == [(10 * n, 10 * n - 1) for n in range(1, 8)]
-    # a version that its writer hasn't finished
-    (tmp_path / "list/version=1000").mkdir()
+    (tmp_path / "list/1000-unfinished").write_text("[")
     assert table.read().count() == 70
+    GrowingTable(spark, str(tmp_path), "id long").replace(spark.range(3), 7)
+    assert table.read().count() == 3 and readers[-1].count() == 70
 
 
 @pytest.mark.parametrize("stops", [0, 1])
@@ -76,7 +77,7 @@ def test_url_rankings_follow_a_log_folder(spark, tmp_path, stops):
             query.processAllAvailable()
     for query in queries:
         query.stop()
-    got = read_batches(spark, f"{out}/ranking")
+    got = read_batches(spark, f"{out}/ranking", streams.URL_RANKING)
     parsed = access.parsed_access_lines(spark, "", str(logs)).where("reason IS NULL")
     # all windows that end before the last line's pane have been reported
     want = access.hot_urls_from(parsed).where(F.col("window_end") <= F.timestamp_seconds(F.lit(1763978400 + 895)))
