@@ -112,6 +112,20 @@ def _with_expiries(placed: DataFrame, keys: list[str], period_us: int) -> tuple[
     return both.drop("_moment"), up_to_now
 
 
+def runs(df: DataFrame, keys: list[str], gap: str | int, time_col: str = "event_time", seq: str = "event_id") -> DataFrame:
+    """Link events of a key that follow each other by less than ``gap``: pairs of an event's ``seq`` and an ``earlier`` one's.
+
+    The pairs connect all events of an unbroken run, however long: each event is linked to the first of its run
+    within its time bucket, which takes the end of the bucket before it in.
+    """
+    gap_us = duration_micros(gap)
+    placed = _drop_repeats(time_buckets(df.select(*keys, time_col, seq), time_col, lookback_us=gap_us), keys, seq)
+    w = _ordered(keys, seq)
+    begins = F.coalesce(F.col(_T) - F.lag(_T).over(w) >= F.lit(gap_us), F.lit(True))
+    first = F.last(F.when(F.col("_begins"), F.col(seq)), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    return placed.withColumn("_begins", begins).select(seq, first.alias("earlier")).where(F.col(seq) != F.col("earlier"))
+
+
 def rolling_counts(
     df: DataFrame,
     keys: list[str],

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.parsing import ACCESS_COLUMNS, BEHAVIOR_COLUMNS
-from eventlens.functions.times import micros, utc_day
+from eventlens.functions.times import FIRST_SECOND, LAST_SECOND, micros, utc_day
 from eventlens.plans.access import hot_urls_from, parsed_access_lines
 from eventlens.plans.behavior import hot_items_from, parsed_behavior_lines
-from eventlens.plans.visits import FIRST_SECOND, LAST_SECOND
 from eventlens.sources.sinks import write_results
 
 

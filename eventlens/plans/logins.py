@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.reports import login_alert_text as render_alert_text
-from eventlens.functions.times import duration_micros, hour_start
+from eventlens.functions.times import FIRST_SECOND, LAST_SECOND, duration_micros, hour_start
+from eventlens.operators.components import connected_components
 from eventlens.operators.conform import LOGIN_COLUMNS, conform_with_rejects, login_events
-from eventlens.operators.sequences import drain_bursts, next_within, rolling_counts
+from eventlens.operators.sequences import drain_bursts, next_within, rolling_counts, runs
 from eventlens.session import run_dir
 from eventlens.sources.sinks import write_results
 from eventlens.sources.tables import read_table
@@ -99,6 +100,28 @@ def conform_login_events(spark: SparkSession, folder: str, out: str | None = Non
     return spark.read.parquet(f"{out}/events")
 
 
+def login_attack_campaigns(spark: SparkSession, folder: str, gap="10 minutes") -> DataFrame:
+    """Campaigns of failed logins that share accounts or addresses within minutes, which alarms per user miss."""
+    raw = read_table(spark, folder, "login_events").where(F.col("ts").between(FIRST_SECOND, LAST_SECOND))
+    return campaigns_from(login_events(raw, required=()).where(is_failure()), gap)
+
+
+def campaigns_from(failures: DataFrame, gap="10 minutes") -> DataFrame:
+    """Campaigns of two or more failures: ``campaign_id, start_time, end_time, failures, users, ips``.
+
+    Two failures belong together if they have the same user or the same address and lie less than ``gap`` apart, or
+    if others connect them so. The smallest event id names the campaign.
+    """
+    links = [runs(failures.where(F.col(key).isNotNull()), [key], gap) for key in ("user_id", "ip")]
+    members = connected_components(links[0].unionByName(links[1]))
+    # Each campaign's smallest event is its root, which the components leave out.
+    campaigns = members.select("node", "root").union(members.select("root", "root").distinct())
+    # Repeated deliveries equal the event, so they change nothing but the number of rows.
+    return failures.join(campaigns, F.col("event_id") == F.col("node")).groupBy(F.col("root").alias("campaign_id")).agg(
+        F.min("event_time").alias("start_time"), F.max("event_time").alias("end_time"), F.count_distinct("event_id").alias("failures"),
+        F.count_distinct("user_id").alias("users"), F.count_distinct("ip").alias("ips"))
+
+
 # ---------------------------------------------------------------- health
 
 def login_failure_hourly(spark: SparkSession, folder: str) -> DataFrame:

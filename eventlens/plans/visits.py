@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.times import duration_micros, utc_day
+from eventlens.functions.times import FIRST_SECOND, LAST_SECOND, duration_micros, utc_day
 from eventlens.operators.conform import conform_behavior
 from eventlens.operators.sequences import BUCKET, OWNED, TIME_US, time_buckets
 from eventlens.operators.topn import top_n
@@ -14,9 +14,6 @@ from eventlens.sources.tables import read_table
 
 INACTIVITY = "30 minutes"
 
-# Epoch seconds of the first and last second of the years 1 to 9999.
-FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
-
 
 def activity(spark: SparkSession, folder: str) -> DataFrame:
     """Behaviour rows of any kind whose time lies in the years 1 to 9999."""
