@@ -263,12 +263,16 @@ def encode_and_decode(text: Column, words: Broadcast) -> Column:
     return both(text)
 
 
-def tokenize_documents(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: its number of tokens, and digests of the ids and of the text decoded from them."""
+def tokenize_documents(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
+    """Per document: its number of tokens, and digests of the ids and of the text decoded from them.
+
+    ``with_ids`` adds the ids themselves, each as four bytes, the lowest first.
+    """
     coded = encode_and_decode(text_of(text_col), vocabulary(docs.sparkSession, vocabulary_path))
     return docs.select(F.col(id_col).alias("doc_id"), coded.alias("coded")).select(
         "doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2(F.col("coded.decoded").cast("binary"), 256).alias("decoded_sha256"),
+        *[F.col("coded.ids").alias("ids")] * with_ids,
     )
 
 

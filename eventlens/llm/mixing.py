@@ -98,7 +98,7 @@ def mix_plan(
     docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3, block_words: int = 1024, seed: int = 7,
     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
 ) -> DataFrame:
-    """Per document: ``size`` in words, its source's size and target, and the words that the mix takes of it.
+    """Per document: ``size`` in words, its source's size and target, the words that the mix takes of it, and the ``slots`` that take them.
 
     Repeats count, up to ``max_repeats`` times the document's size. The order is fixed by ``seed``.
     """
@@ -125,20 +125,26 @@ def mix_plan(
     return (
         pieces.join(schedule(spark, sources, block_words), ["source_key", "block"], "left")
         .groupBy("source_key", "stretch", "row_no", "doc_id", "size")
-        .agg(F.coalesce(F.sum(taken), F.lit(0)).cast("long").alias("taken"))
+        .agg(F.coalesce(F.sum(taken), F.lit(0)).cast("long").alias("taken"), F.sort_array(F.collect_list(F.when(taken > 0, F.col("slot")))).alias("slots"))
         .join(sources.select("source_key", "source_size", "target"), "source_key")
-        .select("doc_id", "size", "source_size", "target", "taken")
+        .select("doc_id", "size", "source_size", "target", "taken", "slots")
     )
 
 
 def mix_documents(docs: DataFrame, **plan) -> DataFrame:
-    """The mixed corpus: each document as often as the plan takes it, to the nearest whole document."""
+    """The mixed corpus in the schedule's order: each document as often as the plan takes it, to the nearest whole document.
+
+    Any stretch of the corpus from its beginning has each source close to its share.
+    """
     id_col = plan.get("id_col", "doc_id")
     times = F.round(F.col("taken") / F.col("size")).cast("int")
-    plans = mix_plan(docs, **plan).where("taken > 0").select(F.col("doc_id").alias("_planned"), times.alias("_times"))
-    counted = plans.groupBy("_planned").agg(F.max("_times").alias("_times")).where("_times > 0")
-    turns = counted.select("_planned", F.explode(F.sequence(F.lit(1), "_times")))
-    return docs.join(turns, docs[id_col].eqNullSafe(turns["_planned"])).select(*[docs[c] for c in docs.columns])
+    plans = mix_plan(docs, **plan).where("taken > 0").select(F.col("doc_id").alias("_planned"), times.alias("_times"), "slots")
+    counted = plans.groupBy("_planned").agg(F.max(F.struct("_times", "slots")).alias("_plan")).where("_plan._times > 0")
+    # The copies of a document begin at equal steps among its slots.
+    slot = F.element_at("_plan.slots", (F.floor(F.col("_copy") * F.size("_plan.slots") / F.col("_plan._times")) + 1).cast("int"))
+    turns = counted.select("_planned", "_plan", F.explode(F.sequence(F.lit(0), F.col("_plan._times") - 1)).alias("_copy")).select("_planned", slot.alias("_slot"))
+    placed = docs.join(turns, docs[id_col].eqNullSafe(turns["_planned"]))
+    return placed.orderBy(turns["_slot"], turns["_planned"]).select(*[docs[c] for c in docs.columns])
 
 
 def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:

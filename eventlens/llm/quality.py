@@ -2,9 +2,9 @@
 
 Every document is measured and held against a few rules. The failures are counted per host, and each rate is
 shrunk towards the rate of all hosts with a beta prior that is fitted to the hosts' own rates, so that a host
-with three pages isn't judged like one with three million. The shrunk rate sets how strictly the host's documents
-are held to the rule: to its very limit where failures are more than an occasional slip, and with some leeway, up
-to twice the limit, where they are rarer. So a clear failure goes from every host, and a document that fails no rule
+with three pages isn't judged like one with three million. The shrunk rate, measured against the average of all hosts,
+sets how strictly the host's documents are held to the rule: with a leeway of twice the limit where nothing fails, of
+half as much more than the limit at an average host, and of none where twice as much fails as there. So a clear failure goes from every host, and a document that fails no rule
 stays whatever its host. One that fails a base rule (too short, too repetitive) always goes.
 
 Defined results: a null text has no words and fails; documents without a host share one; rows that repeat an id
@@ -31,8 +31,8 @@ SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\x0b\f\r"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: A host's shrunk failure rate from which on its documents have no leeway.
-WATCHED_RATE = 0.02
+#: A host's shrunk failure rate, as a multiple of the average, from which on its documents have no leeway.
+WATCHED_RATE = 2.0
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -80,24 +80,21 @@ def host_rules(leeway: Callable[[str], Column] = lambda rule: F.lit(1)) -> dict[
 
 
 def shrunk_rates(failures: DataFrame) -> DataFrame:
-    """Per host and rule: the failure rate under a beta prior fitted to all hosts by its mean and variance."""
+    """Per host and rule: the failure rate under a beta prior fitted to all hosts by its mean and variance, as a multiple of that mean."""
     rate = F.col("failed") / F.col("n_docs")
     prior = failures.groupBy("rule").agg(
         (F.sum("failed") / F.sum("n_docs")).alias("mean"), F.coalesce(F.var_samp(rate), F.lit(0.0)).alias("spread")
     )
     strength = F.col("mean") * (1 - F.col("mean")) / F.greatest("spread", F.lit(1e-6)) - 1
     shrunk = (F.col("failed") + F.col("mean") * F.col("strength")) / (F.col("n_docs") + F.col("strength"))
-    return failures.join(prior.withColumn("strength", F.greatest(strength, F.lit(1.0))), "rule").select("host", "rule", shrunk.alias("rate"))
+    return failures.join(prior.withColumn("strength", F.greatest(strength, F.lit(1.0))), "rule").select("host", "rule", (shrunk / F.greatest("mean", F.lit(1e-9))).alias("rate"))
 
 
 def judge_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
     watched_rate: float = WATCHED_RATE,
 ) -> DataFrame:
-    """Per document: its measures, whether it fails a base rule, and whether it is kept.
-
-    ``host_rejected`` is false throughout, since no host is rejected as a whole; it stays for readers of the table.
-    """
+    """Per document: its measures, whether it fails a base rule, and whether it is kept."""
     ensure_checkpoint_dir(docs.sparkSession)
     ship_package(docs.sparkSession)
     host = F.coalesce(F.concat(F.lit("="), F.col(host_col)), F.lit(""))
@@ -112,7 +109,7 @@ def judge_documents(
     failed = reduce(or_, host_rules(lambda rule: F.col(f"{rule}_leeway")).values(), base_rules())
     return measured.join(hosts, "host").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        base_rules().alias("base_failed"), (~failed).alias("kept"), F.lit(False).alias("host_rejected"),
+        base_rules().alias("base_failed"), (~failed).alias("kept"),
     )
 
 

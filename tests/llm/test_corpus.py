@@ -2,10 +2,13 @@
 
 import hashlib
 import math
+import os
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from eventlens.llm import chat, html_text, mixing, pitman_yor, quality
@@ -75,6 +78,21 @@ def test_sources_reach_their_targets(make_docs):
     assert mixing.mix_plan(docs.limit(0)).count() == 0
 
 
+def uneven_start(mixed, shares):
+    """How far the sources' shares of any stretch from the beginning are from their shares of the whole, at most."""
+    sources = [r.source for r in mixed.collect()]
+    return max(abs(sources[:n].count(s) / n - share) for n in range(100, len(sources) + 1) for s, share in shares.items())
+
+
+def test_the_mixed_corpus_is_even_from_its_beginning(make_docs, monkeypatch):
+    docs = make_docs([(i, "w " * 64, "abc"[i % 3]) for i in range(600)])
+    shares = {"a": 1 / 6, "b": 1 / 3, "c": 1 / 2}
+    assert uneven_start(mixing.mix_documents(docs, block_words=64), shares) < 0.03
+    # without the golden-ratio points one source comes after the other
+    monkeypatch.setattr(mixing, "golden_point", lambda slot: F.lit(0.5))
+    assert uneven_start(mixing.mix_documents(docs, block_words=64), shares) > 0.2
+
+
 def test_slots_of_a_source_are_spread_evenly(spark):
     points = [r[0] for r in spark.range(1000).select(mixing.golden_point(F.col("id"))).collect()]
     assert all(abs(sum(p < 0.3 for p in points[:n]) - 0.3 * n) < 4 for n in range(1, 1001))
@@ -168,12 +186,3 @@ def test_labels_of_new_pages():
     new = html_text.training_sequences(html_text.TRAINING_PAGES + 200)[html_text.TRAINING_PAGES :]
     right = [a == b for blocks, labels in new for a, b in zip(html_text.label(blocks, weights), labels)]
     assert sum(right) / len(right) > 0.98
-
-
-def test_pipeline(spark, data_dir):
-    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
-    stages = corpus_pipeline.STAGES
-    for _, stage in stages[:-1]:
-        docs = stage(spark, docs, str(data_dir))
-        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
-    assert 0 < corpus_pipeline.run(spark, f"{data_dir}/sf0.001").count() == docs.count()

@@ -5,7 +5,8 @@ import random
 import xxhash
 from pyspark.sql import functions as F
 
-from eventlens.llm import components, line_dedup, simhash, spotsigs
+from eventlens.llm import line_dedup, simhash, spotsigs
+from eventlens.operators import components
 
 WORDS = "amber brook cedar delta ember field grove harbor island juniper kettle lantern".split()
 
