@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.llm import bpe, line_dedup, mixing, quality, simhash
 from eventlens.session import run_dir
@@ -32,13 +33,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their target weights."""
+    """Repeat or leave out documents so that sources reach their target weights, in an order that mixes them evenly."""
     return mixing.mix_documents(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode the texts, and decode them again to prove that nothing is lost."""
-    return bpe.tokenize_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Encode the texts in the order of the mix, and decode them again to prove that nothing is lost."""
+    # Spark may read files in any order, so a document's place in them travels in front of its id.
+    placed = docs.withColumn("doc_id", F.struct("_metadata.file_name", "_metadata.row_index", "doc_id"))
+    coded = bpe.tokenize_documents(placed, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), with_ids=True)
+    return coded.orderBy("doc_id").withColumn("doc_id", F.col("doc_id.doc_id"))
 
 
 STAGES = [
