@@ -12,8 +12,10 @@ browsers do, up to its end; rows that repeat an id are extracted one by one; fur
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -39,12 +41,33 @@ LANDMARKS = {"nav", "header", "footer", "aside", "form", "article", "main", "sec
 NAMES = re.compile(r"[a-z]+")
 
 
+class Element(NamedTuple):
+    """An open element, with what its path from the root says about the text in it."""
+
+    tag: str
+    known: frozenset[str] = frozenset()
+    marks: tuple[str, ...] = ()
+    parent: str = ""
+
+    def child(self, tag: str, names: list[str]) -> Element:
+        more = {f"name {name}" for name in names}
+        if tag not in INLINE:
+            more.add(f"in {tag}")
+        return Element(
+            tag, self.known if more <= self.known else self.known | more,
+            (*self.marks, tag)[-2:] if tag in LANDMARKS else self.marks, self.parent if tag in INLINE else tag)
+
+    def features(self) -> frozenset[str]:
+        return self.known | {f"marks {' '.join(self.marks)}", f"parent {self.parent}"}
+
+
 class Blocks(HTMLParser):
     """Collects a page's leaf blocks as (text, features of the ancestors, share of the text in links)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.open: list[Element] = []
+        self.counts: Counter[str] = Counter()
         self.found: list[tuple[str, frozenset[str], float]] = []
         self.pieces: list[str] = []
         self.linked = 0
@@ -54,14 +77,15 @@ class Blocks(HTMLParser):
         text = " ".join("".join(self.pieces).split())
         if text:
             if self.ancestors is None:
-                self.ancestors = path_features(self.open)
+                self.ancestors = (self.open[-1] if self.open else Element("")).features()
             self.found.append((text, self.ancestors, self.linked / len(text)))
         self.pieces, self.linked = [], 0
 
     def leave(self, count: int) -> None:
         """Close the open tags from number ``count`` on."""
-        if any(tag not in INLINE for tag, _ in self.open[count:]):
+        if any(element.tag not in INLINE for element in self.open[count:]):
             self.end_block()
+        self.counts.subtract(element.tag for element in self.open[count:])
         del self.open[count:]
         self.ancestors = None
 
@@ -73,35 +97,29 @@ class Blocks(HTMLParser):
         closes = CLOSED_BY_NEXT.get(tag, set()) | ({"p"} if tag in ENDS_PARAGRAPH else set())
         if closes:
             for i in range(len(self.open) - 1, -1, -1):
-                if self.open[i][0] in closes:
+                if self.open[i].tag in closes:
                     self.leave(i)
                     break
-                if self.open[i][0] not in INLINE and self.open[i][0] not in closes:
+                if self.open[i].tag not in INLINE and self.open[i].tag not in closes:
                     break
         if tag not in VOID:
             names = [name for key, value in attrs if key in ("class", "id", "role") and value for name in NAMES.findall(value.lower())]
-            self.open.append((tag, tuple(names)))
+            self.open.append((self.open[-1] if self.open else Element("")).child(tag, names))
+            self.counts[tag] += 1
             self.ancestors = None
 
     def handle_endtag(self, tag: str) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                return self.leave(i)
+        if self.counts[tag]:
+            self.leave(next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i].tag == tag))
 
     def handle_data(self, data: str) -> None:
-        if self.open and self.open[-1][0] in UNSEEN:
+        if self.open and self.open[-1].tag in UNSEEN:
             return
         self.pieces.append(data)
-        if any(tag == "a" for tag, _ in self.open):
+        if self.counts["a"]:
             self.linked += len(data.strip())
 
 
-def path_features(path: list[tuple[str, tuple[str, ...]]]) -> frozenset[str]:
-    marks = [tag for tag, _ in path if tag in LANDMARKS]
-    names = {f"name {name}" for _, own in path for name in own}
-    return frozenset({f"in {tag}" for tag, _ in path if tag not in INLINE} | names | {f"marks {' '.join(marks[-2:])}", f"parent {next((t for t, _ in reversed(path) if t not in INLINE), '')}"})
-
-
 def leaf_blocks(html: str) -> list[tuple[str, frozenset[str], float]]:
     parser = Blocks()
     parser.feed(html)

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import time
 from collections import Counter
 
 import numpy as np
@@ -181,6 +182,17 @@ def test_page_text(spark):
     assert {r.n_chars for r in found if r.page_id == 1} == {len(texts[1])}
 
 
+def test_deep_pages_take_linear_time():
+    def seconds(html):
+        start = time.perf_counter()
+        assert len(html_text.leaf_blocks(html)) == 100_000
+        return time.perf_counter() - start
+
+    # made-up pages whose tags are never closed, or closed without having been opened
+    assert seconds("<a><i>" + "<div class=x>word" * 100_000) < 20
+    assert seconds("<div>" * 1000 + "word</p><br><hr></section>" * 100_000) < 20
+
+
 def test_labels_of_new_pages():
     weights = html_text.trained(html_text.TRAINING_PAGES)
     new = html_text.training_sequences(html_text.TRAINING_PAGES + 200)[html_text.TRAINING_PAGES :]
