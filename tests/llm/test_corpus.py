@@ -198,3 +198,23 @@ def test_labels_of_new_pages():
     new = html_text.training_sequences(html_text.TRAINING_PAGES + 200)[html_text.TRAINING_PAGES :]
     right = [a == b for blocks, labels in new for a, b in zip(html_text.label(blocks, weights), labels)]
     assert sum(right) / len(right) > 0.98
+
+
+def in_order(table):
+    return table.select("*", "_metadata.file_name", "_metadata.row_index").orderBy("file_name", "row_index").collect()
+
+
+def test_pipeline(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
+    stages = corpus_pipeline.STAGES
+    for _, stage in stages[:-1]:
+        docs = stage(spark, docs, str(data_dir))
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+    corpus = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
+    assert 0 < corpus.count() == docs.count()
+    # the ids decode to the texts that the mix wrote, in its order
+    mixed = in_order(spark.read.parquet(os.path.join(os.path.dirname(os.path.dirname(corpus.inputFiles()[0])), "3")))
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for row, source in zip(in_order(corpus), mixed, strict=True):
+        assert row.doc_id == source.doc_id and row.n_tokens == len(row.ids) // 4
+        assert tokenizer.decode(np.frombuffer(row.ids, "<u4").tolist(), skip_special_tokens=False) == source.text
