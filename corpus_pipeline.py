@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventlens.llm import bpe, line_dedup, mixing, quality, simhash
 from eventlens.session import run_dir
@@ -39,10 +38,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode the texts in the order of the mix, and decode them again to prove that nothing is lost."""
-    # Spark may read files in any order, so a document's place in them travels in front of its id.
-    placed = docs.withColumn("doc_id", F.struct("_metadata.file_name", "_metadata.row_index", "doc_id"))
-    coded = bpe.tokenize_documents(placed, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), with_ids=True)
-    return coded.orderBy("doc_id").withColumn("doc_id", F.col("doc_id.doc_id"))
+    # Spark may read files in any order. Sorted before they are encoded, texts are encoded once.
+    ordered = docs.orderBy("_metadata.file_name", "_metadata.row_index")
+    return bpe.tokenize_documents(ordered, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), with_ids=True)
 
 
 STAGES = [
