@@ -196,14 +196,15 @@ def with_probability(rows: DataFrame, words: DataFrame, unseen: float) -> DataFr
 
 def frequent_pairs(pairs: DataFrame, words: DataFrame, unseen: float) -> dict[str, np.ndarray]:
     """The most frequent pairs' keys, with the logarithms of their words' counts and of their probabilities."""
-    most = 1 << 16
-    least, found = most + 1, 0
-    for n, size in sorted(pairs.groupBy(F.least("n", F.lit(most)).alias("n")).count().collect(), reverse=True):
+    # Sixteen steps for each doubling of the count. The last step that would exceed the bound is left out as a whole.
+    step = F.floor(16 * F.log2("n"))
+    least, found = 1 << 16, 0
+    for at, size in sorted(pairs.groupBy(step.alias("step")).count().collect(), reverse=True):
         found += size
         if found > FREQUENT:
             break
-        least = n
-    top = with_probability(pairs.where(F.col("n") >= least), words, unseen).select("previous", "word", "n_word", "p").toArrow()
+        least = at
+    top = with_probability(pairs.where(step >= least), words, unseen).select("previous", "word", "n_word", "p").toArrow()
     keys = pair_keys(top["previous"].to_numpy(), top["word"].to_numpy())
     order = np.argsort(keys)
     logs = lambda values: np.log10(values[order]).astype(np.float32)

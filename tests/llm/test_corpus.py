@@ -133,6 +133,15 @@ def test_rare_words_are_joined(make_docs, monkeypatch):
         assert list(row) == pytest.approx(list(all_sent[row.doc_id]), rel=1e-5)
 
 
+def test_frequent_pairs_are_never_more_than_their_bound(spark, monkeypatch):
+    monkeypatch.setattr(pitman_yor, "FREQUENT", 5)
+    words = spark.range(20).select(F.col("id").alias("word"), F.lit(10).alias("n"), F.lit(0.1).alias("p"), F.lit(0.5).alias("backoff"))
+    for equal, sent in ((20, 0), (3, 3)):
+        counts = F.when(F.col("id") < equal, 1_000_000).otherwise(2)
+        pairs = spark.range(20).select(F.lit(0).cast("long").alias("previous"), F.col("id").alias("word"), counts.alias("n"), F.lit(1.0).alias("own"))
+        assert len(pitman_yor.frequent_pairs(pairs, words, 0.1)["keys"]) == sent
+
+
 def test_templates():
     render = lambda source, **scope: "".join(text for text, _ in chat.body_of(chat.fold_body(chat.parse(source)))(scope, False))
     assert render("{% if a == 'x' and not b %}1{% elif b %}2{% else %}3{% endif %}", a="x", b=False) == "1"
