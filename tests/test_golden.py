@@ -205,9 +205,9 @@ def test_report_layouts(spark):
                                  "window_end timestamp, rank int, url string, cnt bigint")
     (row,) = url_report(urls).collect()
     assert row.report == "++++++++++++++++++\n时间： 2015-05-17 10:05:05.0\nNo1: URL : /a流量 ： 2\n++++++++++++++++++++\n"
-    alerts = spark.createDataFrame([(1, dt.datetime(2019, 5, 21, 9, 27, 24), 3)], "user_id bigint, alert_time timestamp, cnt bigint")
+    alerts = spark.createDataFrame([(4711, dt.datetime(2025, 11, 27, 18, 3, 40), 5)], "user_id bigint, alert_time timestamp, cnt bigint")
     (row,) = login_alert_text(alerts, 2).collect()
-    assert row.message == "用户ID：1  在2秒内登录失败次数过多，请注意！"
+    assert row.message == "用户ID：4711  在2秒内登录失败次数过多，请注意！"
 
 
 def test_report_time_ignores_session_zone(spark):
