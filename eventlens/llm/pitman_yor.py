@@ -5,9 +5,11 @@ customers are their tables, and the parent's tables draw evenly from the vocabul
 Gibbs sweep reseats the customers of all dishes at once, given the tables that everyone else has taken; the
 probabilities are averaged over the sweeps after the first.
 
-Spark counts the pairs of neighbouring words, and a pair is one row however frequent it is. A pair seen once has one
-table, so only the others are reseated. What a pair needs of its restaurant and its dish is joined. To score a text,
-the most frequent pairs (a table of fixed size) are sent to all tasks, and the others are joined.
+Spark counts the pairs of neighbouring words. A pair seen once has one table, so only the others are reseated and
+kept, besides single pairs that texts outside training ask for. A pair of a training text that isn't kept must
+therefore have occurred once, and one of another text never; the same holds for words. To score a text, the most
+frequent words and pairs are sent to all tasks, with a bitmap of the keys of all others that are kept. These tables have
+a fixed size. Only tokens that hit the bitmap are joined.
 
 Defined results: a null text is read as the empty text, whose only token is its end; a word that no training text
 has gets the share kept for unseen words; rows that repeat an id count as one document; an empty table gives an
@@ -16,20 +18,23 @@ empty result. Further columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.texts import text_of
-from eventlens.session import remove_run_dir, run_dir, ship_package
+from eventlens.session import remove_run_dir, run_dir, ship_package, shuffles_removed
 from eventlens.sources.tables import read_table
 
-#: Word pairs whose probabilities are sent to every task, at most; a table of 17 MB.
+#: Words, and pairs of words, whose values are sent to every task, at most; tables of 21 and 13 MB.
 FREQUENT = 1 << 20
+#: Base-2 logarithm of the bits that tell whether a key may be among the others; 8 MB. Once they are full, all keys are joined.
+BITMAP_BITS = 26
 #: No word contains a line break, so it can stand for a text's end, and for what comes before its first word.
 END = b"\n"
 CONCENTRATION = 1.0
@@ -58,7 +63,13 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
 def pair_keys(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
     """One hash for two words' hashes, in order."""
-    return previous * np.int64(0x1E3779B97F4A7C15) ^ word
+    previous = previous.view(np.uint64)
+    return (previous << np.uint64(23) | previous >> np.uint64(41)).view(np.int64) ^ word
+
+
+def pair_key(previous: str, word: str) -> Column:
+    """The same hash as ``pair_keys``, as a column."""
+    return F.shiftleft(previous, 23).bitwiseOR(F.shiftrightunsigned(previous, 41)).bitwiseXOR(F.col(word))
 
 
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
@@ -76,33 +87,57 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 
 
 def _count_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, texts in blocks(batches):
-        hashes, codes, before, _ = tokens(texts)
-        pairs, counts = np.unique(before * len(hashes) + codes, return_counts=True)
+    for batch, texts in blocks(batches):
+        hashes, codes, before, text = tokens(texts)
+        asks = ~batch.column("training").to_numpy(zero_copy_only=False)[text]
+        # the last bit tells whether a text outside training asks
+        pairs, counts = np.unique((before * len(hashes) + codes) * 2 + asks, return_counts=True)
+        of_words = np.bincount(codes * 2 + asks, minlength=2 * len(hashes))
+        words = np.flatnonzero(of_words)
+        asked = np.r_[pairs, words] % 2 == 1
+        pairs, no_previous = pairs // 2, np.repeat([False, True], [len(pairs), len(words)])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes[pairs // len(hashes)]), pa.array(hashes[pairs % len(hashes)]), pa.array(counts)], ["previous", "word", "n"]
+            [
+                pa.array(np.r_[hashes[pairs // len(hashes)], np.zeros(len(words), np.int64)], mask=no_previous),
+                pa.array(np.r_[hashes[pairs % len(hashes)], hashes[words // 2]]),
+                pa.array(np.where(asked, 0, np.r_[counts, of_words[words]])), pa.array(asked),
+            ],
+            ["previous", "word", "n", "asked"],
         )
 
 
-def count_pairs(docs: DataFrame) -> DataFrame:
-    """How often the texts have each word after each other word."""
-    return docs.mapInArrow(_count_block, "previous long, word long, n long").groupBy("previous", "word").agg(F.sum("n").alias("n"))
+def count_tokens(texts: DataFrame) -> DataFrame:
+    """How often the training texts have each word (``previous`` is null), and each word after each other word.
+
+    Of pairs, those are left out that occur once and that no text outside training has (``asked``).
+    """
+    counts = texts.mapInArrow(_count_block, "previous long, word long, n long, asked boolean").groupBy("previous", "word")
+    return counts.agg(F.sum("n").alias("n"), F.bool_or("asked").alias("asked")).where("n > 1 OR n = 1 AND (asked OR previous IS NULL)")
+
+
+def uniform(keys: np.ndarray, draw: int) -> np.ndarray:
+    """A number from 0 to 1 for each key and draw, the same wherever and however often it is asked for."""
+    mixed = keys.view(np.uint64) + np.uint64(draw * 0x9E3779B97F4A7C15 % 2**64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ mixed >> np.uint64(shift)) * np.uint64(factor)
+    return (mixed >> np.uint64(11)) / 2**53
 
 
-def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+def seat(keys: np.ndarray, customers: np.ndarray, opening: np.ndarray, discount: float, sweep: int) -> np.ndarray:
     """Draw the number of tables that each party of ``customers`` takes.
 
     A customer opens a table with weight ``opening`` and joins one with the number of those seated, less
-    ``discount`` for each table. After the first customers, a party is seated in groups that double.
+    ``discount`` for each table. After the first customers, a party is seated in groups that double. A group opens
+    as many tables as expected, rounded up or down at random.
     """
     tables = np.minimum(customers, 1)
-    seated, live = 1, np.flatnonzero(customers > 1)
+    seated, live, draw = 1, np.flatnonzero(customers > 1), sweep << 8
     while len(live):
         group = 1 if seated < ONE_BY_ONE else seated
         coming = np.minimum(customers[live] - seated, group)
         joining = seated + (coming - 1) / 2 - discount * tables[live]
-        tables[live] += rng.binomial(coming, opening[live] / (opening[live] + joining))
-        seated += group
+        tables[live] += np.floor(coming * opening[live] / (opening[live] + joining) + uniform(keys[live], draw)).astype(np.int64)
+        seated, draw = seated + group, draw + 1
         live = live[customers[live] > seated]
     return tables
 
@@ -114,11 +149,7 @@ def reseat(rows: DataFrame, keys: list[str], customers: str, tables: str, discou
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             key = pair_keys(*(batch.column(k).to_numpy() for k in (keys[0], keys[-1])))
-            # in the order of the keys, so that the order of arrival doesn't matter
-            order = np.argsort(key)
-            rng = np.random.default_rng([int(key.view(np.uint64).sum()), sweep])
-            drawn = np.empty(len(key), np.int64)
-            drawn[order] = seat(batch.column(customers).to_numpy()[order], batch.column("opening").to_numpy()[order], discount, rng)
+            drawn = seat(key, batch.column(customers).to_numpy(), batch.column("opening").to_numpy(), discount, sweep)
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + [pa.array(drawn)], [*kept, tables])
 
     types = {f.name: f.dataType.simpleString() for f in rows.schema}
@@ -130,27 +161,70 @@ def _discount(once: int, twice: int) -> float:
     return min(0.95, max(0.1, once / max(once + 2 * twice, 1)))
 
 
-def learn(pairs: DataFrame, out: str) -> tuple[dict, DataFrame, DataFrame]:
-    """Fit the model to counted pairs, with tables in the folder ``out``.
+def least_frequent(rows: DataFrame) -> int:
+    """The count ``n`` from which on rows are frequent, so that at most ``FREQUENT`` are."""
+    # Sixteen steps for each doubling of the count. The last step that would exceed the bound is left out as a whole.
+    step = F.floor(16 * F.log2("n"))
+    least, found = None, 0
+    for _, n, size in sorted(rows.groupBy(step.alias("step")).agg(F.min("n"), F.count("*")).collect(), reverse=True):
+        found += size
+        if found > FREQUENT:
+            break
+        least = n
+    return least or 1 << 62
+
+
+def with_words(pairs: DataFrame, previous: DataFrame, word: DataFrame) -> DataFrame:
+    """Join to pairs what two tables hold of their words, the frequent of which are sent to all tasks."""
+    def joined(rows: DataFrame, pick) -> DataFrame:
+        return rows.join(pick(previous), "previous").join(pick(word), "word")
+
+    frequent = joined(pairs.where("common"), lambda t: F.broadcast(t.where("frequent").drop("frequent")))
+    return frequent.unionByName(joined(pairs.where("NOT common"), lambda t: t.drop("frequent")))
+
+
+def learn(counts: DataFrame, out: str) -> tuple[dict, DataFrame, DataFrame]:
+    """Fit the model to counted words and pairs, with tables in the folder ``out``.
 
     Returns what all words share; per word its count ``n``, its probability ``p`` in the parent and the share ``backoff``
-    that its restaurant leaves to the parent; and per pair the customers ``own`` that speak for it in its restaurant.
+    that its restaurant leaves to the parent; and per kept pair its ``key`` and the probability ``p`` of its word.
     """
-    spark, once = pairs.sparkSession, F.count_if(F.col("n") == 1)
+    spark = counts.sparkSession
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{out}/{name}")
         return spark.read.parquet(f"{out}/{name}")
 
-    # Every word also comes before one, if only before a text's end, so each has a restaurant with as many customers.
-    dishes = pairs.groupBy("word").agg(F.sum("n").alias("n"), F.count("*").alias("in_parent"), once.alias("once_served"))
-    restaurants = pairs.groupBy(F.col("previous").alias("word")).agg(F.count("*").alias("tables"), once.alias("once_serving"))
+    vocabulary = counts.where("previous IS NULL").drop("previous")
+    least = least_frequent(vocabulary)
+    vocabulary = vocabulary.withColumn("frequent", F.col("n") >= least)
+    frequent = vocabulary.where("frequent").select("word", F.lit(True).alias("is_common"))
+    pairs = counts.where("previous IS NOT NULL").join(F.broadcast(frequent), "word", "left").join(
+        F.broadcast(frequent.select(F.col("word").alias("previous"), F.lit(True).alias("follows_common"))), "previous", "left"
+    )
+    pairs = stored(pairs.select("previous", "word", "n", (F.col("is_common").isNotNull() & F.col("follows_common").isNotNull()).alias("common")), "pairs")
     zero = F.lit(0.0)
-    words = stored(dishes.join(restaurants, "word").select("*", F.lit(1).cast("long").alias("parent_tables"), zero.alias("sum_tables"), zero.alias("sum_p")), "words-0")
     parties = pairs.where("n > 1").select("*", zero.alias("sum_own_tables"), F.lit(1).cast("long").alias("own_tables"))
-    single, double = pairs.agg(once, F.count_if(F.col("n") == 2)).first()
-    v, n, once_seen, twice_seen = (x or 0 for x in words.agg(F.count("*"), F.sum("n"), once, F.count_if(F.col("n") == 2)).first())
-    discount, top_discount = _discount(single, double), _discount(once_seen, twice_seen)
+
+    def with_tables(words: DataFrame) -> DataFrame:
+        """Add the tables that parties take of each word's dish (``in_parent``) and in its restaurant (``tables``)."""
+        none = F.lit(0).cast("long")
+        both = parties.select("word", F.col("n").alias("n_served"), F.col("own_tables").alias("served"), none.alias("n_serving"), none.alias("serving")).unionByName(
+            parties.select(F.col("previous").alias("word"), none.alias("n_served"), none.alias("served"), F.col("n").alias("n_serving"), F.col("own_tables").alias("serving"))
+        )
+        sums = ["n_served", "served", "n_serving", "serving"]
+        joined = words.join(both.groupBy("word").agg(*[F.sum(c).alias(c) for c in sums]), "word", "left").fillna(0, sums)
+        # Every word also comes before one, if only before a text's end, so its restaurant has as many customers.
+        return joined.withColumns({
+            "in_parent": F.col("n") - F.col("n_served") + F.col("served"), "tables": F.col("n") - F.col("n_serving") + F.col("serving"),
+        }).drop(*sums)
+
+    v, n, once_seen, twice_seen = (x or 0 for x in vocabulary.agg(F.count("*"), F.sum("n"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
+    repeated, double = (x or 0 for x in parties.agg(F.sum("n"), F.count_if(F.col("n") == 2)).first())
+    discount, top_discount = _discount(n - repeated, double), _discount(once_seen, twice_seen)
+    words = vocabulary.select("*", F.lit(1).cast("long").alias("parent_tables"), zero.alias("sum_tables"), zero.alias("sum_p"))
+    words = stored(with_tables(words), "words-0")
+    sum_unseen = 0.0
 
     for sweep in range(SWEEPS):
         customers, top_tables = (x or 0 for x in words.agg(F.sum("in_parent"), F.sum("parent_tables")).first())
@@ -158,57 +232,58 @@ def learn(pairs: DataFrame, out: str) -> tuple[dict, DataFrame, DataFrame]:
         fresh = drawn_anew * (1 - UNSEEN_SHARE) / max(v, 1)
         p = (F.col("in_parent") - top_discount * F.col("parent_tables") + fresh) / (CONCENTRATION + customers)
         if sweep >= BURN_IN:
+            sum_unseen += drawn_anew * UNSEEN_SHARE / (CONCENTRATION + customers)
             words = words.withColumns({"sum_tables": F.col("sum_tables") + F.col("tables"), "sum_p": F.col("sum_p") + p})
             parties = parties.withColumn("sum_own_tables", F.col("sum_own_tables") + F.col("own_tables"))
         if sweep == SWEEPS - 1:
             break
-        serving = words.select(F.col("word").alias("previous"), (CONCENTRATION + discount * F.col("tables")).alias("weight"))
-        coming = parties.join(serving, "previous").join(words.select("word", p.alias("p")), "word").withColumn("opening", F.col("weight") * F.col("p")).drop("weight", "p")
+        serving = words.select(F.col("word").alias("previous"), "frequent", (CONCENTRATION + discount * F.col("tables")).alias("weight"))
+        coming = with_words(parties, serving, words.select("word", "frequent", p.alias("p"))).withColumn("opening", F.col("weight") * F.col("p")).drop("weight", "p")
         parties = stored(reseat(coming, ["previous", "word"], "n", "own_tables", discount, sweep), f"parties-{sweep + 1}")
-        served = parties.groupBy("word").agg(F.sum("own_tables").alias("more_served"))
-        serving = parties.groupBy(F.col("previous").alias("word")).agg(F.sum("own_tables").alias("more_serving"))
-        total = lambda known, more: F.col(known) + F.coalesce(more, F.lit(0))
-        seated = words.join(served, "word", "left").join(serving, "word", "left").withColumns({
-            "in_parent": total("once_served", "more_served"), "tables": total("once_serving", "more_serving"), "opening": F.lit(fresh),
-        }).drop("more_served", "more_serving")
+        seated = with_tables(words.drop("in_parent", "tables")).withColumn("opening", F.lit(fresh))
         words = stored(reseat(seated, ["word"], "in_parent", "parent_tables", top_discount, sweep), f"words-{sweep + 1}")
         for name in [f"words-{sweep}"] + [f"parties-{sweep}"] * (sweep > 0):
             remove_run_dir(spark, f"{out}/{name}")
 
     averaged = SWEEPS - BURN_IN
     backoff = (CONCENTRATION + discount * F.col("sum_tables") / averaged) / (CONCENTRATION + F.col("n"))
-    own = parties.select("previous", "word", "n", (F.col("n") - discount * F.col("sum_own_tables") / averaged).alias("own"))
-    world = {"vocabulary": v, "tokens": n, "unseen": drawn_anew * UNSEEN_SHARE / (CONCENTRATION + customers)}
-    return (
-        world, stored(words.select("word", "n", (F.col("sum_p") / averaged).alias("p"), backoff.alias("backoff")), "model"),
-        own.unionByName(pairs.where("n = 1").select("previous", "word", "n", F.lit(1 - discount).alias("own"))),
-    )
-
-
-def with_probability(rows: DataFrame, words: DataFrame, unseen: float) -> DataFrame:
-    """Add to pairs with their ``own`` customers the word's count ``n_word`` and its probability ``p`` after the previous one."""
-    dishes = words.select("word", F.col("n").alias("n_word"), F.col("p").alias("p_parent"))
-    restaurants = words.select(F.col("word").alias("previous"), F.col("n").alias("n_previous"), "backoff")
-    own = F.coalesce("own", F.lit(0.0)) / (CONCENTRATION + F.coalesce("n_previous", F.lit(0)))
-    p = own + F.coalesce("backoff", F.lit(1.0)) * F.coalesce("p_parent", F.lit(unseen))
-    return rows.join(dishes, "word", "left").join(restaurants, "previous", "left").withColumn("p", p)
-
-
-def frequent_pairs(pairs: DataFrame, words: DataFrame, unseen: float) -> dict[str, np.ndarray]:
-    """The most frequent pairs' keys, with the logarithms of their words' counts and of their probabilities."""
-    # Sixteen steps for each doubling of the count. The last step that would exceed the bound is left out as a whole.
-    step = F.floor(16 * F.log2("n"))
-    least, found = 1 << 16, 0
-    for at, size in sorted(pairs.groupBy(step.alias("step")).count().collect(), reverse=True):
-        found += size
-        if found > FREQUENT:
-            break
-        least = at
-    top = with_probability(pairs.where(step >= least), words, unseen).select("previous", "word", "n_word", "p").toArrow()
-    keys = pair_keys(top["previous"].to_numpy(), top["word"].to_numpy())
-    order = np.argsort(keys)
-    logs = lambda values: np.log10(values[order]).astype(np.float32)
-    return {"keys": keys[order], "log_n": logs(top["n_word"].to_numpy() + 1), "log_p": logs(top["p"].to_numpy())}
+    words = stored(words.select("word", "n", "asked", "frequent", (F.col("sum_p") / averaged).alias("p"), backoff.alias("backoff")), "model")
+    own = parties.select("previous", "word", "n", "common", (F.col("n") - discount * F.col("sum_own_tables") / averaged).alias("own"))
+    own = own.unionByName(pairs.where("n = 1").withColumn("own", F.lit(1 - discount)))
+    restaurants = words.select(F.col("word").alias("previous"), "frequent", F.col("n").alias("n_previous"), "backoff")
+    likely = F.col("own") / (CONCENTRATION + F.col("n_previous")) + F.col("backoff") * F.col("p")
+    known = with_words(own, restaurants, words.select("word", "frequent", "p"))
+    once = words.where("n = 1").agg(F.max("p"), F.max("backoff")).first()
+    world = {
+        "vocabulary": v, "tokens": n, "unseen": sum_unseen / averaged, "own_once": 1 - discount,
+        # words seen once all have one table
+        "p_once": once[0] or 0.0, "backoff_once": once[1] or 0.0,
+    }
+    return world, words, stored(known.select(pair_key("previous", "word").alias("key"), "n", "common", likely.cast("float").alias("p")), "known-pairs")
+
+
+def shared_table(frequent: DataFrame, others: DataFrame) -> dict[str, np.ndarray]:
+    """The frequent rows' columns in the order of their ``key``, and a bitmap (``others``) of the other rows' keys."""
+    table = frequent.toArrow()
+    order = np.argsort(table["key"].to_numpy())
+    place = F.shiftrightunsigned("key", 64 - BITMAP_BITS)
+    bit = F.expr("shiftleft(1L, CAST(place & 63 AS INT))")
+    marks = others.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bitmap = np.zeros(1 << BITMAP_BITS - 6, np.int64)
+    bitmap[marks["at"].to_numpy()] = marks["bits"].to_numpy()
+    return {name: table[name].to_numpy()[order] for name in table.column_names} | {"others": bitmap.view(np.uint64)}
+
+
+def find(table: dict[str, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each key its row in the table, whether it has one, and whether it may be among the others."""
+    if len(table["key"]):
+        at = np.minimum(np.searchsorted(table["key"], keys), len(table["key"]) - 1)
+        found = table["key"][at] == keys
+    else:
+        at, found = np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    place = keys.view(np.uint64) >> np.uint64(64 - BITMAP_BITS)
+    marked = table["others"][place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) == 1
+    return at, found, marked & ~found
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -220,51 +295,92 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     spark, out = docs.sparkSession, run_dir(docs.sparkSession, "language-model")
     ship_package(spark)
     texts = docs.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    count_pairs(texts.where("training").select("text")).write.parquet(f"{out}/pairs")
-    world, words, pairs = learn(spark.read.parquet(f"{out}/pairs"), out)
-    shared = spark.sparkContext.broadcast(frequent_pairs(pairs, words, world["unseen"]))
+    with shuffles_removed(spark):
+        count_tokens(texts.select("text", "training")).write.parquet(f"{out}/counts")
+        world, words, pairs = learn(spark.read.parquet(f"{out}/counts"), out)
+        least = least_frequent(pairs)
+        rare_pairs = pairs.where(F.col("n") < least)
+        shared = spark.sparkContext.broadcast((
+            shared_table(
+                words.where("frequent").select(F.col("word").alias("key"), F.col("n").cast("float").alias("n"), F.col("p").cast("float").alias("p"), F.col("backoff").cast("float").alias("backoff")),
+                words.where("NOT frequent AND (n > 1 OR asked)").select(F.col("word").alias("key")),
+            ),
+            shared_table(pairs.where(F.col("n") >= least).select("key", "p"), rare_pairs),
+        ))
+        id_type = texts.schema["doc_id"].dataType.simpleString()
+        texts.mapInArrow(
+            look_up(shared, world),
+            f"doc_id {id_type}, training boolean, n_tokens long, n_known long, base double, score double, "
+            "key array<long>, otherwise array<float>, previous array<long>, word array<long>",
+        ).write.parquet(f"{out}/texts")
+
+    found = spark.read.parquet(f"{out}/texts")
+    nothing = F.lit(0).cast("long")
+    of_pairs = found.select("doc_id", F.explode(F.arrays_zip("key", "otherwise")).alias("of")).select("doc_id", "of.*")
+    of_pairs = of_pairs.join(rare_pairs.where("common").select("key", "p"), "key", "left").select(
+        "doc_id", nothing.alias("n_tokens"), nothing.alias("n_known"), F.lit(0.0).alias("base"), F.log10(F.coalesce("p", "otherwise")).alias("score")
+    )
+    of_words = found.select("doc_id", "training", F.explode(F.arrays_zip("previous", "word")).alias("of")).select("doc_id", "training", "of.*")
+    dishes = words.select("word", F.col("n").alias("n_word"), F.col("p").alias("p_parent"))
+    restaurants = words.select(F.col("word").alias("previous"), F.col("n").alias("n_previous"), "backoff")
+    own = F.when(F.col("training"), world["own_once"]).otherwise(0.0) / (CONCENTRATION + F.coalesce("n_previous", F.lit(0)))
+    p = own + F.coalesce("backoff", F.lit(1.0)) * F.coalesce("p_parent", F.lit(world["unseen"]))
+    of_words = (
+        of_words.withColumn("key", pair_key("previous", "word")).join(pairs.where("NOT common").select("key", "p"), "key", "left")
+        .join(dishes, "word", "left").join(restaurants, "previous", "left")
+        .select("doc_id", nothing.alias("n_tokens"), F.col("n_word").isNotNull().cast("long").alias("n_known"),
+                F.log10(F.coalesce("n_word", F.lit(0)) + 1).alias("base"), F.log10(F.coalesce("p", p)).alias("score"))
+    )
+    sums = found.select("doc_id", "n_tokens", "n_known", "base", "score").unionByName(of_pairs).unionByName(of_words)
+    return sums.groupBy("doc_id").agg(
+        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(int(world["tokens"])).cast("long").alias("train_tokens"),
+        (F.sum("base") - F.sum("n_tokens") * float(np.log10(world["tokens"] + world["vocabulary"] + 1))).alias("base_score"),
+        F.sum("score").alias("score"),
+    )
+
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        last = max(len(known["keys"]) - 1, 0)
+def look_up(shared: Broadcast, world: dict) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Add up what the shared tables tell of each text's tokens, and list the other tokens.
+
+    A token is listed by its pair's ``key``, with its probability if the pair isn't kept, or by its two words.
+    """
+    def per_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, pairs = shared.value
         for batch, block in blocks(batches):
             hashes, codes, before, text = tokens(block)
-            pairs, token = np.unique(before * len(hashes) + codes, return_inverse=True)
-            keys = pair_keys(hashes[pairs // len(hashes)], hashes[pairs % len(hashes)])
-            at = np.minimum(np.searchsorted(known["keys"], keys), last)
-            found = known["keys"][at] == keys if len(known["keys"]) else np.zeros(len(keys), bool)
-            is_known = found[token]
-            pair, where = at[token[is_known]], text[is_known]
-            size = len(block)
-            sums = [np.bincount(where, known[logs][pair], size).astype(float) for logs in ("log_n", "log_p")]
-            rest = ~is_known
-            offsets = pa.array(np.r_[0, np.cumsum(np.bincount(text[rest], minlength=size))].astype(np.int32))
+            size, trained = len(block), batch.column("training").to_numpy(zero_copy_only=False)[text]
+            at, found, unsure = find(words, hashes)
+
+            def value(name: str, code: np.ndarray, once: float, never: float) -> np.ndarray:
+                of_word = np.where(found, words[name][at], np.nan) if len(words["key"]) else np.full(len(hashes), np.nan)
+                return np.where(found[code], of_word[code], np.where(trained, once, never))
+
+            n = value("n", codes, 1, 0)
+            own = np.where(trained, world["own_once"], 0) / (CONCENTRATION + value("n", before, 1, 0))
+            p = own + value("backoff", before, world["backoff_once"], 1) * value("p", codes, world["p_once"], world["unseen"])
+            by_words = unsure[codes] | unsure[before]
+            keys = pair_keys(hashes[before], hashes[codes])
+            pair, frequent, by_key = find(pairs, keys)
+            if len(pairs["key"]):
+                p = np.where(frequent, pairs["p"][pair], p)
+            by_key &= ~by_words
+            total = lambda values, where: np.bincount(text[where], values[where], size)
+
+            def listed(values: np.ndarray, where: np.ndarray) -> pa.Array:
+                ends = np.cumsum(np.bincount(text[where], minlength=size))
+                return pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(values[where]))
+
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.bincount(text, minlength=size)), pa.array(np.bincount(where, minlength=size)), *map(pa.array, sums),
-                 *(pa.ListArray.from_arrays(offsets, pa.array(hashes[c[rest]])) for c in (before, codes))],
-                ["doc_id", "n_tokens", "n_known", "base", "score", "before", "words"],
+                [
+                    batch.column("doc_id"), batch.column("training"), pa.array(np.bincount(text, minlength=size)),
+                    pa.array(total(n > 0, ~by_words).astype(np.int64)), pa.array(total(np.log10(n + 1), ~by_words)),
+                    pa.array(total(np.log10(p), ~(by_words | by_key))), listed(keys, by_key), listed(p.astype(np.float32), by_key),
+                    listed(hashes[before], by_words), listed(hashes[codes], by_words),
+                ],
+                ["doc_id", "training", "n_tokens", "n_known", "base", "score", "key", "otherwise", "previous", "word"],
             )
 
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    looked_up = texts.select("doc_id", "text").mapInArrow(
-        look_up, f"doc_id {id_type}, n_tokens long, n_known long, base double, score double, before array<long>, words array<long>"
-    )
-    # The sums over a text's frequent pairs travel with its first other pair.
-    first = F.coalesce(F.col("place"), F.lit(0)) == 0
-    others = looked_up.select(
-        "doc_id", F.struct("n_tokens", "n_known", "base", "score").alias("sums"), F.posexplode_outer(F.arrays_zip("before", "words")).alias("place", "other")
-    ).select("doc_id", F.when(first, F.col("sums")).alias("sums"), F.col("place").isNotNull().alias("is_word"),
-             *[F.coalesce(f"other.{c}", F.xxhash64("doc_id")).alias(name) for c, name in (("before", "previous"), ("words", "word"))])
-    joined = with_probability(others.join(pairs.drop("n"), ["previous", "word"], "left"), words, world["unseen"])
-    word_sum = lambda value: F.coalesce(F.sum(F.when(F.col("is_word"), value)), F.lit(0.0))
-    n_tokens = F.sum("sums.n_tokens")
-    return joined.groupBy("doc_id").agg(
-        n_tokens.alias("n_tokens"),
-        (F.sum("sums.n_known") + F.count_if(F.col("is_word") & F.col("n_word").isNotNull())).alias("n_known"),
-        F.lit(int(world["tokens"])).cast("long").alias("train_tokens"),
-        (F.sum("sums.base") + word_sum(F.log10(F.coalesce("n_word", F.lit(0)) + 1)) - n_tokens * float(np.log10(world["tokens"] + world["vocabulary"] + 1))).alias("base_score"),
-        (F.sum("sums.score") + word_sum(F.log10("p"))).alias("score"),
-    )
+    return per_text
 
 
 def is_held_out(id_col: str = "doc_id") -> Column:

@@ -135,11 +135,25 @@ def test_rare_words_are_joined(make_docs, monkeypatch):
 
 def test_frequent_pairs_are_never_more_than_their_bound(spark, monkeypatch):
     monkeypatch.setattr(pitman_yor, "FREQUENT", 5)
-    words = spark.range(20).select(F.col("id").alias("word"), F.lit(10).alias("n"), F.lit(0.1).alias("p"), F.lit(0.5).alias("backoff"))
     for equal, sent in ((20, 0), (3, 3)):
-        counts = F.when(F.col("id") < equal, 1_000_000).otherwise(2)
-        pairs = spark.range(20).select(F.lit(0).cast("long").alias("previous"), F.col("id").alias("word"), counts.alias("n"), F.lit(1.0).alias("own"))
-        assert len(pitman_yor.frequent_pairs(pairs, words, 0.1)["keys"]) == sent
+        pairs = spark.range(20).select(F.when(F.col("id") < equal, 1_000_000).otherwise(2).alias("n"))
+        assert pairs.where(F.col("n") >= pitman_yor.least_frequent(pairs)).count() == sent
+
+
+@pytest.mark.parametrize("frequent", [3, 1 << 20])
+def test_probabilities_after_each_word_add_up_to_one(spark, scratch, monkeypatch, frequent):
+    monkeypatch.setattr(pitman_yor, "FREQUENT", frequent)
+    texts = [f"the w{i % 9} of w{i % 5} only{i}" for i in range(60)]
+    # Every text also asks, so that pairs seen once are kept.
+    rows = spark.createDataFrame([(text, training) for text in texts for training in (True, False)], "text string, training boolean")
+    pitman_yor.count_tokens(rows).write.parquet(f"{scratch}/counts")
+    world, words, pairs = pitman_yor.learn(spark.read.parquet(f"{scratch}/counts"), scratch)
+    kept, words = {r.key: r.p for r in pairs.collect()}, words.collect()
+    assert len(words) == world["vocabulary"] == 2 + 9 + 60 + 1 and sum(r.n for r in words) == world["tokens"] == 60 * 6
+    hashes = np.array([r.word for r in words])
+    for previous in words:
+        after = [kept.get(int(key), previous.backoff * r.p) for key, r in zip(pitman_yor.pair_keys(np.full(len(hashes), previous.word), hashes), words)]
+        assert sum(after) + previous.backoff * world["unseen"] == pytest.approx(1, abs=1e-5)
 
 
 def test_templates():
