@@ -24,6 +24,8 @@ MIN_SITES = 3
 SKETCH_BITS = 12
 MARGIN = 0.06
 LINE_KEY = ["line_hash", "line_check"]
+#: Parts into which the rows of each line are split when its copies are looked for.
+PARTS = 32
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
@@ -63,8 +65,11 @@ def removed_lines(
                 F.struct("doc_id", "text_hash", "line_no").alias("place"))
         .checkpoint()
     )
+    # A line may be in every document, so its rows are dealt to several tasks, each with a copy of what is known of it.
+    found = boilerplate_lines(lines, min_sites).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    parted = lines.withColumn("part", F.pmod(F.hash("place"), F.lit(PARTS)))
     return (
-        lines.join(boilerplate_lines(lines, min_sites), LINE_KEY).where("NOT (place <=> first_place)")
+        parted.join(found, [*LINE_KEY, "part"]).where("NOT (place <=> first_place)")
         .groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_version")).agg(F.collect_set("line_no").alias("_removed"))
     )
 

@@ -3,6 +3,8 @@
 import hashlib
 import math
 import os
+import random
+import re
 import time
 from collections import Counter
 
@@ -24,6 +26,18 @@ def test_measures():
     assert quality.measure("x x x x") == (4, 4, 0, 0, 4)
 
 
+def test_measures_equal_a_plain_version():
+    rng = random.Random(2)
+    for _ in range(300):
+        text = "".join(rng.choices(["a", "b", "é#", "\u00a0", "|"], k=1)[0] + rng.choice([" ", "\n", "\t", " \n", ""]) for _ in range(rng.randrange(40)))
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+        repeated = {i + k for i, window in enumerate(windows) if windows.count(window) > 1 for k in range(3)}
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        again = sum(line in lines[:i] for i, line in enumerate(lines))
+        assert quality.measure(text) == (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), again, len(repeated))
+
+
 def test_hosts_are_judged_by_their_record(make_docs):
     junk = PROSE.replace(" stands", " *** stands")
     rows = [(i, f"{PROSE} {i}", "good") for i in range(60)] + [(100 + i, f"{junk} {i}", "bad") for i in range(60)]

@@ -89,6 +89,23 @@ def test_lines_on_a_hundred_sites(make_docs):
     assert left[0] == "own 0\nshared by all\nhalf 0" and all(left[i] == f"own {i}\nhalf {i % 2}" for i in range(1, 300))
 
 
+def test_line_removal_equals_a_plain_version(make_docs):
+    rng = random.Random(11)
+    lines = [f"made-up line {i}" for i in range(25)] + ["", "  ", "é\u3000"]
+    # The first line is in every document, and so on every site.
+    rows = [(i, "\n".join(["same everywhere", *rng.choices(lines, k=rng.randrange(6))]), rng.choice(["a", "b", "c", "d", None])) for i in range(60)]
+    trimmed = lambda line: line.strip(line_dedup.WHITE_SPACE)
+    sites, first = {}, {}
+    for i, text, site in rows:
+        for k, line in enumerate(map(trimmed, text.split("\n"))):
+            sites.setdefault(line, set()).add(site)
+            first.setdefault(line, (i, k))
+    for least in (3, 5):
+        stays = lambda i, k, line: not line or len(sites[line]) < least or first[line] == (i, k)
+        want = {i: "\n".join(line for k, line in enumerate(text.split("\n")) if stays(i, k, trimmed(line))) for i, text, _ in rows}
+        assert {r.doc_id: r.text for r in line_dedup.clean_lines(make_docs(rows), min_sites=least).collect()} == want
+
+
 def test_spot_signatures(spark, odd_docs):
     rng = random.Random(3)
     text = " ".join(f"the {rng.choice(WORDS)} {rng.choice(WORDS)} {rng.choice(WORDS)}" for _ in range(80))
