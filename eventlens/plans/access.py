@@ -9,7 +9,7 @@ from eventlens.functions.parsing import ACCESS_COLUMNS, access_log_fields, parse
 from eventlens.functions.reports import url_report as render_url_report
 from eventlens.functions.times import duration_micros, floor_micros, micros, utc_day
 from eventlens.operators.topn import top_n
-from eventlens.operators.windows import sliding_window_counts
+from eventlens.operators.windows import sliding_window_counts, sliding_window_totals
 from eventlens.session import run_dir
 from eventlens.sources.sinks import write_results
 from eventlens.sources.tables import read_lines, read_table
@@ -83,15 +83,9 @@ def top_client_ips(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 
 
 def site_traffic_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Requests and distinct client addresses in every sliding window.
-
-    Addresses are counted per (window, ip) first -- the same pane fan-out as the URL counts --
-    so the distinct count is a plain count of groups and no window gathers its addresses in
-    one task.
-    """
-    per_ip = sliding_window_counts(parse_access_log(spark, folder), ["ip"], "event_time", **URL_WINDOW)
-    return per_ip.groupBy("window_end").agg(
-        F.sum("cnt").cast("long").alias("hits"), F.count(F.lit(1)).alias("ips"))
+    """Requests and distinct client addresses in every sliding window."""
+    totals = sliding_window_totals(parse_access_log(spark, folder), "ip", "event_time", **URL_WINDOW)
+    return totals.select("window_end", F.col("rows").alias("hits"), F.col("keys").alias("ips"))
 
 
 def hot_urls_daily(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
