@@ -9,7 +9,7 @@ from eventlens.functions.parsing import ACCESS_COLUMNS, access_log_fields, parse
 from eventlens.functions.reports import url_report as render_url_report
 from eventlens.functions.times import duration_micros, floor_micros, micros, utc_day
 from eventlens.operators.topn import top_n
-from eventlens.operators.windows import sliding_window_counts, sliding_window_totals
+from eventlens.operators.windows import sliding_window_counts, sliding_window_totals, top_in_windows
 from eventlens.session import run_dir
 from eventlens.sources.sinks import write_results
 from eventlens.sources.tables import read_lines, read_table
@@ -47,8 +47,7 @@ def hot_urls_from(requests: DataFrame, n: int = 5, size=URL_WINDOW["size"], slid
 
     Any method counts and a URL is its exact text, query string included.
     """
-    counts = sliding_window_counts(requests, ["url"], "event_time", size, slide)
-    return top_n(counts, ["window_end"], ["url"], n).select("window_end", "rank", "url", "cnt")
+    return top_in_windows(requests, "url", n, "event_time", size, slide)
 
 
 def hot_urls_from_log(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
@@ -78,8 +77,7 @@ def url_window_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_client_ips(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The busiest client addresses per sliding window, to spot crawlers."""
-    counts = sliding_window_counts(parse_access_log(spark, folder), ["ip"], "event_time", **URL_WINDOW)
-    return top_n(counts, ["window_end"], ["ip"], n).select("window_end", "rank", "ip", "cnt")
+    return top_in_windows(parse_access_log(spark, folder), "ip", n, "event_time", **URL_WINDOW)
 
 
 def site_traffic_counts(spark: SparkSession, folder: str) -> DataFrame:
