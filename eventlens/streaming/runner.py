@@ -52,6 +52,8 @@ def run_replay(replay: TableReplay, starters: list[Callable[[], StreamingQuery]]
         try:
             for q in queries:
                 q.processAllAvailable()
+                # A query that was just looking for files may have missed the last ones of the query before it.
+                q.processAllAvailable()
         finally:
             for q in queries:
                 q.stop()

@@ -2,13 +2,16 @@
 order timeouts, with ``applyInPandasWithState`` and event-time timeouts.
 
 Rows of one micro-batch arrive unordered, and a later batch may still bring rows that precede
-some of them in ``(event time, seq)`` order. Each key therefore buffers its rows until the
+some of them in ``(event time, seq)`` order. Rows are therefore buffered until the
 watermark passes them: rows at or before the watermark can no longer be preceded by a row
-that is not late, so they are released in order and fed to the rule together with the rule's
-own deadlines that fall due. The key's single event-time timeout is set to its earliest
-buffered row or pending deadline, so an idle key is woken exactly when something becomes due.
-Buffered rows are kept as Arrow columns, a rule's own memory as a small
-JSON document, and both are removed once a key has nothing pending.
+that is not late, so they are released in order and fed to their key's rule together with the rule's
+own deadlines that fall due.
+
+Keys are dealt to ``GROUPS`` groups by their hash, and a group's keys share one entry of state: calling Python
+costs far more than a row, and most keys have only a few rows in a batch. The group's event-time timeout
+is set to its earliest buffered row or pending deadline, so it is woken exactly when something becomes due.
+Buffered rows are kept as Arrow columns, what the rules remember of each key as a small
+JSON document, and both are removed once a group has nothing pending.
 
 Rules that only look at some events (failures; creates and pays) receive only those, so keys
 with nothing relevant cost nothing; the watermark follows all events, so a quiet rule's results
@@ -23,10 +26,12 @@ import json
 from collections import deque
 from collections.abc import Callable, Generator, Iterator
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -39,6 +44,9 @@ ship_by_value(__name__)
 
 STATE_SCHEMA = "pending binary, rule string"
 
+# Groups of keys that share an entry of state.
+GROUPS = 512
+
 # Rows that a rule takes from the buffer, or gives out, at a time.
 CHUNK_ROWS = 10_000
 
@@ -55,61 +63,68 @@ def _packed(rows: pa.Table) -> bytes:
 
 
 def _in_order(parts: list[pa.Table]) -> pa.Table:
-    """All rows in ``(time, seq)`` order, repeated deliveries of an event once."""
+    """All rows in ``(key, time, seq)`` order, repeated deliveries of an event once."""
     rows = pa.concat_tables(parts, promote_options="permissive")
-    time, seq = rows.column_names[:2]
-    rows = rows.sort_by([(time, "ascending"), (seq, "ascending")]).combine_chunks()
+    order = rows.column_names[:3]
+    rows = rows.sort_by([(name, "ascending") for name in order]).combine_chunks()
     if len(rows) < 2:
         return rows
-    at, own = rows[time].to_numpy(), rows[seq].to_numpy()
-    return rows.filter(pa.array(np.r_[True, (at[1:] != at[:-1]) | (own[1:] != own[:-1])]))
+    differs = [pc.not_equal(rows[name].slice(1), rows[name].slice(0, len(rows) - 1)).to_numpy() for name in order]
+    return rows.filter(pa.array(np.r_[True, np.logical_or.reduce(differs)]))
 
 
-def _apply(key: tuple, pdfs: Iterator[pd.DataFrame], state, rule: Callable[[Iterator[tuple], object, int], Generator],
-           out_columns: list[str], key_names: list[str]) -> Iterator[pd.DataFrame]:
-    """Common loop of every rule: buffer rows, release those at or before the watermark, run the rule, persist.
+def _apply(pdfs: Iterator[pd.DataFrame], state, rule: Callable[[Iterator[tuple], object, int], Generator],
+           out_columns: list[str]) -> Iterator[pd.DataFrame]:
+    """Common loop of every rule: buffer rows, release those at or before the watermark, run the rule for each key, persist.
 
     A busy key's rows are kept as compact columns, and only ``CHUNK_ROWS`` of them are Python objects at a time.
     """
-    parts, memory = [], None
+    parts, memories = [], {}
     if state.exists:
         pending, text = state.get
-        parts, memory = [pa.ipc.open_stream(pending).read_all()] if pending else [], json.loads(text)
-    parts += [pa.Table.from_pandas(pdf.drop(columns=key_names), preserve_index=False).replace_schema_metadata() for pdf in pdfs if len(pdf)]
+        parts = [pa.ipc.open_stream(pending).read_all()] if pending else []
+        memories = {key: (memory, due) for key, memory, due in json.loads(text)}
+    parts += [pa.Table.from_pandas(pdf, preserve_index=False).replace_schema_metadata() for pdf in pdfs if len(pdf)]
     wm = state.getCurrentWatermarkMs()
-    rows = _in_order(parts) if parts else None
-    n_ready = int(np.searchsorted(rows.column(0).to_numpy(), wm, "right")) if parts else 0
-
-    def ready() -> Iterator[tuple]:
-        for start in range(0, n_ready, CHUNK_ROWS):
-            chunk = rows.slice(start, min(CHUNK_ROWS, n_ready - start))
-            yield from zip(*(column.to_pylist() for column in chunk.columns))
-
-    def framed(outputs: list[tuple]) -> pd.DataFrame:
-        frame = pd.DataFrame(outputs, columns=out_columns)
-        for i, name in enumerate(key_names):
-            frame.insert(i, name, key[i])
-        return frame
-
-    running, outputs = rule(ready(), memory, wm), []
-    while True:
-        try:
-            outputs.append(next(running))
-        except StopIteration as end:
-            memory, next_due = end.value
-            break
+    ready = waiting = None
+    if parts:
+        rows = _in_order(parts)
+        passed = pc.less_equal(rows.column(1), wm)
+        ready, waiting = rows.filter(passed), rows.filter(pc.invert(passed))
+
+    def released() -> Iterator[tuple]:
+        for start in range(0, len(ready) if ready else 0, CHUNK_ROWS):
+            key, *others = (column.to_pylist() for column in ready.slice(start, CHUNK_ROWS).columns)
+            yield from zip(key, zip(*others))
+
+    def results() -> Iterator[tuple]:
+        def run(key, events):
+            memory, due = yield from rule(events, memories.pop(key, (None, None))[0], wm)
+            if due is not None:
+                kept.append((key, memory, due))
+
+        for key, own in groupby(released(), key=itemgetter(0)):
+            for result in run(key, map(itemgetter(1), own)):
+                yield key, *result
+        for key in [key for key, (_, due) in memories.items() if due <= wm]:
+            for result in run(key, iter(())):
+                yield key, *result
+
+    kept, outputs = [], []
+    for result in results():
+        outputs.append(result)
         if len(outputs) == CHUNK_ROWS:
-            yield framed(outputs)
+            yield pd.DataFrame(outputs, columns=out_columns)
             outputs = []
-    waiting = rows.slice(n_ready) if parts and n_ready < len(rows) else None
-    wake = [next_due] * (next_due is not None) + ([waiting.column(0)[0].as_py()] if waiting else [])
+    kept += [(key, memory, due) for key, (memory, due) in memories.items()]
+    wake = [due for _, _, due in kept] + ([pc.min(waiting.column(1)).as_py()] if waiting else [])
     if wake:
-        state.update((_packed(waiting) if waiting else None, json.dumps(memory)))
+        state.update((_packed(waiting) if waiting else None, json.dumps(kept)))
         state.setTimeoutTimestamp(max(min(wake), wm + 1))
     elif state.exists:
         state.remove()
     if outputs:
-        yield framed(outputs)
+        yield pd.DataFrame(outputs, columns=out_columns)
 
 
 # ---------------------------------------------------------------- rules
@@ -204,19 +219,20 @@ def followed_by_rule(period_ms: int, success: str, timeout: str):
 
 # ---------------------------------------------------------------- Spark-side wrappers
 
-def _run(stream: DataFrame, keys: list[str], columns: list, rule, out_columns: list[str], out_schema: str,
+def _run(stream: DataFrame, key: str, columns: list, rule, out_columns: list[str], out_schema: str,
          time_col: str = "event_time", delay: str = ASCENDING_DELAY, where: F.Column | None = None) -> DataFrame:
+    """Rows without a key take no part, but move the watermark."""
     clock = F.least(F.greatest(time_col, F.timestamp_seconds(F.lit(-CLOCK_SECONDS))), F.timestamp_seconds(F.lit(CLOCK_SECONDS)))
     timed = with_event_time_watermark(stream.withColumn("_clock", clock), "_clock", delay)
-    relevant = timed if where is None else timed.where(keep_after_watermark(where, "_clock"))
-    prepared = relevant.select(*keys, F.unix_millis(time_col).alias("_ms"), *columns, "_clock")
-    names = list(keys)
+    has_key = F.col(key).isNotNull()
+    relevant = timed.where(keep_after_watermark(has_key if where is None else has_key & where, "_clock"))
+    group = F.pmod(F.hash(key), F.lit(GROUPS)).alias("_group")
+    prepared = relevant.select(group, key, F.unix_millis(time_col).alias("_ms"), *columns, "_clock")
 
-    def fn(key, pdfs, state):
-        trimmed = (pdf.drop(columns=["_clock"]) for pdf in pdfs)
-        return _apply(key, trimmed, state, rule, out_columns, names)
+    def fn(_, pdfs, state):
+        yield from _apply((pdf.drop(columns=["_group", "_clock"]) for pdf in pdfs), state, rule, [key, *out_columns])
 
-    return prepared.groupBy(*keys).applyInPandasWithState(
+    return prepared.groupBy("_group").applyInPandasWithState(
         fn, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
@@ -227,7 +243,7 @@ def _ms(period) -> int:
 def stream_bursts(stream: DataFrame, key: str, is_hit: F.Column, period, min_count: int = 2, seq: str = "event_id") -> DataFrame:
     """Streaming burst alarm: ``key, alert_time, cnt`` once the watermark passes each alert's drain time."""
     key_type = stream.schema[key].dataType.simpleString()
-    raw = _run(stream, [key], [F.col(seq), F.lit(True).alias("_hit")],
+    raw = _run(stream, key, [F.col(seq), F.lit(True).alias("_hit")],
                burst_rule(_ms(period), min_count),
                ["_alert_ms", "cnt"], f"{key} {key_type}, _alert_ms long, cnt long", where=is_hit)
     return raw.select(key, F.timestamp_millis("_alert_ms").alias("alert_time"), "cnt")
@@ -236,7 +252,7 @@ def stream_bursts(stream: DataFrame, key: str, is_hit: F.Column, period, min_cou
 def stream_rolling(stream: DataFrame, key: str, is_hit: F.Column, period, min_count: int = 2, seq: str = "event_id") -> DataFrame:
     """Streaming rolling threshold: ``key, <seq>, event_time, cnt`` for each flagged event."""
     key_type = stream.schema[key].dataType.simpleString()
-    raw = _run(stream, [key], [F.col(seq), F.lit(True).alias("_hit")],
+    raw = _run(stream, key, [F.col(seq), F.lit(True).alias("_hit")],
                rolling_rule(_ms(period), min_count),
                [seq, "_t_ms", "cnt"], f"{key} {key_type}, {seq} long, _t_ms long, cnt long", where=is_hit)
     return raw.select(key, seq, F.timestamp_millis("_t_ms").alias("event_time"), "cnt")
@@ -251,7 +267,7 @@ def stream_next_within(stream: DataFrame, key: str, first: F.Column, second: F.C
             *[F.col(c) for c in carry]]
     out_cols = [*carry, "_first_ms", "_second_ms", f"first_{seq}", f"second_{seq}"]
     schema = f"{key} {key_type}, {carry_types}, _first_ms long, _second_ms long, first_{seq} long, second_{seq} long"
-    raw = _run(stream, [key], cols, consecutive_rule(_ms(period)), out_cols, schema)
+    raw = _run(stream, key, cols, consecutive_rule(_ms(period)), out_cols, schema)
     return raw.select(key, *carry, F.timestamp_millis("_first_ms").alias("first_time"),
                       F.timestamp_millis("_second_ms").alias("second_time"), f"first_{seq}", f"second_{seq}")
 
@@ -261,7 +277,7 @@ def stream_followed_by(stream: DataFrame, key: str, start: F.Column, end: F.Colu
     """Streaming outcomes of start events: ``key, start_<seq>, start_time, result, result_time``."""
     key_type = stream.schema[key].dataType.simpleString()
     cols = [F.col(seq), F.coalesce(start, F.lit(False)).alias("_s"), F.coalesce(end, F.lit(False)).alias("_e")]
-    raw = _run(stream, [key], cols, followed_by_rule(_ms(period), success, timeout),
+    raw = _run(stream, key, cols, followed_by_rule(_ms(period), success, timeout),
                ["_start_seq", "_start_ms", "result", "_result_ms"],
                f"{key} {key_type}, _start_seq long, _start_ms long, result string, _result_ms long", where=start | end)
     return raw.select(key, F.col("_start_seq").alias(f"start_{seq}"), F.timestamp_millis("_start_ms").alias("start_time"),

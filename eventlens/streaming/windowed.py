@@ -39,9 +39,10 @@ def with_event_time_watermark(stream: DataFrame, time_col: str = "event_time", d
 def keep_after_watermark(condition: Column, time_col: str = "event_time") -> Column:
     """``condition`` as a filter that stays above the watermark, so that rows it removes still advance event time.
 
-    The optimizer moves a filter below the watermark unless it refers to the event time.
+    The optimizer moves a filter below the watermark unless it refers to the event time. A mere null check isn't enough: it is
+    dropped for a time that can't be null.
     """
-    return F.when(condition, F.col(time_col)).isNotNull()
+    return F.when(condition, F.unix_micros(time_col)) >= F.lit(-2**63)
 
 
 def stream_window_counts(stream: DataFrame, keys: list[str], size: str, slide: str, time_col: str = "event_time",

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.parsing import behavior_fields
 from eventlens.plans import feed, streams
+from eventlens.plans.logins import is_failure
+from eventlens.streaming.stateful import GROUPS, stream_next_within
 
 from .compare import spark_rows
 
@@ -24,3 +26,18 @@ def test_hot_items_stream_equals_batch_on_an_ordered_feed(spark, data_dir, tmp_p
     assert spark_rows(got) == want and len(want) > 100
     bad = placed.where("reason IS NOT NULL").count()
     assert spark.read.parquet(f"{folder}/out/rejects").count() == bad > 0
+
+
+def test_many_users_share_entries_of_state(spark, tmp_path):
+    # Made-up attempts: one failure of each of 3,000 users, all at the same time, so that all of them wait in state.
+    users = spark.range(3000).select(F.col("id").alias("event_id"), F.col("id").alias("user_id"), F.lit("10.0.0.1").alias("ip"),
+                                     F.lit("400").alias("login_flag"), F.timestamp_seconds(F.lit(1000)).alias("event_time"))
+    users.write.parquet(f"{tmp_path}/feed")
+    pairs = stream_next_within(spark.readStream.schema(users.schema).parquet(f"{tmp_path}/feed"), "user_id", is_failure(), is_failure(), 2, ["ip"])
+    query = pairs.writeStream.format("noop").option("checkpointLocation", f"{tmp_path}/checkpoint").start()
+    try:
+        query.processAllAvailable()
+        entries = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"])
+    finally:
+        query.stop()
+    assert 0 < entries <= GROUPS
