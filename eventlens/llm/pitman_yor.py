@@ -18,17 +18,20 @@ empty result. Further columns are ignored.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.texts import text_of
-from eventlens.session import remove_run_dir, run_dir, ship_package, shuffles_removed
+from eventlens.session import remove_run_dir, run_dir, setting, ship_package, shuffles_removed
 from eventlens.sources.tables import read_table
 
 #: Words, and pairs of words, whose values are sent to every task, at most; tables of 21 and 13 MB.
@@ -44,19 +47,21 @@ UNSEEN_SHARE = 0.5
 SWEEPS, BURN_IN = 6, 2
 #: Customers seated one by one; the rest of a large party comes in groups.
 ONE_BY_ONE = 32
-BLOCK_CHARS = 8_000_000
+#: Bytes of text that a task holds as words at a time. Each core of an executor has a block.
+BLOCK_CHARS = 4_000_000
 
 
 def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of a block's distinct words; per token its word's place among them, the previous word's, and its text."""
-    flat, lengths = [END], []
+    # A new word gets the next number. Only distinct words stay in memory, not every token.
+    place = defaultdict(count().__next__)
+    parts, lengths = [np.array([place[END]])], []
     for text in texts:
         words = text.lower().split()
         words.append(END)
-        flat += words
+        parts.append(np.fromiter(map(place.__getitem__, words), np.int64, len(words)))
         lengths.append(len(words))
-    place = {word: i for i, word in enumerate(dict.fromkeys(flat))}
-    codes = np.fromiter(map(place.__getitem__, flat), np.int64, len(flat))
+    codes = np.concatenate(parts)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, place), np.uint64, len(place)).view(np.int64)
     return hashes, codes[1:], codes[:-1], np.repeat(np.arange(len(texts)), lengths)
 
@@ -75,15 +80,15 @@ def pair_key(previous: str, word: str) -> Column:
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut batches so that a block has a bounded number of bytes, or is a single text."""
     for batch in batches:
-        texts = batch.column("text").cast(pa.large_binary()).to_pylist()
+        texts = batch.column("text").cast(pa.large_binary())
         start = size = 0
-        for i, text in enumerate(texts):
-            if size and size + len(text) > BLOCK_CHARS:
-                yield batch.slice(start, i - start), texts[start:i]
+        for i, length in enumerate(pc.binary_length(texts).to_pylist()):
+            if size and size + length > BLOCK_CHARS:
+                yield batch.slice(start, i - start), texts.slice(start, i - start).to_pylist()
                 start, size = i, 0
-            size += len(text)
-        if texts:
-            yield batch.slice(start), texts[start:]
+            size += length
+        if len(texts):
+            yield batch.slice(start), texts.slice(start).to_pylist()
 
 
 def _count_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -295,7 +300,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     spark, out = docs.sparkSession, run_dir(docs.sparkSession, "language-model")
     ship_package(spark)
     texts = docs.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    with shuffles_removed(spark):
+    # Texts go to Python in batches of this size at most, so that long ones don't fill the memory beside the heap.
+    with shuffles_removed(spark), setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(2 * BLOCK_CHARS)):
         count_tokens(texts.select("text", "training")).write.parquet(f"{out}/counts")
         world, words, pairs = learn(spark.read.parquet(f"{out}/counts"), out)
         least = least_frequent(pairs)

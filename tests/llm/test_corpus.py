@@ -6,10 +6,12 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -131,6 +133,26 @@ def test_language_model_learns(make_docs, odd_docs):
     assert pitman_yor.score_texts(odd_docs.limit(0), ~held).count() == 0
 
 
+def test_a_block_keeps_only_its_distinct_words():
+    texts = [b"The dog the  cat", b"", b"cat the"]
+    hashes, codes, before, text = pitman_yor.tokens(texts)
+    words = [b"\n", b"the", b"dog", b"cat"]
+    assert hashes.view(np.uint64).tolist() == [xxhash.xxh64_intdigest(w) for w in words]
+    assert codes.tolist() == [1, 2, 1, 3, 0, 0, 3, 1, 0] and before.tolist() == [0, 1, 2, 1, 3, 0, 0, 3, 1]
+    assert text.tolist() == [0] * 5 + [1] + [2] * 3
+    many = [b"common words " * 100_000]
+    tracemalloc.start()
+    try:
+        pitman_yor.tokens(many)
+        # 200,000 tokens: some columns of eight bytes each, and the words of a text at a time.
+        first = tracemalloc.get_traced_memory()[1]
+        tracemalloc.reset_peak()
+        pitman_yor.tokens([b"common words " * 10_000] * 10)
+        assert tracemalloc.get_traced_memory()[1] < 0.6 * first
+    finally:
+        tracemalloc.stop()
+
+
 def test_every_previous_word_has_its_own_restaurant(make_docs):
     # "cation" and "nation" end alike, and each has its own successor.
     docs = make_docs([(i, ["cation red", "nation big"][i % 2], "a") for i in range(40)] + [(100, "cation red", "a"), (101, "cation big", "a")])
