@@ -12,10 +12,13 @@ from pathlib import Path
 
 from pyspark import cloudpickle
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 PACKAGE_FILE = "eventlens-package.zip"
 
+#: Rows that one task groups or sorts, about.
+ROWS_PER_TASK = 1_000_000
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job output.
@@ -71,6 +74,14 @@ def shuffles_removed(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def task_count(rows: DataFrame) -> int:
+    """Tasks for a step that groups or sorts all ``rows``: ``ROWS_PER_TASK`` for each, and at least the configured number.
+
+    With a fixed number of tasks, the memory of each would grow with the table.
+    """
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // ROWS_PER_TASK))
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a folder to write to, and return it."""
     base = shared_dir(spark)
