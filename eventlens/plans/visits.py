@@ -10,6 +10,7 @@ from eventlens.operators.conform import conform_behavior
 from eventlens.operators.sequences import BUCKET, OWNED, TIME_US, time_buckets
 from eventlens.operators.topn import top_n
 from eventlens.plans.behavior import is_view
+from eventlens.session import task_count
 from eventlens.sources.tables import read_table
 
 INACTIVITY = "30 minutes"
@@ -33,13 +34,16 @@ def session_funnel_from(events: DataFrame, inactivity=INACTIVITY) -> DataFrame:
     day is first cut into pieces of sessions on its own, so a user with a large share of all rows
     is spread over days; only the pieces, at most one per ``inactivity`` and day, are then
     put together per user. A step counts if it comes at or after the first of the step before it.
+    Both steps have as many tasks as the rows ask for.
     """
+    tasks = task_count(events)
     gap = F.make_dt_interval(secs=F.lit(duration_micros(inactivity) / 1_000_000))
 
     def kind(value):
         return F.coalesce(F.max(F.col("behavior") == value), F.lit(False))
 
-    moments = events.groupBy("user_id", utc_day("event_time").alias("day"), "event_time").agg(
+    dated = events.withColumn("day", utc_day("event_time")).repartition(tasks, "user_id", "day")
+    moments = dated.groupBy("user_id", "day", "event_time").agg(
         kind("pv").alias("pv"), kind("cart").alias("cart"), kind("buy").alias("buy"))
 
     def starts(previous_end, time):
@@ -62,7 +66,7 @@ def session_funnel_from(events: DataFrame, inactivity=INACTIVITY) -> DataFrame:
     of_user = Window.partitionBy("user_id").orderBy("start")
     in_session = Window.partitionBy("user_id", "session")
     sessions = (
-        pieces.withColumn("starts", starts(F.lag("end").over(of_user), "start"))
+        pieces.repartition(tasks, "user_id").withColumn("starts", starts(F.lag("end").over(of_user), "start"))
         .withColumn("session", F.sum("starts").over(of_user))
         .withColumn("viewed_at", F.min("first_pv").over(in_session))
     )

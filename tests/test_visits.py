@@ -141,3 +141,22 @@ def test_a_login_alarm_needs_no_later_failure(spark, tmp_path):
         assert spark.table("alerts_after_successes").count() == 1
     finally:
         query.stop()
+
+
+def test_sessions_and_conversion_get_tasks_by_their_rows(spark, tmp_path, monkeypatch):
+    from eventlens import session
+    from eventlens.plans.behavior import item_conversion
+    from eventlens.plans.visits import user_session_funnel
+
+    kinds = F.element_at(F.array(*map(F.lit, ("pv", "cart", "buy"))), (F.col("id") % 3 + 1).cast("int"))
+    rows = spark.range(600).select((F.col("id") % 7).alias("user_id"), (F.col("id") % 5).alias("item_id"), F.lit(1).alias("category_id"),
+                                   kinds.alias("behavior"), (F.col("id") * 997).alias("ts"))
+    rows.write.parquet(f"{tmp_path}/user_behavior.parquet")
+    for query, steps in ((item_conversion, 1), (user_session_funnel, 2)):
+        monkeypatch.setattr(session, "ROWS_PER_TASK", 1_000_000)
+        few = sorted(query(spark, str(tmp_path)).collect())
+        monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+        many = query(spark, str(tmp_path))
+        asked = 40 if query is item_conversion else 60
+        assert many._jdf.queryExecution().executedPlan().toString().count(f", {asked}), REPARTITION_BY_NUM") == steps
+        assert sorted(many.collect()) == few
