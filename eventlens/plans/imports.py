@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.parsing import ACCESS_COLUMNS, BEHAVIOR_COLUMNS
+from eventlens.functions.parsing import ACCESS_COLUMNS, BEHAVIOR_COLUMNS, parsed_once
 from eventlens.functions.times import FIRST_SECOND, LAST_SECOND, micros, utc_day
 from eventlens.plans.access import hot_urls_from, parsed_access_lines
 from eventlens.plans.behavior import hot_items_from, parsed_behavior_lines
@@ -17,7 +17,7 @@ from eventlens.sources.sinks import write_results
 def reject_unusual_years(parsed: DataFrame) -> DataFrame:
     """Parsed lines whose ``reason`` also rejects times outside the years 1 to 9999."""
     seconds = F.floor(micros("event_time") / 1_000_000)
-    return parsed.withColumn("reason", F.when(
+    return parsed_once(parsed).withColumn("reason", F.when(
         F.col("reason").isNull() & ~seconds.between(FIRST_SECOND, LAST_SECOND), "time outside the years 1 to 9999",
     ).otherwise(F.col("reason")))
 

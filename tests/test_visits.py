@@ -7,8 +7,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from eventlens.functions.parsing import behavior_fields, parse_lines
 from eventlens.plans import orders, streams
-from eventlens.plans.imports import import_text_files
+from eventlens.plans.imports import import_text_files, reject_unusual_years
 from eventlens.plans.visits import next_items_from, retention_from, session_funnel_from
 
 from .compare import spark_rows
@@ -110,6 +111,14 @@ def test_import_text_files(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/hot_urls").select("url").distinct().collect()[0].url == "/a"
 
 
+def test_imported_lines_are_parsed_once(spark):
+    lines = spark.createDataFrame([("1,10,7,pv,86399",)], "value string")
+    for column in ("value", "event_time"):
+        rejects = reject_unusual_years(parse_lines(lines, behavior_fields(), keep=["value"])).where("reason IS NOT NULL").select(column, "reason")
+        plan = rejects._jdf.queryExecution().optimizedPlan().toString()
+        assert not [step for step in plan.splitlines() if "Filter" in step and "split(" in step]
+
+
 @pytest.mark.parametrize("restart", [None, 2])
 def test_streamed_order_summary(spark, data_dir, tmp_path, restart):
     rows = spark.read.parquet(str(data_dir / "odd" / "order_events.parquet")).where("ts IS NOT NULL")
