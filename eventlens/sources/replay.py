@@ -48,7 +48,7 @@ class TableReplay:
         self.feed = f"{folder.rstrip('/')}/feed"
         self.schema = T.StructType([*table.schema.fields, T.StructField(END_TIME, T.LongType())])
         latest = F.max(F.lit(0) if time is None else time).alias("latest")
-        self.place, self.bounds, last = self._by_column(table, slices, order_by, latest) if order_by else self._by_row(table, slices, latest)
+        self.bounds, last = self._by_column(table, slices, order_by, latest) if order_by else self._by_row(table, slices, latest)
         self.table = table
         self.slices = len(self.bounds) + 1
         self.end_markers = end(last + END_AFTER_SECONDS) if end else []
@@ -61,7 +61,10 @@ class TableReplay:
     def _number(slices: int | None, rows: int) -> int:
         return max(1, slices or max(MIN_SLICES, -(-rows // SLICE_ROWS)))
 
-    def _by_row(self, table: DataFrame, slices: int | None, latest: Column) -> tuple[Column, list[Column], int]:
+    # Both find where slices begin, and the latest time. A beginning is a pair of conditions: which rows come from there on, and which before.
+    # Spark can tell by them which files, or which parts of files, a slice doesn't need.
+
+    def _by_row(self, table: DataFrame, slices: int | None, latest: Column) -> tuple[list[tuple[Column, Column]], int]:
         """Row order is that of the files by path, and of the rows within each. Slices begin at a row of a file."""
         path, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
         files = sorted(table.groupBy(path.alias("path")).agg(F.count("*").alias("rows"), latest).collect(), key=lambda f: f.path)
@@ -70,32 +73,39 @@ class TableReplay:
         starts, before = [total * i // slices for i in range(1, slices)], 0
         bounds = []
         for file in files:
-            bounds += [F.struct(F.lit(file.path), F.lit(s - before).cast("long")) for s in starts if before <= s < before + file.rows]
+            for start in (s - before for s in starts if before <= s < before + file.rows):
+                here = F.struct(F.lit(file.path), F.lit(start).cast("long"))
+                bounds.append(((path >= file.path) & (F.struct(path, row) >= here), (path <= file.path) & (F.struct(path, row) < here)))
             before += file.rows
-        return F.struct(path, row), bounds, max((f.latest for f in files if f.latest is not None), default=0)
+        return bounds, max((f.latest for f in files if f.latest is not None), default=0)
 
-    def _by_column(self, table: DataFrame, slices: int | None, column: str, latest: Column) -> tuple[Column, list[Column], int]:
-        """Slices begin at quantiles of the column; rows that are equal in it stay together."""
+    def _by_column(self, table: DataFrame, slices: int | None, column: str, latest: Column) -> tuple[list[tuple[Column, Column]], int]:
+        """Slices begin at quantiles of the column; rows that are equal in it stay together, and those without a value come first."""
         marks = F.percentile_approx(column, [i / MARKS for i in range(1, MARKS)], 10 * MARKS)
         total, last, found = table.agg(F.count("*"), latest, marks).first()
         slices = min(self._number(slices, total), MARKS)
         starts = sorted({found[MARKS * i // slices - 1] for i in range(1, slices)}) if found else []
-        return F.col(column), [F.lit(s) for s in starts], last or 0
+        return [(F.col(column) >= F.lit(s), F.col(column).isNull() | (F.col(column) < F.lit(s))) for s in starts], last or 0
 
     def stream(self) -> DataFrame:
         """The streaming DataFrame over the replayed rows (the table's columns and ``END_TIME``), one slice per micro-batch."""
         return (self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.files_per_slice)
                 .parquet(self.feed))
 
+    def slice_rows(self, number: int) -> DataFrame:
+        """The table's rows in one slice, counted from 0."""
+        rows = self.table
+        if number:
+            rows = rows.where(self.bounds[number - 1][0])
+        if number < len(self.bounds):
+            rows = rows.where(self.bounds[number][1])
+        return rows
+
     def push(self) -> bool:
         """Append the next slice to the feed; False once every slice was pushed."""
         if self.pushed >= self.slices:
             return False
-        rows = self.table
-        if self.pushed:
-            rows = rows.where(self.place >= self.bounds[self.pushed - 1])
-        if self.pushed < len(self.bounds):
-            rows = rows.where(F.coalesce(self.place < self.bounds[self.pushed], F.lit(not self.pushed)))
+        rows = self.slice_rows(self.pushed)
         # Several files per slice, like a topic with several partitions, so micro-batches run in parallel.
         # Slices have at least as many rows as files unless the table is tiny; then slices may merge.
         self._append(rows.select("*", F.lit(None).cast("long").alias(END_TIME)).repartition(self.files_per_slice))

@@ -111,6 +111,18 @@ def test_several_files_are_replayed_in_row_order(spark, tmp_path):
     assert [n for n, _ in pushed] == [1020, 2040, 3060, 4080, 5100] and all(highest == n - 1 for n, highest in pushed)
 
 
+def test_a_slice_reads_only_its_own_files(spark, tmp_path):
+    for name in range(8):
+        spark.range(100 * name, 100 * name + 100).coalesce(1).write.parquet(f"{tmp_path}/table/part={name}")
+    replay = TableReplay(spark, spark.read.parquet(f"{tmp_path}/table").drop("part"), f"{tmp_path}/replay", slices=4)
+    for number in range(4):
+        read = replay.slice_rows(number)
+        assert sorted(r.id for r in read.collect()) == list(range(200 * number, 200 * number + 200))
+        scan = read._jdf.queryExecution().executedPlan().collectLeaves().head()
+        # A slice that ends with a file also looks at the next one.
+        assert scan.metrics().apply("numFiles").value() <= 3
+
+
 def test_a_table_is_replayed_in_a_columns_order(spark, tmp_path):
     spark.range(1000).select(F.when(F.col("id") != 7, F.lit(1000) - F.col("id")).alias("at")).write.parquet(f"{tmp_path}/table")
     replay = TableReplay(spark, spark.read.parquet(f"{tmp_path}/table"), f"{tmp_path}/replay", slices=4, order_by="at")
