@@ -7,7 +7,7 @@ the new folder takes the old ones' place in a single step.
 
 Folders are merged by levels: as soon as ``FOLDERS`` of one level are on the list, they become one folder of the next. A
 row is therefore written again only a few times, however long the stream runs, and folders of the highest level stay
-as they are. There must be one writer at a time; there may be any number of readers.
+as they are. So do large folders, which have few small files. There must be one writer at a time; there may be any number of readers.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from eventlens.session import remove_run_dir
 
 FOLDERS = 8
 HIGHEST_LEVEL = 4
+# Bytes from which on a folder isn't merged.
+LARGE_FOLDER = 16_000_000
 # Versions for which lists and replaced folders are kept, for readers that have begun with them.
 KEPT_VERSIONS = 50
 
@@ -85,10 +87,16 @@ class GrowingTable:
         self._newest = self._newest or self._load()
         return any(last >= batch for _, _, last in self._newest[1])
 
+    def _level(self, name: str) -> int:
+        """A new folder's level. Tables in some order merge all folders, as this is what puts rows in order."""
+        files, folder = self._at(f"data/{name}")
+        return 0 if self.sort_by or files.getContentSummary(folder).getLength() < LARGE_FOLDER else HIGHEST_LEVEL
+
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add the rows of a micro-batch, unless they are stored already: a batch may run again after a failure."""
         if not self._stored(batch):
-            self._commit([*self._newest[1], [self._write(rows), 0, batch]])
+            name = self._write(rows)
+            self._commit([*self._newest[1], [name, self._level(name), batch]])
             self._merge()
             self._clean()
 

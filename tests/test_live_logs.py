@@ -60,6 +60,17 @@ def test_a_reader_keeps_its_rows_while_folders_are_merged(spark, tmp_path, monke
     assert table.read().count() == 3 and readers[-1].count() == 70
 
 
+def test_large_folders_are_not_written_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(growing, "FOLDERS", 2)
+    monkeypatch.setattr(growing, "LARGE_FOLDER", 20_000)
+    table = GrowingTable(spark, str(tmp_path), "id long")
+    for batch, rows in enumerate((10, 100_000, 10, 100_000)):
+        table.append(spark.range(rows), batch)
+    assert table.read().count() == 200_020
+    # The two small folders became one.
+    assert len({r.path.rsplit("/", 1)[0] for r in table.read().select(F.input_file_name().alias("path")).distinct().collect()}) == 3
+
+
 @pytest.mark.parametrize("stops", [0, 1])
 def test_url_rankings_follow_a_log_folder(spark, tmp_path, stops):
     logs, out = tmp_path / "logs", str(tmp_path / "out")
