@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.functions.parsing import access_log_fields, behavior_fields
+from eventlens.functions.parsing import access_log_fields, behavior_fields, parsed_once
 from eventlens.functions.reports import item_report as render_item_report
 from eventlens.functions.reports import login_alert_text as render_alert_text
 from eventlens.functions.reports import url_report as render_url_report
@@ -160,7 +160,7 @@ def stream_late_data(spark: SparkSession, folder: str, out: str | None = None, s
 def _requests(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A stream's valid requests, tolerating 1 second of disorder, and its other lines. End markers are requests without a URL."""
     end = F.timestamp_seconds(END_TIME)
-    parsed = lines.select("value", END_TIME, *access_log_fields("value"))
+    parsed = parsed_once(lines.select("value", END_TIME, *access_log_fields("value")))
     rejects = parsed.where(F.col("reason").isNotNull() & end.isNull()).select("value", "reason")
     valid = parsed.where(F.col("reason").isNull() | end.isNotNull()).withColumn("event_time", F.coalesce(end, "event_time"))
     return with_event_time_watermark(valid, delay="1 second"), rejects

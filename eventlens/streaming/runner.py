@@ -25,9 +25,11 @@ def batch_writer(outputs: Callable[[DataFrame], dict[str, DataFrame]], replace:
     tables: dict[str, GrowingTable] = {}
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        frames = outputs(batch)
+        if len(frames) > 1:
+            batch.persist()
         try:
-            for path, frame in outputs(batch).items():
+            for path, frame in frames.items():
                 table = tables.setdefault(path, GrowingTable(frame.sparkSession, path, frame.schema))
                 (table.replace if replace else table.append)(frame, batch_id)
         finally:

@@ -4,6 +4,7 @@ import datetime as dt
 
 from eventlens.functions.parsing import access_log_fields
 from eventlens.plans import access, streams
+from eventlens.sources.replay import END_TIME
 
 START = 1_764_000_000  # on a window's edge
 SCHEMA = "topic string, partition int, offset long, kafka_time timestamp, value string"
@@ -40,3 +41,10 @@ def test_url_streams_equal_their_batch_jobs_on_an_ordered_log(spark, data_dir, t
     want = access.hot_urls_from_log(spark, folder)
     got = streams.job_hot_urls_stream(spark, folder, out=f"{folder}/ranking")
     assert want.count() > 1000 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_streamed_requests_are_parsed_once(spark):
+    lines = spark.createDataFrame([("broken", None)], f"value string, {END_TIME} long")
+    for rows in streams._requests(lines):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert not [step for step in plan.splitlines() if "Filter" in step and "split(" in step]
