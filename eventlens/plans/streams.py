@@ -25,6 +25,7 @@ from eventlens.functions.times import MAX_EPOCH_SECONDS, MICROS_PER_SECOND, micr
 from eventlens.operators.conform import conform_behavior, login_events, order_events
 from eventlens.operators.windows import sliding_window_counts
 from eventlens.plans.access import URL_WINDOW
+from eventlens.plans.behavior import is_view
 from eventlens.plans.feed import feed_views
 from eventlens.plans.logins import is_failure
 from eventlens.plans.orders import PAID, TIMED_OUT, TIMEOUT, is_type
@@ -39,11 +40,13 @@ from eventlens.streaming.windowed import (
     rank_closed_windows, stream_pane_counts, stream_window_counts, window_writer, with_event_time_watermark,
 )
 
+ITEM_WINDOW = {"size": "60 minutes", "slide": "5 minutes"}
 SLICES = None  # as many as the table's size asks for
 
 # Columns of tables that streams write.
 ITEM_RANKING = "window_end timestamp, rank int, item_id bigint, cnt bigint"
 URL_RANKING = "window_end timestamp, rank int, url string, cnt bigint"
+ITEM_COUNTS = "window_end timestamp, item_id bigint, cnt bigint"
 URL_COUNTS = "window_end timestamp, url string, cnt bigint"
 ALERTS = "user_id bigint, alert_time timestamp, cnt bigint"
 OUTCOMES = "user_id string, create_event_id bigint, create_time timestamp, result string, result_time timestamp"
@@ -99,10 +102,12 @@ def stream_sliding_counts(spark: SparkSession, folder: str, out: str | None = No
     """Page views per item and 60-minute window sliding by 5 minutes, each closed window appended once."""
     out = out or run_dir(spark, "stream_sliding_counts")
     replay = _replay(spark, folder, "user_behavior", out, slices, table_time(), behavior_end)
-    rows = with_event_time_watermark(conform_behavior(replay.stream()))
-    counts = stream_window_counts(rows, ["item_id"], "60 minutes", "5 minutes", where=F.col("behavior") == "pv")
-    run_replay(replay, [file_sink(counts, f"{out}/counts", f"{out}/checkpoints/counts")], restart_after)
-    return spark.read.parquet(f"{out}/counts")
+    run_replay(replay, [_item_windows(conform_behavior(replay.stream()), out, lambda counts: {f"{out}/counts": counts})], restart_after)
+    return read_batches(spark, f"{out}/counts", ITEM_COUNTS)
+
+
+def _item_windows(behavior: DataFrame, out: str, outputs: Callable[[DataFrame], dict[str, DataFrame]]) -> Callable[[], StreamingQuery]:
+    return stream_window_counts(behavior, out, ["item_id"], **ITEM_WINDOW, outputs=outputs, where=is_view())
 
 
 def _ranking_outputs(out: str, key: str, n: int, render) -> Callable[[DataFrame], dict[str, DataFrame]]:
@@ -123,11 +128,10 @@ def job_hot_items_stream(spark: SparkSession, folder: str, out: str | None = Non
     replay = _replay(spark, folder, "behavior_feed", out, slices, line_time(), feed_end, "kafka_time")
     parsed = replay.stream().select("partition", "offset", "value", *behavior_fields("value"))
     rejects = parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
-    valid = with_event_time_watermark(parsed.where(F.col("reason").isNull()))
-    counts = stream_window_counts(valid, ["item_id"], "60 minutes", "5 minutes", where=F.col("behavior") == "pv")
+    valid = parsed.where(F.col("reason").isNull())
     run_replay(replay, [
         file_sink(rejects, f"{out}/rejects", f"{out}/checkpoints/rejects"),
-        batch_sink(counts, f"{out}/checkpoints/ranking", batch_writer(_ranking_outputs(out, "item_id", n, render_item_report))),
+        _item_windows(valid, out, _ranking_outputs(out, "item_id", n, render_item_report)),
     ], restart_after)
     return read_batches(spark, f"{out}/ranking", ITEM_RANKING)
 
@@ -143,16 +147,15 @@ def stream_late_data(spark: SparkSession, folder: str, out: str | None = None, s
     """
     out = out or run_dir(spark, "stream_late_data")
     replay = _replay(spark, folder, "behavior_feed", out, slices, line_time(), feed_end, "kafka_time")
-    valid = with_event_time_watermark(replay.stream().select(*behavior_fields("value")).where(F.col("reason").isNull()))
-    counts = stream_window_counts(valid, ["item_id"], "60 minutes", "5 minutes", where=F.col("behavior") == "pv",
-                                  count_col="counted")
-    run_replay(replay, [file_sink(counts, f"{out}/counts", f"{out}/checkpoints/counts")], restart_after)
+    valid = replay.stream().select(*behavior_fields("value")).where(F.col("reason").isNull())
+    run_replay(replay, [_item_windows(valid, out, lambda counts: {f"{out}/counts": counts})], restart_after)
     cnt = F.col("cnt")
     arrived = sliding_window_counts(feed_views(spark, folder), ["item_id", "behind"]).groupBy("window_end", "item_id").agg(
         F.sum(cnt).alias("views"), F.sum(F.when(F.col("behind"), cnt).otherwise(0)).alias("late_views"))
+    counted = read_batches(spark, f"{out}/counts", ITEM_COUNTS).withColumnRenamed("cnt", "counted")
     dropped = F.col("views") - F.coalesce("counted", F.lit(0))
     return (arrived.where(F.col("late_views") > 0)
-            .join(spark.read.parquet(f"{out}/counts"), ["window_end", "item_id"], "left")
+            .join(counted, ["window_end", "item_id"], "left")
             .select("window_end", "item_id", "views", "late_views", (F.col("late_views") - dropped).alias("late_counted"),
                     dropped.alias("late_dropped")))
 

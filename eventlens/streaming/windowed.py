@@ -1,16 +1,16 @@
 """Sliding-window counts and rankings over streams.
 
-Counts are Spark's stateful window aggregation in append mode: a (window, key) row is emitted
-once, when the watermark passes the window's end, and its state is dropped. Rankings are then
-computed per micro-batch: every key of a window is emitted in the same micro-batch, so ranking
+Windows overlap many times: 12 times for an hour sliding by 5 minutes, 120 times for 10 minutes sliding by 5
+seconds. Streams therefore only count *panes*, which don't overlap. Each micro-batch adds up its panes, and those of
+the last window length before them, to the windows that are complete by then, and writes each window once.
+
+There are two ways to count panes. :func:`stream_window_counts` counts the rows of each micro-batch, so that a late row
+still counts in the windows that were open when it came. :func:`stream_pane_counts` is Spark's stateful aggregation in append mode,
+for sources with some disorder: a row that comes after its pane has closed is left out of all windows.
+
+Rankings are computed per micro-batch: every key of a window is written in the same micro-batch, so ranking
 the batch with the ordinary batch top-N (a partial, then final, per-window limit) is exact, and
 no state has to hold every key of a window.
-
-Windows that slide by a small part of their size overlap many times: 120 times for 10 minutes
-sliding by 5 seconds. There the stream only counts *panes*, which don't overlap, so a row updates one
-row of state. Each micro-batch adds up the panes it closes, and those of the last window length
-before them, to the windows that they complete. A row that comes after its pane has closed is left out of all
-windows, where :func:`stream_window_counts` still takes it into those that are open.
 """
 
 from __future__ import annotations
@@ -20,16 +20,20 @@ from math import gcd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.functions.times import duration_micros
+from eventlens.functions.times import duration_micros, floor_micros, micros
 from eventlens.operators.topn import top_n
 from eventlens.operators.windows import sliding_window_counts
 from eventlens.session import remove_run_dir
-from eventlens.streaming.runner import batch_writer
+from eventlens.streaming.runner import batch_sink, batch_writer
 
 # Watermark delay of an ascending-time source: the largest event time seen, minus 1 ms.
 ASCENDING_DELAY = "1 millisecond"
 
+# Epoch microseconds before all events.
+NEVER = -2**63
+
 
 def with_event_time_watermark(stream: DataFrame, time_col: str = "event_time", delay: str = ASCENDING_DELAY) -> DataFrame:
     """Track event time: rows at or before (largest time seen in earlier batches - ``delay``) are late."""
@@ -45,12 +49,28 @@ def keep_after_watermark(condition: Column, time_col: str = "event_time") -> Col
     return F.when(condition, F.unix_micros(time_col)) >= F.lit(-2**63)
 
 
-def stream_window_counts(stream: DataFrame, keys: list[str], size: str, slide: str, time_col: str = "event_time",
-                         where: Column | None = None, count_col: str = "cnt") -> DataFrame:
-    """``window_end, *keys, cnt`` per closed sliding window of a watermarked stream (append mode)."""
-    rows = stream if where is None else stream.where(keep_after_watermark(where, time_col))
-    counts = rows.groupBy(F.window(time_col, size, slide), *keys).agg(F.count(F.lit(1)).alias(count_col))
-    return counts.select(F.col("window.end").alias("window_end"), *keys, count_col)
+def stream_window_counts(stream: DataFrame, out: str, keys: list[str], size: str, slide: str,
+                         outputs: Callable[[DataFrame], dict[str, DataFrame]], time_col: str = "event_time",
+                         where: Column | None = None) -> Callable[[], StreamingQuery]:
+    """A starter for a query that writes ``window_end, *keys, cnt`` of each sliding window once, when event time has passed its end.
+
+    Event time is the largest time of any row of earlier batches, less ``ASCENDING_DELAY``; rows that ``where`` leaves out count for it, too. A late
+    row is left out of the windows that were written before. ``outputs`` is that of :func:`batch_writer`.
+    """
+    pane = gcd(duration_micros(size), duration_micros(slide))
+    counted = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
+    timed = with_event_time_watermark(stream.select(time_col, *keys, counted.alias("_counted")), time_col)
+    # With an aggregation of days, Spark runs a batch without rows when event time has moved and no more rows come. Its results aren't used.
+    days = timed.groupBy(F.window(time_col, "1 day")).count().select(F.lit(None).cast("timestamp").alias(time_col))
+
+    def panes(rows: DataFrame) -> DataFrame:
+        clock = F.max(micros(time_col)) - F.lit(duration_micros(ASCENDING_DELAY))
+        return rows.where(F.col(time_col).isNotNull()).groupBy(
+            floor_micros(micros(time_col), pane).alias("_pane"), *keys,
+        ).agg(F.count_if("_counted").alias("cnt"), clock.alias("clock")).select(F.timestamp_micros("_pane").alias("pane_start"), *keys, "cnt", "clock")
+
+    writer = window_writer(f"{out}/panes", keys, size, slide, outputs, panes, by_earlier=True)
+    return batch_sink(timed.unionByName(days, allowMissingColumns=True), f"{out}/checkpoints/panes", writer)
 
 
 def rank_closed_windows(closed: DataFrame, key: str, n: int) -> DataFrame:
@@ -65,29 +85,39 @@ def stream_pane_counts(stream: DataFrame, keys: list[str], size: str, slide: str
     return counts.select(F.col("window.start").alias("pane_start"), F.col("window.end").alias("pane_end"), *keys, "cnt")
 
 
-def window_writer(folder: str, keys: list[str], size: str, slide: str, outputs: Callable[[DataFrame], dict[str, DataFrame]]):
-    """A ``foreachBatch`` function for :func:`stream_pane_counts` that writes each window's counts once, when they are complete.
+def closed_panes(closed: DataFrame) -> DataFrame:
+    """The panes that :func:`stream_pane_counts` gives. Windows are complete up to the end of the last one."""
+    return closed.withColumn("clock", F.unix_micros("pane_end")).drop("pane_end")
+
+
+def window_writer(folder: str, keys: list[str], size: str, slide: str, outputs: Callable[[DataFrame], dict[str, DataFrame]],
+                  panes_of: Callable[[DataFrame], DataFrame] = closed_panes, by_earlier: bool = False):
+    """A ``foreachBatch`` function that writes each window's counts once, when they are complete.
 
-    ``outputs`` maps ``window_end, *keys, cnt`` to ``{path: frame}`` as for :func:`batch_writer`. A window is
-    complete when a pane at or after its end has closed. The panes that later windows still need are kept in
-    ``folder``, one folder per batch, each written from the one before: a batch that runs again finds the same panes.
+    ``panes_of`` maps a micro-batch to ``pane_start, *keys, cnt, clock``, where the largest ``clock`` is the time, in epoch microseconds, up to
+    which windows are complete; with ``by_earlier`` only the clock of earlier batches counts. ``outputs`` maps ``window_end, *keys, cnt`` to ``{path: frame}`` as for :func:`batch_writer`.
+    The panes that later windows still need are kept in ``folder``, one folder per batch, each written from the one
+    before: a batch that runs again finds the same panes.
     """
     write, written = batch_writer(outputs), set()
+    pane = gcd(duration_micros(size), duration_micros(slide))
 
-    def on_batch(closed: DataFrame, batch_id: int) -> None:
-        spark, kept = closed.sparkSession, f"{folder}/batch={batch_id}"
-        closed = closed.withColumn("new", F.lit(True))
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        spark, kept = batch.sparkSession, f"{folder}/batch={batch_id}"
+        # Kept panes have the time up to which windows are written.
+        panes = panes_of(batch).withColumn("written", F.lit(None).cast("long"))
         if batch_id:
-            closed = closed.unionByName(spark.read.schema(closed.schema).parquet(f"{folder}/batch={batch_id - 1}"))
-        panes = closed.persist()
+            panes = panes.unionByName(spark.read.schema(panes.schema).parquet(f"{folder}/batch={batch_id - 1}"))
+        panes = panes.persist()
         try:
-            pane_end = F.unix_micros("pane_end")
-            before, now = panes.agg(F.max(F.when(~F.col("new"), pane_end)), F.max(pane_end)).first()
-            needed = pane_end > F.lit((now or 0) - duration_micros(size))
-            panes.where(needed).withColumn("new", F.lit(False)).write.mode("overwrite").parquet(kept)
-            counts = sliding_window_counts(panes, keys, "pane_start", size, slide, weight=F.col("cnt"))
+            before, earlier, latest = panes.agg(F.max("written"), F.max(F.when(F.col("written").isNotNull(), F.col("clock"))), F.max("clock")).first()
+            now = earlier if by_earlier else latest
+            now = NEVER if now is None else now
+            needed = F.unix_micros("pane_start") > F.lit(max(now - duration_micros(size) - pane, NEVER))
+            panes.where(needed).withColumn("written", F.lit(now).cast("long")).write.mode("overwrite").parquet(kept)
+            counts = sliding_window_counts(panes.where("cnt > 0"), keys, "pane_start", size, slide, weight=F.col("cnt"))
             end = F.unix_micros("window_end")
-            complete = (end <= F.lit(now or 0)) & (F.lit(True) if before is None else end > F.lit(before))
+            complete = (end <= F.lit(now)) & (F.lit(True) if before is None else end > F.lit(before))
             write(counts.where(complete), batch_id)
         finally:
             panes.unpersist()

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from eventlens.functions.parsing import access_log_fields
 from eventlens.plans import access, streams
 from eventlens.sources.replay import END_TIME
@@ -24,6 +26,23 @@ def test_late_views_are_counted_until_their_windows_close(spark, tmp_path):
     assert {(r.item_id, r.views, r.late_views, r.late_counted, r.late_dropped) for r in got} == {(98, 1, 1, 1, 0), (99, 1, 1, 0, 1)}
 
 
+def test_a_late_view_counts_only_in_windows_that_are_open(spark, tmp_path):
+    # Made-up views, one each 30 seconds. Soon after the second slice begins, item 98 is half an hour behind and item 99 two hours.
+    clock = START + 30 * 400
+    views = [(7, START + 30 * i) for i in range(800)]
+    views[410:410] = [(98, clock - 1800), (99, clock - 7200)]
+    rows = [(1, item, 5, "pv", t) for item, t in views]
+    schema = "user_id long, item_id long, category_id int, behavior string, ts long"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/user_behavior.parquet")
+    got = streams.stream_sliding_counts(spark, str(tmp_path), out=f"{tmp_path}/out", slices=2, restart_after=1)
+    counts = {(r.item_id, r.end): r.cnt for r in got.selectExpr("item_id", "unix_seconds(window_end) AS end", "cnt").collect()}
+    assert {end for item, end in counts if item == 98} == set(range(clock, clock + 1801, 300))
+    assert not [item for item, _ in counts if item == 99]
+    assert sum(n for (item, _), n in counts.items() if item == 7) == 12 * 800
+    # A view waits for its windows in one row, not in one for each window.
+    assert 0 < spark.read.parquet(f"{tmp_path}/out/panes").where("item_id = 7").groupBy("batch").count().agg(F.max("count")).first()[0] <= 80
+
+
 def test_only_late_views_are_dropped(spark, data_dir, tmp_path):
     got = streams.stream_late_data(spark, str(data_dir / "odd"), out=f"{tmp_path}/out").collect()
     assert got and all(r.late_counted >= 0 and r.late_dropped >= 0 for r in got)
