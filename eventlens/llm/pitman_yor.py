@@ -304,6 +304,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     with shuffles_removed(spark), setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(2 * BLOCK_CHARS)):
         count_tokens(texts.select("text", "training")).write.parquet(f"{out}/counts")
         world, words, pairs = learn(spark.read.parquet(f"{out}/counts"), out)
+        for name in ("counts", "pairs", f"words-{SWEEPS - 1}", f"parties-{SWEEPS - 1}"):
+            remove_run_dir(spark, f"{out}/{name}")
         least = least_frequent(pairs)
         rare_pairs = pairs.where(F.col("n") < least)
         shared = spark.sparkContext.broadcast((

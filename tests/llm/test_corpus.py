@@ -277,3 +277,10 @@ def test_pipeline(spark, data_dir):
     for row, source in zip(in_order(corpus), mixed, strict=True):
         assert row.doc_id == source.doc_id and row.n_tokens == len(row.ids) // 4
         assert tokenizer.decode(np.frombuffer(row.ids, "<u4").tolist(), skip_special_tokens=False) == source.text
+
+
+def test_the_language_model_keeps_only_what_scores_need(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pitman_yor, "run_dir", lambda *_: str(tmp_path))
+    docs = spark.createDataFrame([(i, "a b c a b d") for i in range(5)], "doc_id long, text string")
+    assert pitman_yor.score_texts(docs, F.col("doc_id") < 4).count() == 5
+    assert {folder.name for folder in tmp_path.iterdir()} == {"model", "known-pairs", "texts"}
