@@ -5,8 +5,9 @@ customers are their tables, and the parent's tables draw evenly from the vocabul
 Gibbs sweep reseats the customers of all dishes at once, given the tables that everyone else has taken; the
 probabilities are averaged over the sweeps after the first.
 
-Spark counts the pairs of neighbouring words. A pair seen once has one table, so only the others are reseated and
-kept, besides single pairs that texts outside training ask for. A pair of a training text that isn't kept must
+Spark counts the pairs of neighbouring words. Words and pairs are dealt to blocks by their hashes, and a sweep is two
+shuffles: the pairs' blocks tell the words' blocks how many tables are taken, and these answer. A pair seen once has
+one table, so only the others are kept, besides single pairs that texts outside training ask for. A pair of a training text that isn't kept must
 therefore have occurred once, and one of another text never; the same holds for words. To score a text, the most
 frequent words and pairs are sent to all tasks, with a bitmap of the keys of all others that are kept. These tables have
 a fixed size. Only tokens that hit the bitmap are joined.
@@ -21,6 +22,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +50,14 @@ SWEEPS, BURN_IN = 6, 2
 #: Customers seated one by one; the rest of a large party comes in groups.
 ONE_BY_ONE = 32
 #: Bytes of text that a task holds as words at a time. Each core of an executor has a block.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 2_000_000
+#: Bytes of text for each block of words and pairs. A task has the counts of one block in memory.
+TEXT_PER_BLOCK = 8_000_000
+#: What a block keeps of its words and pairs, or what it sent to another; numbers are packed, column by column.
+BLOCK_COLUMNS = "block long, sender long, words binary, pairs binary, sent binary, totals array<long>"
+BLOCK = pa.schema([
+    ("block", pa.int64()), ("sender", pa.int64()), ("words", pa.binary()), ("pairs", pa.binary()), ("sent", pa.binary()), ("totals", pa.list_(pa.int64())),
+])
 
 
 def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -91,33 +100,69 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield batch.slice(start), texts.slice(start).to_pylist()
 
 
-def _count_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, texts in blocks(batches):
-        hashes, codes, before, text = tokens(texts)
-        asks = ~batch.column("training").to_numpy(zero_copy_only=False)[text]
-        # the last bit tells whether a text outside training asks
-        pairs, counts = np.unique((before * len(hashes) + codes) * 2 + asks, return_counts=True)
-        of_words = np.bincount(codes * 2 + asks, minlength=2 * len(hashes))
-        words = np.flatnonzero(of_words)
-        asked = np.r_[pairs, words] % 2 == 1
-        pairs, no_previous = pairs // 2, np.repeat([False, True], [len(pairs), len(words)])
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.r_[hashes[pairs // len(hashes)], np.zeros(len(words), np.int64)], mask=no_previous),
-                pa.array(np.r_[hashes[pairs % len(hashes)], hashes[words // 2]]),
-                pa.array(np.where(asked, 0, np.r_[counts, of_words[words]])), pa.array(asked),
-            ],
-            ["previous", "word", "n", "asked"],
-        )
+def numbers(packed: list[bytes | pa.Buffer], columns: int) -> np.ndarray:
+    """The columns that are packed in each item, joined."""
+    return np.concatenate([np.frombuffer(data, np.int64).reshape(columns, -1) for data in packed] or [np.zeros((columns, 0), np.int64)], axis=1)
+
+
+def by_block(keys: np.ndarray, in_all: int, columns: list[np.ndarray]) -> tuple[list[int], list[bytes]]:
+    """Deal columns to blocks by their keys. Higher blocks have higher keys (unsigned); within a block, rows keep their order."""
+    block = (keys.view(np.uint64) >> np.uint64(32)) * np.uint64(in_all) >> np.uint64(32)
+    order = np.argsort(block.astype(np.min_scalar_type(in_all)), kind="stable")
+    found, starts = np.unique(block[order], return_index=True)
+    return found.tolist(), [np.stack([c[rows] for c in columns]).tobytes() for rows in np.split(order, starts[1:])][:len(found)]
+
+
+def _count_texts(in_all: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in blocks(batches):
+            hashes, codes, before, text = tokens(texts)
+            asks = ~batch.column("training").to_numpy(zero_copy_only=False)[text]
+            # the last bit tells whether a text outside training asks
+            pairs, counts = np.unique((before * len(hashes) + codes) * 2 + asks, return_counts=True)
+            n = np.where(pairs & 1, 1, counts << 1)
+            previous, word = (hashes[code] for code in np.divmod(pairs >> 1, len(hashes)))
+            block, packed = by_block(pair_keys(previous, word), in_all, [previous, word, n])
+            yield pa.RecordBatch.from_arrays([pa.array(block, pa.int64()), pa.array(packed, pa.binary())], ["block", "counts"])
+
+    return count_pairs
+
+
+def _merged(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The place of each distinct key, in unsigned order, with its added counts and whether any text asks; ``n`` has this as last bit."""
+    order = np.argsort(keys.view(np.uint64))
+    keys, n = keys[order], n[order]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
+    if not len(first):
+        return order, n, n
+    return order[first], np.add.reduceat(n >> 1, first), np.bitwise_or.reduceat(n & 1, first)
+
+
+def _add_counts(in_all: int) -> Callable[[pa.Table], pa.Table]:
+    def added(rows: pa.Table) -> pa.Table:
+        block = rows["block"][0].as_py()
+        previous, word, n = numbers([part.as_buffer() for part in rows["counts"]], 3)
+        at, n, asked = _merged(pair_keys(previous, word), n)
+        previous, word = previous[at], word[at]
+        kept = (n > 1) | (n == 1) & (asked == 1)
+        pairs = np.stack([previous[kept], word[kept], n[kept]]).tobytes()
+        # Every token ends one pair, so the words' counts are in those of the pairs.
+        at, of_word, asked = _merged(word, n << 1 | asked)
+        sent = [{"block": to, "sender": block, "sent": data} for to, data in zip(*by_block(word[at], in_all, [word[at], of_word << 1 | asked]))]
+        return pa.Table.from_pylist([{"block": block, "pairs": pairs}, *sent], BLOCK)
+
+    return added
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:
-    """How often the training texts have each word (``previous`` is null), and each word after each other word.
+    """How often the training texts have each word after each other word, in blocks, with the words' counts as messages.
 
-    Of pairs, those are left out that occur once and that no text outside training has (``asked``).
+    Pairs are left out that occur once and that no text outside training has. The number of blocks, ``in_all``, grows
+    with the texts.
     """
-    counts = texts.mapInArrow(_count_block, "previous long, word long, n long, asked boolean").groupBy("previous", "word")
-    return counts.agg(F.sum("n").alias("n"), F.bool_or("asked").alias("asked")).where("n > 1 OR n = 1 AND (asked OR previous IS NULL)")
+    in_all = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_PER_BLOCK
+    parts = texts.mapInArrow(_count_texts(in_all), "block long, counts binary")
+    return parts.groupBy("block").applyInArrow(_add_counts(in_all), BLOCK_COLUMNS).withColumn("in_all", F.lit(in_all))
 
 
 def uniform(keys: np.ndarray, draw: int) -> np.ndarray:
@@ -147,20 +192,6 @@ def seat(keys: np.ndarray, customers: np.ndarray, opening: np.ndarray, discount:
     return tables
 
 
-def reseat(rows: DataFrame, keys: list[str], customers: str, tables: str, discount: float, sweep: int) -> DataFrame:
-    """Draw ``tables`` anew for each row's party of ``customers``, which opens one with the weight in ``opening``."""
-    kept = [c for c in rows.columns if c not in (tables, "opening")]
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            key = pair_keys(*(batch.column(k).to_numpy() for k in (keys[0], keys[-1])))
-            drawn = seat(key, batch.column(customers).to_numpy(), batch.column("opening").to_numpy(), discount, sweep)
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + [pa.array(drawn)], [*kept, tables])
-
-    types = {f.name: f.dataType.simpleString() for f in rows.schema}
-    return rows.mapInArrow(draw, ", ".join(f"{c} {types[c]}" for c in [*kept, tables]))
-
-
 def _discount(once: int, twice: int) -> float:
     """The usual estimate of a discount from how many things were seen once and twice."""
     return min(0.95, max(0.1, once / max(once + 2 * twice, 1)))
@@ -179,13 +210,119 @@ def least_frequent(rows: DataFrame) -> int:
     return least or 1 << 62
 
 
-def with_words(pairs: DataFrame, previous: DataFrame, word: DataFrame) -> DataFrame:
-    """Join to pairs what two tables hold of their words, the frequent of which are sent to all tasks."""
-    def joined(rows: DataFrame, pick) -> DataFrame:
-        return rows.join(pick(previous), "previous").join(pick(word), "word")
+class Parent(NamedTuple):
+    """The shared parent in one sweep: its discount and customers, and the weight with which it draws a word anew."""
+
+    discount: float
+    customers: int
+    fresh: float
+
+    def p(self, in_parent: np.ndarray, parent_tables: np.ndarray) -> np.ndarray:
+        return (in_parent - self.discount * parent_tables + self.fresh) / (CONCENTRATION + self.customers)
+
+
+def _to_words(block: int, words: np.ndarray, pairs: np.ndarray, in_all: int) -> list[dict]:
+    """Tell each word's block how many customers joined a table, among the pairs with this word and those after it."""
+    _, previous, word, n, tables, _ = pairs
+    joined = [np.bincount(at, n - tables, len(words)).astype(np.int64) for at in (word, previous)]
+    return [{"block": to, "sender": block, "sent": sent} for to, sent in zip(*by_block(words, in_all, [words, *joined]))]
+
+
+def open_block(in_all: int) -> Callable[[int, bytes, dict[int, bytes]], pa.Table]:
+    """Seat the customers of every pair at one table."""
+    def opened(block: int, own: bytes, messages: dict[int, bytes]) -> pa.Table:
+        word, n = numbers(list(messages.values()), 2)
+        at, n, asked = _merged(word, n)
+        known = n > 0
+        word, n, asked = word[at][known], n[known], asked[known]
+        one, none = np.ones_like(n), np.zeros_like(n)
+        words = np.stack([word, n, asked, n, n, one, none, none])
+        previous, word, n_pair = numbers([own], 3)
+        found, at = np.unique(np.r_[previous, word].view(np.uint64), return_inverse=True)
+        pairs = np.stack([pair_keys(previous, word), *at.reshape(2, -1), n_pair, np.ones_like(n_pair), np.zeros_like(n_pair)])
+        again = n_pair[n_pair > 1]
+        totals = [len(n), n.sum(), (n == 1).sum(), (n == 2).sum(), again.sum(), (again == 2).sum()]
+        kept = {"block": block, "words": words.tobytes() if len(n) else None, "pairs": pairs.tobytes() if len(n_pair) else None, "totals": totals}
+        return pa.Table.from_pylist([kept, *_to_words(block, found.view(np.int64), pairs, in_all)], BLOCK)
+
+    return opened
+
+
+def exchange(kept: DataFrame, name: str, others: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
+    """Call ``step`` for each block with what it keeps under ``name`` and with the messages that ``others`` sent to it."""
+    def in_block(rows: pa.Table) -> pa.Table:
+        messages = dict(sorted(zip(rows["sender"].to_pylist(), rows["data"].to_pylist())))
+        return step(rows["block"][0].as_py(), messages.pop(-1, b""), messages)
+
+    own = kept.where(F.col(name).isNotNull()).select("block", F.lit(-1).cast("long").alias("sender"), F.col(name).alias("data"))
+    sent = others.where("sent IS NOT NULL").select("block", "sender", F.col("sent").alias("data"))
+    return own.union(sent).groupBy("block").applyInArrow(in_block, schema)
+
+
+def seat_words(sweep: int, parent: Parent | None) -> Callable[[int, bytes, dict[int, bytes]], pa.Table]:
+    """Count the tables of all words and draw those in the parent anew. After the last sweep, only add up."""
+    def seated(block: int, own: bytes, messages: dict[int, bytes]) -> pa.Table:
+        word, n, asked, in_parent, tables, parent_tables, sum_tables, sum_p = numbers([own], 8)
+        places = {sender: np.searchsorted(word.view(np.uint64), numbers([sent], 3)[0].view(np.uint64)) for sender, sent in messages.items()}
+        if sweep > BURN_IN:
+            sum_tables, sum_p = sum_tables + tables, (sum_p.view(float) + parent.p(in_parent, parent_tables)).view(np.int64)
+        if sweep < SWEEPS:
+            at = np.concatenate([np.zeros(0, np.int64), *places.values()])
+            _, served, serving = numbers(list(messages.values()), 3)
+            # Every word also comes before one, if only before a text's end, so its restaurant has as many customers.
+            in_parent, tables = (n - np.bincount(at, joined, len(n)).astype(np.int64) for joined in (served, serving))
+            if sweep:
+                parent_tables = seat(pair_keys(word, word), in_parent, np.full(len(n), parent.fresh), parent.discount, sweep - 1)
+        words = np.stack([word, n, asked, in_parent, tables, parent_tables, sum_tables, sum_p])
+        answer = np.stack([word, in_parent, tables, parent_tables] if sweep < SWEEPS else [word, n, sum_tables, sum_p])
+        rows = [{"block": block, "words": words.tobytes(), "totals": [in_parent.sum(), parent_tables.sum()]}]
+        return pa.Table.from_pylist(rows + [{"block": to, "sender": block, "sent": answer[:, at].tobytes()} for to, at in places.items()], BLOCK)
+
+    return seated
+
+
+def seat_pairs(sweep: int, discount: float, parent: Parent, in_all: int) -> Callable[[int, bytes, dict[int, bytes]], pa.Table]:
+    """Draw the tables of all pairs anew."""
+    def seated(block: int, own: bytes, messages: dict[int, bytes]) -> pa.Table:
+        keys, previous, word, n, own_tables, sum_own_tables = numbers([own], 6)
+        # Senders are in order, and so are their words.
+        words, in_parent, tables, parent_tables = numbers(list(messages.values()), 4)
+        if sweep >= BURN_IN:
+            sum_own_tables = sum_own_tables + own_tables
+        opening = (CONCENTRATION + discount * tables)[previous] * parent.p(in_parent, parent_tables)[word]
+        pairs = np.stack([keys, previous, word, n, seat(keys, n, opening, discount, sweep), sum_own_tables])
+        return pa.Table.from_pylist([{"block": block, "pairs": pairs.tobytes()}, *_to_words(block, words, pairs, in_all)], BLOCK)
 
-    frequent = joined(pairs.where("common"), lambda t: F.broadcast(t.where("frequent").drop("frequent")))
-    return frequent.unionByName(joined(pairs.where("NOT common"), lambda t: t.drop("frequent")))
+    return seated
+
+
+def averages(n: np.ndarray, sum_tables: np.ndarray, sum_p: np.ndarray, discount: float) -> tuple[np.ndarray, np.ndarray]:
+    """The words' probabilities in the parent, and the shares that their restaurants leave to it."""
+    averaged = SWEEPS - BURN_IN
+    return sum_p.view(float) / averaged, (CONCENTRATION + discount * sum_tables / averaged) / (CONCENTRATION + n)
+
+
+def word_values(discount: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own in (own for batch in batches for own in batch["words"].to_pylist()):
+            word, n, asked, *_, sum_tables, sum_p = numbers([own], 8)
+            columns = [word, n, asked == 1, *averages(n, sum_tables, sum_p, discount)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "n", "asked", "p", "backoff"])
+
+    return values
+
+
+def pair_values(discount: float, least: int) -> Callable[[int, bytes, dict[int, bytes]], pa.Table]:
+    def values(block: int, own: bytes, messages: dict[int, bytes]) -> pa.Table:
+        keys, previous, word, n, own_tables, sum_own_tables = numbers([own], 6)
+        _, n_word, sum_tables, sum_p = numbers(list(messages.values()), 4)
+        p, backoff = averages(n_word, sum_tables, sum_p, discount)
+        share = n - discount * (sum_own_tables + own_tables) / (SWEEPS - BURN_IN)
+        likely = share / (CONCENTRATION + n_word[previous]) + backoff[previous] * p[word]
+        common = (n_word[previous] >= least) & (n_word[word] >= least)
+        return pa.table({"key": keys, "n": n, "common": common, "p": likely.astype(np.float32)})
+
+    return values
 
 
 def learn(counts: DataFrame, out: str) -> tuple[dict, DataFrame, DataFrame]:
@@ -200,71 +337,37 @@ def learn(counts: DataFrame, out: str) -> tuple[dict, DataFrame, DataFrame]:
         rows.write.parquet(f"{out}/{name}")
         return spark.read.parquet(f"{out}/{name}")
 
-    vocabulary = counts.where("previous IS NULL").drop("previous")
-    least = least_frequent(vocabulary)
-    vocabulary = vocabulary.withColumn("frequent", F.col("n") >= least)
-    frequent = vocabulary.where("frequent").select("word", F.lit(True).alias("is_common"))
-    pairs = counts.where("previous IS NOT NULL").join(F.broadcast(frequent), "word", "left").join(
-        F.broadcast(frequent.select(F.col("word").alias("previous"), F.lit(True).alias("follows_common"))), "previous", "left"
-    )
-    pairs = stored(pairs.select("previous", "word", "n", (F.col("is_common").isNotNull() & F.col("follows_common").isNotNull()).alias("common")), "pairs")
-    zero = F.lit(0.0)
-    parties = pairs.where("n > 1").select("*", zero.alias("sum_own_tables"), F.lit(1).cast("long").alias("own_tables"))
-
-    def with_tables(words: DataFrame) -> DataFrame:
-        """Add the tables that parties take of each word's dish (``in_parent``) and in its restaurant (``tables``)."""
-        none = F.lit(0).cast("long")
-        both = parties.select("word", F.col("n").alias("n_served"), F.col("own_tables").alias("served"), none.alias("n_serving"), none.alias("serving")).unionByName(
-            parties.select(F.col("previous").alias("word"), none.alias("n_served"), none.alias("served"), F.col("n").alias("n_serving"), F.col("own_tables").alias("serving"))
-        )
-        sums = ["n_served", "served", "n_serving", "serving"]
-        joined = words.join(both.groupBy("word").agg(*[F.sum(c).alias(c) for c in sums]), "word", "left").fillna(0, sums)
-        # Every word also comes before one, if only before a text's end, so its restaurant has as many customers.
-        return joined.withColumns({
-            "in_parent": F.col("n") - F.col("n_served") + F.col("served"), "tables": F.col("n") - F.col("n_serving") + F.col("serving"),
-        }).drop(*sums)
-
-    v, n, once_seen, twice_seen = (x or 0 for x in vocabulary.agg(F.count("*"), F.sum("n"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
-    repeated, double = (x or 0 for x in parties.agg(F.sum("n"), F.count_if(F.col("n") == 2)).first())
-    discount, top_discount = _discount(n - repeated, double), _discount(once_seen, twice_seen)
-    words = vocabulary.select("*", F.lit(1).cast("long").alias("parent_tables"), zero.alias("sum_tables"), zero.alias("sum_p"))
-    words = stored(with_tables(words), "words-0")
-    sum_unseen = 0.0
+    def totals(rows: DataFrame, size: int) -> list[int]:
+        return [x or 0 for x in rows.where("totals IS NOT NULL").agg(*[F.sum(F.col("totals")[i]) for i in range(size)]).first()]
 
+    in_all = counts.agg(F.max("in_all")).first()[0] or 1
+    words = pairs = stored(exchange(counts, "pairs", counts, open_block(in_all), BLOCK_COLUMNS), "opened")
+    v, n, once_seen, twice_seen, repeated, double = totals(words, 6)
+    discount, top_discount = _discount(n - repeated, double), _discount(once_seen, twice_seen)
+    sum_unseen, parent = 0.0, None
     for sweep in range(SWEEPS):
-        customers, top_tables = (x or 0 for x in words.agg(F.sum("in_parent"), F.sum("parent_tables")).first())
+        words = stored(exchange(words, "words", pairs, seat_words(sweep, parent), BLOCK_COLUMNS), f"words-{sweep}")
+        customers, top_tables = totals(words, 2)
         drawn_anew = CONCENTRATION + top_discount * top_tables
-        fresh = drawn_anew * (1 - UNSEEN_SHARE) / max(v, 1)
-        p = (F.col("in_parent") - top_discount * F.col("parent_tables") + fresh) / (CONCENTRATION + customers)
+        parent = Parent(top_discount, customers, drawn_anew * (1 - UNSEEN_SHARE) / max(v, 1))
         if sweep >= BURN_IN:
             sum_unseen += drawn_anew * UNSEEN_SHARE / (CONCENTRATION + customers)
-            words = words.withColumns({"sum_tables": F.col("sum_tables") + F.col("tables"), "sum_p": F.col("sum_p") + p})
-            parties = parties.withColumn("sum_own_tables", F.col("sum_own_tables") + F.col("own_tables"))
-        if sweep == SWEEPS - 1:
-            break
-        serving = words.select(F.col("word").alias("previous"), "frequent", (CONCENTRATION + discount * F.col("tables")).alias("weight"))
-        coming = with_words(parties, serving, words.select("word", "frequent", p.alias("p"))).withColumn("opening", F.col("weight") * F.col("p")).drop("weight", "p")
-        parties = stored(reseat(coming, ["previous", "word"], "n", "own_tables", discount, sweep), f"parties-{sweep + 1}")
-        seated = with_tables(words.drop("in_parent", "tables")).withColumn("opening", F.lit(fresh))
-        words = stored(reseat(seated, ["word"], "in_parent", "parent_tables", top_discount, sweep), f"words-{sweep + 1}")
-        for name in [f"words-{sweep}"] + [f"parties-{sweep}"] * (sweep > 0):
-            remove_run_dir(spark, f"{out}/{name}")
-
-    averaged = SWEEPS - BURN_IN
-    backoff = (CONCENTRATION + discount * F.col("sum_tables") / averaged) / (CONCENTRATION + F.col("n"))
-    words = stored(words.select("word", "n", "asked", "frequent", (F.col("sum_p") / averaged).alias("p"), backoff.alias("backoff")), "model")
-    own = parties.select("previous", "word", "n", "common", (F.col("n") - discount * F.col("sum_own_tables") / averaged).alias("own"))
-    own = own.unionByName(pairs.where("n = 1").withColumn("own", F.lit(1 - discount)))
-    restaurants = words.select(F.col("word").alias("previous"), "frequent", F.col("n").alias("n_previous"), "backoff")
-    likely = F.col("own") / (CONCENTRATION + F.col("n_previous")) + F.col("backoff") * F.col("p")
-    known = with_words(own, restaurants, words.select("word", "frequent", "p"))
+        if sweep < SWEEPS - 1:
+            pairs = stored(exchange(pairs, "pairs", words, seat_pairs(sweep, discount, parent, in_all), BLOCK_COLUMNS), f"parties-{sweep + 1}")
+            for name in [f"words-{sweep - 1}", f"parties-{sweep}"] if sweep else ["opened"]:
+                remove_run_dir(spark, f"{out}/{name}")
+    last = stored(exchange(words, "words", pairs, seat_words(SWEEPS, parent), BLOCK_COLUMNS), f"words-{SWEEPS}")
+
+    words = stored(last.where("words IS NOT NULL").select("words").mapInArrow(word_values(discount), "word long, n long, asked boolean, p double, backoff double"), "model")
+    least = least_frequent(words)
+    known = stored(exchange(pairs, "pairs", last, pair_values(discount, least), "key long, n long, common boolean, p float"), "known-pairs")
     once = words.where("n = 1").agg(F.max("p"), F.max("backoff")).first()
     world = {
-        "vocabulary": v, "tokens": n, "unseen": sum_unseen / averaged, "own_once": 1 - discount,
+        "vocabulary": v, "tokens": n, "unseen": sum_unseen / (SWEEPS - BURN_IN), "own_once": 1 - discount,
         # words seen once all have one table
         "p_once": once[0] or 0.0, "backoff_once": once[1] or 0.0,
     }
-    return world, words, stored(known.select(pair_key("previous", "word").alias("key"), "n", "common", likely.cast("float").alias("p")), "known-pairs")
+    return world, words.withColumn("frequent", F.col("n") >= least), known
 
 
 def shared_table(frequent: DataFrame, others: DataFrame) -> dict[str, np.ndarray]:
@@ -304,7 +407,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     with shuffles_removed(spark), setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(2 * BLOCK_CHARS)):
         count_tokens(texts.select("text", "training")).write.parquet(f"{out}/counts")
         world, words, pairs = learn(spark.read.parquet(f"{out}/counts"), out)
-        for name in ("counts", "pairs", f"words-{SWEEPS - 1}", f"parties-{SWEEPS - 1}"):
+        for name in ("counts", f"words-{SWEEPS - 2}", f"words-{SWEEPS - 1}", f"words-{SWEEPS}", f"parties-{SWEEPS - 1}"):
             remove_run_dir(spark, f"{out}/{name}")
         least = least_frequent(pairs)
         rare_pairs = pairs.where(F.col("n") < least)

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from eventlens.llm import chat, html_text, mixing, pitman_yor, quality
+from eventlens.session import setting
 
 PROSE = " ".join(f"word{i} stands{i} by itself" for i in range(30)) + "."
 
@@ -192,6 +193,24 @@ def test_probabilities_after_each_word_add_up_to_one(spark, scratch, monkeypatch
         assert sum(after) + previous.backoff * world["unseen"] == pytest.approx(1, abs=1e-5)
 
 
+def test_words_and_pairs_are_dealt_to_blocks(make_docs, monkeypatch):
+    docs = make_docs([(i, f"the w{i % 9} of w{i % 5} only{i}", "a") for i in range(60)])
+    training = F.col("doc_id") % 3 > 0
+    in_one = {r.doc_id: r for r in pitman_yor.score_texts(docs, training).collect()}
+    monkeypatch.setattr(pitman_yor, "TEXT_PER_BLOCK", 100)
+    for row in pitman_yor.score_texts(docs, training).collect():
+        assert list(row) == pytest.approx(list(in_one[row.doc_id]), rel=1e-9)
+
+
+def test_learning_gathers_no_table_of_words(spark, scratch):
+    rows = spark.createDataFrame([(f"the w{i % 9} of w{i % 5}", i % 2 == 0) for i in range(60)], "text string, training boolean")
+    # A table that is sent to all tasks passes through the driver first; here any such table is too large.
+    with setting(spark, "spark.sql.maxBroadcastTableSize", "1b"):
+        pitman_yor.count_tokens(rows).write.parquet(f"{scratch}/counts")
+        world, _, pairs = pitman_yor.learn(spark.read.parquet(f"{scratch}/counts"), scratch)
+    assert world["tokens"] == 30 * 5 and pairs.count() > 0
+
+
 def test_templates():
     render = lambda source, **scope: "".join(text for text, _ in chat.body_of(chat.fold_body(chat.parse(source)))(scope, False))
     assert render("{% if a == 'x' and not b %}1{% elif b %}2{% else %}3{% endif %}", a="x", b=False) == "1"
