@@ -51,6 +51,8 @@ SWEEPS, BURN_IN = 6, 2
 ONE_BY_ONE = 32
 #: Bytes of text that a task holds as words at a time. Each core of an executor has a block.
 BLOCK_CHARS = 2_000_000
+#: Parts in which the texts' rare pairs are looked up, one after the other, so that the disk holds one part's shuffle at a time.
+LOOKUPS = 3
 #: Bytes of text for each block of words and pairs. A task has the counts of one block in memory.
 TEXT_PER_BLOCK = 8_000_000
 #: What a block keeps of its words and pairs, or what it sent to another; numbers are packed, column by column.
@@ -423,13 +425,18 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
             look_up(shared, world),
             f"doc_id {id_type}, training boolean, n_tokens long, n_known long, base double, score double, "
             "key array<long>, otherwise array<float>, previous array<long>, word array<long>",
-        ).write.parquet(f"{out}/texts")
+        ).write.parquet(f"{out}/texts/tokens")
 
-    found = spark.read.parquet(f"{out}/texts")
+    found = spark.read.parquet(f"{out}/texts/tokens")
     nothing = F.lit(0).cast("long")
     of_pairs = found.select("doc_id", F.explode(F.arrays_zip("key", "otherwise")).alias("of")).select("doc_id", "of.*")
-    of_pairs = of_pairs.join(rare_pairs.where("common").select("key", "p"), "key", "left").select(
-        "doc_id", nothing.alias("n_tokens"), nothing.alias("n_known"), F.lit(0.0).alias("base"), F.log10(F.coalesce("p", "otherwise")).alias("score")
+    with shuffles_removed(spark):
+        for part in range(LOOKUPS):
+            asked, known = (rows.where(F.pmod("key", F.lit(LOOKUPS)) == part) for rows in (of_pairs, rare_pairs.where("common").select("key", "p")))
+            scores = asked.join(known, "key", "left").groupBy("doc_id").agg(F.sum(F.log10(F.coalesce("p", "otherwise"))).alias("score"))
+            scores.write.parquet(f"{out}/texts/pair-scores/part={part}")
+    of_pairs = spark.read.parquet(f"{out}/texts/pair-scores").select(
+        "doc_id", nothing.alias("n_tokens"), nothing.alias("n_known"), F.lit(0.0).alias("base"), "score"
     )
     of_words = found.select("doc_id", "training", F.explode(F.arrays_zip("previous", "word")).alias("of")).select("doc_id", "training", "of.*")
     dishes = words.select("word", F.col("n").alias("n_word"), F.col("p").alias("p_parent"))
