job_hot_urls_stream: rank each batch's windows once

Symptom: The busiest URLs of each micro-batch were ranked twice, once for the ranking and once for its text reports, and the counts of all URLs in all windows were cached for that.
Evidence: Each batch had two stages that ranked the same 1.6 to 1.9 million rows after their partial limit; the stage that also filled the cache was the slowest of all.
Fix: The ranking is worked out first and only its few rows are cached; both tables are written from it. The hot-item stream does the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1582 -> 1322 s, shuffle 3.67 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 1.22 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 4210 -> 3444 s, shuffle 7.35 -> 5.89 GB, spill 0.00 -> 0.00 GB, read 9.25 -> 6.34 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 1 GB of input CPU 1830 -> 1246 s, shuffle 3.67 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 1.22 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -102,19 +102,22 @@ def stream_sliding_counts(spark: SparkSession, folder: str, out: str | None = No
     """Page views per item and 60-minute window sliding by 5 minutes, each closed window appended once."""
     out = out or run_dir(spark, "stream_sliding_counts")
     replay = _replay(spark, folder, "user_behavior", out, slices, table_time(), behavior_end)
-    run_replay(replay, [_item_windows(conform_behavior(replay.stream()), out, lambda counts: {f"{out}/counts": counts})], restart_after)
+    run_replay(replay, [_item_windows(conform_behavior(replay.stream()), out, _counts_writer(out))], restart_after)
     return read_batches(spark, f"{out}/counts", ITEM_COUNTS)
 
 
-def _item_windows(behavior: DataFrame, out: str, outputs: Callable[[DataFrame], dict[str, DataFrame]]) -> Callable[[], StreamingQuery]:
-    return stream_window_counts(behavior, out, ["item_id"], **ITEM_WINDOW, outputs=outputs, where=is_view())
+def _item_windows(behavior: DataFrame, out: str, write: Callable[[DataFrame, int], None]) -> Callable[[], StreamingQuery]:
+    return stream_window_counts(behavior, out, ["item_id"], **ITEM_WINDOW, write=write, where=is_view())
 
 
-def _ranking_outputs(out: str, key: str, n: int, render) -> Callable[[DataFrame], dict[str, DataFrame]]:
-    def outputs(counts: DataFrame) -> dict[str, DataFrame]:
-        ranked = rank_closed_windows(counts, key, n)
-        return {f"{out}/ranking": ranked, f"{out}/reports": render(ranked)}
-    return outputs
+def _counts_writer(out: str) -> Callable[[DataFrame, int], None]:
+    return batch_writer(lambda counts: {f"{out}/counts": counts})
+
+
+def _ranking_writer(out: str, key: str, n: int, render) -> Callable[[DataFrame, int], None]:
+    # The writer caches what both tables are made of: the ranking, not the counts of all keys.
+    write = batch_writer(lambda ranked: {f"{out}/ranking": ranked, f"{out}/reports": render(ranked)})
+    return lambda counts, batch_id: write(rank_closed_windows(counts, key, n), batch_id)
 
 
 def job_hot_items_stream(spark: SparkSession, folder: str, out: str | None = None, slices: int | None = SLICES,
@@ -131,7 +134,7 @@ def job_hot_items_stream(spark: SparkSession, folder: str, out: str | None = Non
     valid = parsed.where(F.col("reason").isNull())
     run_replay(replay, [
         file_sink(rejects, f"{out}/rejects", f"{out}/checkpoints/rejects"),
-        _item_windows(valid, out, _ranking_outputs(out, "item_id", n, render_item_report)),
+        _item_windows(valid, out, _ranking_writer(out, "item_id", n, render_item_report)),
     ], restart_after)
     return read_batches(spark, f"{out}/ranking", ITEM_RANKING)
 
@@ -148,7 +151,7 @@ def stream_late_data(spark: SparkSession, folder: str, out: str | None = None, s
     out = out or run_dir(spark, "stream_late_data")
     replay = _replay(spark, folder, "behavior_feed", out, slices, line_time(), feed_end, "kafka_time")
     valid = replay.stream().select(*behavior_fields("value")).where(F.col("reason").isNull())
-    run_replay(replay, [_item_windows(valid, out, lambda counts: {f"{out}/counts": counts})], restart_after)
+    run_replay(replay, [_item_windows(valid, out, _counts_writer(out))], restart_after)
     cnt = F.col("cnt")
     arrived = sliding_window_counts(feed_views(spark, folder), ["item_id", "behind"]).groupBy("window_end", "item_id").agg(
         F.sum(cnt).alias("views"), F.sum(F.when(F.col("behind"), cnt).otherwise(0)).alias("late_views"))
@@ -169,15 +172,15 @@ def _requests(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return with_event_time_watermark(valid, delay="1 second"), rejects
 
 
-def _url_windows(requests: DataFrame, out: str, outputs: Callable[[DataFrame], dict[str, DataFrame]]) -> Callable[[], StreamingQuery]:
+def _url_windows(requests: DataFrame, out: str, write: Callable[[DataFrame, int], None]) -> Callable[[], StreamingQuery]:
     panes = stream_pane_counts(requests, ["url"], **URL_WINDOW)
-    writer = window_writer(f"{out}/panes", ["url"], **URL_WINDOW, outputs=lambda counts: outputs(counts.where(F.col("url").isNotNull())))
+    writer = window_writer(f"{out}/panes", ["url"], **URL_WINDOW, write=lambda counts, batch_id: write(counts.where(F.col("url").isNotNull()), batch_id))
     return batch_sink(panes, f"{out}/checkpoints/panes", writer)
 
 
 def _hot_url_queries(lines: DataFrame, out: str, n: int) -> list[Callable[[], StreamingQuery]]:
     requests, rejects = _requests(lines)
-    return [file_sink(rejects, f"{out}/rejects", f"{out}/checkpoints/rejects"), _url_windows(requests, out, _ranking_outputs(out, "url", n, render_url_report))]
+    return [file_sink(rejects, f"{out}/rejects", f"{out}/checkpoints/rejects"), _url_windows(requests, out, _ranking_writer(out, "url", n, render_url_report))]
 
 
 def job_hot_urls_stream(spark: SparkSession, folder: str, out: str | None = None, slices: int | None = SLICES,
@@ -207,7 +210,7 @@ def url_window_counts_stream(spark: SparkSession, folder: str, out: str | None =
     """
     out = out or run_dir(spark, "url_window_counts_stream")
     replay = _replay(spark, folder, "access_lines", out, slices, log_time(), access_end)
-    run_replay(replay, [_url_windows(_requests(replay.stream())[0], out, lambda counts: {f"{out}/counts": counts})], restart_after)
+    run_replay(replay, [_url_windows(_requests(replay.stream())[0], out, _counts_writer(out))], restart_after)
     return read_batches(spark, f"{out}/counts", URL_COUNTS)
 
 

@@ -26,7 +26,7 @@ from eventlens.functions.times import duration_micros, floor_micros, micros
 from eventlens.operators.topn import top_n
 from eventlens.operators.windows import sliding_window_counts
 from eventlens.session import remove_run_dir
-from eventlens.streaming.runner import batch_sink, batch_writer
+from eventlens.streaming.runner import batch_sink
 
 # Watermark delay of an ascending-time source: the largest event time seen, minus 1 ms.
 ASCENDING_DELAY = "1 millisecond"
@@ -50,12 +50,12 @@ def keep_after_watermark(condition: Column, time_col: str = "event_time") -> Col
 
 
 def stream_window_counts(stream: DataFrame, out: str, keys: list[str], size: str, slide: str,
-                         outputs: Callable[[DataFrame], dict[str, DataFrame]], time_col: str = "event_time",
+                         write: Callable[[DataFrame, int], None], time_col: str = "event_time",
                          where: Column | None = None) -> Callable[[], StreamingQuery]:
     """A starter for a query that writes ``window_end, *keys, cnt`` of each sliding window once, when event time has passed its end.
 
     Event time is the largest time of any row of earlier batches, less ``ASCENDING_DELAY``; rows that ``where`` leaves out count for it, too. A late
-    row is left out of the windows that were written before. ``outputs`` is that of :func:`batch_writer`.
+    row is left out of the windows that were written before. ``write`` is that of :func:`window_writer`.
     """
     pane = gcd(duration_micros(size), duration_micros(slide))
     counted = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
@@ -69,7 +69,7 @@ def stream_window_counts(stream: DataFrame, out: str, keys: list[str], size: str
             floor_micros(micros(time_col), pane).alias("_pane"), *keys,
         ).agg(F.count_if("_counted").alias("cnt"), clock.alias("clock")).select(F.timestamp_micros("_pane").alias("pane_start"), *keys, "cnt", "clock")
 
-    writer = window_writer(f"{out}/panes", keys, size, slide, outputs, panes, by_earlier=True)
+    writer = window_writer(f"{out}/panes", keys, size, slide, write, panes, by_earlier=True)
     return batch_sink(timed.unionByName(days, allowMissingColumns=True), f"{out}/checkpoints/panes", writer)
 
 
@@ -90,16 +90,16 @@ def closed_panes(closed: DataFrame) -> DataFrame:
     return closed.withColumn("clock", F.unix_micros("pane_end")).drop("pane_end")
 
 
-def window_writer(folder: str, keys: list[str], size: str, slide: str, outputs: Callable[[DataFrame], dict[str, DataFrame]],
+def window_writer(folder: str, keys: list[str], size: str, slide: str, write: Callable[[DataFrame, int], None],
                   panes_of: Callable[[DataFrame], DataFrame] = closed_panes, by_earlier: bool = False):
     """A ``foreachBatch`` function that writes each window's counts once, when they are complete.
 
     ``panes_of`` maps a micro-batch to ``pane_start, *keys, cnt, clock``, where the largest ``clock`` is the time, in epoch microseconds, up to
-    which windows are complete; with ``by_earlier`` only the clock of earlier batches counts. ``outputs`` maps ``window_end, *keys, cnt`` to ``{path: frame}`` as for :func:`batch_writer`.
+    which windows are complete; with ``by_earlier`` only the clock of earlier batches counts. ``write`` gets ``window_end, *keys, cnt`` and the batch's number, like a function of :func:`batch_writer`.
     The panes that later windows still need are kept in ``folder``, one folder per batch, each written from the one
     before: a batch that runs again finds the same panes.
     """
-    write, written = batch_writer(outputs), set()
+    written = set()
     pane = gcd(duration_micros(size), duration_micros(slide))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
