@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.functions.times import duration_micros, floor_micros, micros
 from eventlens.operators.topn import top_n
 from eventlens.operators.windows import sliding_window_counts
-from eventlens.session import remove_run_dir
+from eventlens.session import remove_run_dir, setting
 from eventlens.streaming.runner import batch_sink
 
 # Watermark delay of an ascending-time source: the largest event time seen, minus 1 ms.
@@ -59,18 +59,26 @@ def stream_window_counts(stream: DataFrame, out: str, keys: list[str], size: str
     """
     pane = gcd(duration_micros(size), duration_micros(slide))
     counted = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
-    timed = with_event_time_watermark(stream.select(time_col, *keys, counted.alias("_counted")), time_col)
-    # With an aggregation of days, Spark runs a batch without rows when event time has moved and no more rows come. Its results aren't used.
-    days = timed.groupBy(F.window(time_col, "1 day")).count().select(F.lit(None).cast("timestamp").alias(time_col))
+    rows = stream.select(time_col, *keys, counted.alias("_counted"))
+    timed = with_event_time_watermark(rows, time_col)
+    # With an aggregation, Spark runs a batch without rows when event time has moved and no more rows come. This one is
+    # given no rows, so that the stream is read once.
+    days = with_event_time_watermark(rows.limit(0), time_col).groupBy(F.window(time_col, "1 day")).count().select(F.lit(None).cast("timestamp").alias(time_col))
 
-    def panes(rows: DataFrame) -> DataFrame:
+    def panes(batch: DataFrame) -> DataFrame:
         clock = F.max(micros(time_col)) - F.lit(duration_micros(ASCENDING_DELAY))
-        return rows.where(F.col(time_col).isNotNull()).groupBy(
+        return batch.where(F.col(time_col).isNotNull()).groupBy(
             floor_micros(micros(time_col), pane).alias("_pane"), *keys,
         ).agg(F.count_if("_counted").alias("cnt"), clock.alias("clock")).select(F.timestamp_micros("_pane").alias("pane_start"), *keys, "cnt", "clock")
 
     writer = window_writer(f"{out}/panes", keys, size, slide, write, panes, by_earlier=True)
-    return batch_sink(timed.unionByName(days, allowMissingColumns=True), f"{out}/checkpoints/panes", writer)
+    query = batch_sink(timed.unionByName(days, allowMissingColumns=True), f"{out}/checkpoints/panes", writer)
+
+    def start() -> StreamingQuery:
+        # Event time is that of the side with rows, not the smaller one of both.
+        with setting(stream.sparkSession, "spark.sql.streaming.multipleWatermarkPolicy", "max"):
+            return query()
+    return start
 
 
 def rank_closed_windows(closed: DataFrame, key: str, n: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.parsing import access_log_fields
 from eventlens.plans import access, streams
 from eventlens.sources.replay import END_TIME
+from eventlens.streaming.windowed import stream_window_counts
 
 START = 1_764_000_000  # on a window's edge
 SCHEMA = "topic string, partition int, offset long, kafka_time timestamp, value string"
@@ -43,6 +44,26 @@ def test_a_late_view_counts_only_in_windows_that_are_open(spark, tmp_path):
     assert 0 < spark.read.parquet(f"{tmp_path}/out/panes").where("item_id = 7").groupBy("batch").count().agg(F.max("count")).first()[0] <= 80
 
 
+def test_each_view_is_read_once(spark, tmp_path):
+    # Made-up views, one each minute, and two that have no time or no item.
+    views = spark.range(200).select((F.col("id") % 5).alias("item_id"), F.timestamp_seconds(START + 60 * F.col("id")).alias("event_time"))
+    odd = spark.createDataFrame([(1, None), (None, dt.datetime(2025, 11, 24, 16, 0))], "item_id long, event_time timestamp")
+    views.union(odd).coalesce(1).write.parquet(f"{tmp_path}/feed")
+    windows = []
+    start = stream_window_counts(spark.readStream.schema(views.schema).parquet(f"{tmp_path}/feed"), f"{tmp_path}/out", ["item_id"], "60 minutes", "5 minutes",
+                                 lambda counts, batch_id: windows.append((batch_id, counts.count())))
+    query = start()
+    try:
+        query.processAllAvailable()
+        # The batch without rows comes after the first, and writes the windows that have ended.
+        query.processAllAvailable()
+        read = [p["numInputRows"] for p in query.recentProgress]
+    finally:
+        query.stop()
+    assert sum(read) == 202
+    assert [batch for batch, _ in windows] == [0, 1] and windows[0][1] == 0 < windows[1][1]
+
+
 def test_only_late_views_are_dropped(spark, data_dir, tmp_path):
     got = streams.stream_late_data(spark, str(data_dir / "odd"), out=f"{tmp_path}/out").collect()
     assert got and all(r.late_counted >= 0 and r.late_dropped >= 0 for r in got)
